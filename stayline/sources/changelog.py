@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from stayline.operators.reshape import latest
 from stayline.sources.versions import FULL, Version, VersionedFolder
 
+BATCHES_BEFORE_COMPACTION = 32
+
 _CHANGES = "changes"
 
 
@@ -28,7 +30,6 @@ class ChangeLog:
         schema: Its columns.
         key: The columns that identify a row.
         order: The columns that decide between rows of one key. Without any, such rows are copies.
-        compact_after: How many batches ``compact_if_due`` lets pile up.
     """
 
     def __init__(
@@ -38,14 +39,12 @@ class ChangeLog:
         schema: StructType | str,
         key: Sequence[str],
         order: Sequence[str] = (),
-        compact_after: int = 32,
     ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._order = list(order)
-        self._compact_after = compact_after
 
     @property
     def position(self) -> int:
@@ -84,7 +83,7 @@ class ChangeLog:
 
     def compact_if_due(self) -> None:
         """Fold the batches into a new snapshot, sorted by key so that scans can skip most of it."""
-        if len(self._live()) > self._compact_after:
+        if len(self._live()) > BATCHES_BEFORE_COMPACTION:
             self._write(self.read().orderBy(*self._key), FULL)
             snapshots = [part.number for part in self._folder.versions() if part.tag == FULL]
             # What was live until now stays for readers that are still at it.
