@@ -13,6 +13,7 @@ from stayline.functions.numbers import quotient
 from stayline.operators.balance import shuffle_partitions
 from stayline.operators.reshape import by_name, stack, with_every
 from stayline.roles import TELECOM, ColumnRoles
+from stayline.sources.workspace import materialize
 
 _PROFILE_SIZE = 3
 
@@ -29,7 +30,7 @@ def attribute_strength(customers: DataFrame, roles: ColumnRoles = TELECOM) -> Da
 
     Null is a level. Both figures are 0 where only one level or one label occurs.
     """
-    levels = _level_counts(customers, roles)
+    levels = materialize(_level_counts(customers, roles))
     rates = levels.groupBy("column_name").agg((F.sum("churned") / F.sum("customers")).alias("rate"))
     # With two labels, a level's two cells add up to this one term.
     expected = F.col("customers") * F.col("rate")
@@ -54,10 +55,16 @@ def correlations(customers: DataFrame, roles: ColumnRoles = TELECOM) -> DataFram
     A pair uses the customers that have both values; it is null if either is constant among them.
     """
     features = numeric_features(roles) | {roles.label: has_churned(roles)}
-    pairs = list(combinations(sorted(features), 2))
-    values = customers.select(*(value.cast("double").alias(n) for n, value in features.items()))
-    cells = [cell for no, (a, b) in enumerate(pairs) for cell in (F.lit(no), F.col(a), F.col(b))]
-    points = values.select(F.stack(F.lit(len(pairs)), *cells).alias("pair_no", "a", "b"))
+    names = sorted(features)
+    firsts, seconds = map(list, zip(*combinations(range(len(names)), 2)))
+    first, second = F.get(F.lit(firsts), "pair_no"), F.get(F.lit(seconds), "pair_no")
+    pair_nos = list(range(len(firsts)))
+    values = F.array(*(features[name].cast("double") for name in names))
+    points = (
+        customers.select(values.alias("values"))
+        .withColumn("pair_no", F.explode(F.lit(pair_nos)))
+        .select("pair_no", F.get("values", first).alias("a"), F.get("values", second).alias("b"))
+    )
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     # Under ANSI rules the built-in corr() fails on a constant column instead of giving null.
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
@@ -67,10 +74,9 @@ def correlations(customers: DataFrame, roles: ColumnRoles = TELECOM) -> DataFram
         .groupBy("pair_no")
         .agg(F.count("*").alias("pair_count"), F.when(both_vary, clipped).alias("correlation"))
     )
-    firsts, seconds = map(list, zip(*pairs))
-    return with_every(measured, "pair_no", range(len(pairs))).select(
-        F.get(F.lit(firsts), "pair_no").alias("feature_a"),
-        F.get(F.lit(seconds), "pair_no").alias("feature_b"),
+    return with_every(measured, "pair_no", pair_nos).select(
+        F.get(F.lit(names), first).alias("feature_a"),
+        F.get(F.lit(names), second).alias("feature_b"),
         F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
         "correlation",
     )

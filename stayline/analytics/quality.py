@@ -10,24 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from stayline.functions.arrays import names_where
 from stayline.functions.customers import addon_count, cohort_number, has_churned, is_yes
 from stayline.functions.numbers import parse_decimal, sum_or_zero
 from stayline.operators.reshape import by_name, stack, with_every
 from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources import export
-from stayline.sources.schemas import ATTRIBUTES
+from stayline.sources.workspace import materialize
 
 _CHARGE_BIN_WIDTH = 10
 # Added to every bin's count, so that a bin which one side lacks has a finite logarithm.
 _SMOOTHING = 0.5
 
 
-def audit_export(lines: DataFrame) -> DataFrame:
+def audit_export(lines: DataFrame, roles: ColumnRoles = TELECOM) -> DataFrame:
     """For each export file: how many lines load, why the others don't, and totals set to zero."""
     status = F.col("status")
     outcomes = (export.SKIPPED, *export.REJECTIONS, export.LOADED)
     return (
-        export.classify_lines(lines)
+        export.classify_lines(lines, roles)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),
@@ -37,16 +38,20 @@ def audit_export(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_customers(lines: DataFrame) -> DataFrame:
+def repeated_customers(lines: DataFrame, roles: ColumnRoles = TELECOM) -> DataFrame:
     """Customers on several loadable lines, and whether their records or their labels disagree."""
+    records = export.accepted_lines(export.classify_lines(lines, roles), roles)
+    # Only a record's SHA-256 digest is shuffled. Adding zero makes -0.0 read like 0.0.
+    amounts = {name: F.col(name) + 0.0 for name in (roles.monthly, roles.total)}
+    version = F.unhex(F.sha2(F.to_json(F.struct(*roles.exported)), 256))
     return (
-        export.accepted_lines(export.classify_lines(lines))
-        .groupBy("customer_id")
+        records.withColumns(amounts)
+        .groupBy(roles.customer_id)
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("file_name").alias("file_count"),
-            F.count_distinct(F.struct(*ATTRIBUTES)).alias("version_count"),
-            (F.max(has_churned()) != F.min(has_churned())).alias("label_conflict"),
+            F.count_distinct(version).alias("version_count"),
+            (F.max(has_churned(roles)) != F.min(has_churned(roles))).alias("label_conflict"),
             F.min("line_id").alias("first_line_id"),
         )
         .where(F.col("line_count") > 1)
@@ -96,13 +101,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
     cells = []
     for field in table.schema:
         value, absent = table[field.name], F.lit(None)
-        text, number = (absent, value) if isinstance(field.dataType, NumericType) else (value, absent)
+        is_numeric = isinstance(field.dataType, NumericType)
+        text, number = (absent, value) if is_numeric else (value, absent)
         cells += [F.lit(field.name), text.cast("string"), number.cast("double")]
-    values = (
-        table.select(F.stack(F.lit(len(table.columns)), *cells).alias("column_name", "text", "number"))
-        .groupBy("column_name", "text", "number")
-        .agg(F.count("*").alias("rows"))
-    )
+    cell = ("column_name", "text", "number")
+    stacked = table.select(F.stack(F.lit(len(table.columns)), *cells).alias(*cell))
+    values = stacked.groupBy(*cell).agg(F.count("*").alias("rows"))
     text, number, rows = F.col("text"), F.col("number"), F.col("rows")
     is_null = text.isNull() & number.isNull()
     commonest = F.min(F.when(text.isNotNull(), F.struct((-rows).alias("negated_rows"), text)))
@@ -133,10 +137,12 @@ def diff_extracts(before: DataFrame, after: DataFrame, roles: ColumnRoles = TELE
         after.select(key, F.struct(*compared).alias("new")), key, "full"
     )
     in_both = old.isNotNull() & new.isNotNull()
-    changes = [F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in compared]
+    changes = names_where({name: ~old[name].eqNullSafe(new[name]) for name in compared})
     kind = F.when(in_both, "changed").when(old.isNull(), "added").otherwise("removed")
     return paired.where(~old.eqNullSafe(new)).select(
-        key, kind.alias("change_kind"), F.array_compact(F.array(*changes)).alias("changed_columns")
+        key,
+        kind.alias("change_kind"),
+        F.when(in_both, changes).otherwise(F.array()).alias("changed_columns"),
     )
 
 
@@ -154,7 +160,7 @@ def attribute_drift(base: DataFrame, later: DataFrame, roles: ColumnRoles = TELE
     both = base.withColumn("is_base", F.lit(True)).unionByName(
         later.withColumn("is_base", F.lit(False))
     )
-    counts = (
+    counts = materialize(
         stack(both, ["is_base"], bins, "column_name", "bin")
         .groupBy("column_name", "bin")
         .agg(F.count_if("is_base").alias("base"), F.count_if(~F.col("is_base")).alias("later"))

@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.analytics.quality import audit_export
 from stayline.analytics.value import tier_summary
 from stayline.functions.risk import Economics
 from stayline.jobs import features, full_run, loading, reporting, training, upkeep, valuation
@@ -48,7 +49,7 @@ _OPTION_HELP = {
 
 
 class Commands:
-    """The jobs, bound to a session and to the ``roles``, ``model`` and ``economics`` of a config."""
+    """The jobs, bound to a session and to a config of ``roles``, ``model`` and ``economics``."""
 
     def __init__(self, spark: SparkSession, config: Mapping[str, Any]) -> None:
         if unknown := set(config) - {"roles", "model", "economics"}:
@@ -60,16 +61,20 @@ class Commands:
 
     def run(self, export: str, output: str) -> DataFrame:
         """Run steps 1 to 4, or go on with a run that was stopped."""
-        lines = read_export(self._spark, export)
-        return full_run.run_all_steps(lines, Outputs(output), self._model, self._economics)
+        settings = self._model, self._economics, self._roles
+        return full_run.run_all_steps(self._lines(export), Outputs(output), *settings)
+
+    def audit(self, export: str) -> DataFrame:
+        """Count each export file's lines by outcome, without storing anything."""
+        return audit_export(self._lines(export), self._roles).orderBy("file_name")
 
     def load(self, export: str, output: str) -> None:
         """Replace the stored customer table by an export, and quarantine its bad lines."""
-        loading.load_export(read_export(self._spark, export), Outputs(output))
+        loading.load_export(self._lines(export), Outputs(output), self._roles)
 
     def segments(self, export: str, output: str) -> DataFrame:
         """Step 1: load an export and write the segment, funnel and cohort reports."""
-        return reporting.analyse_export(read_export(self._spark, export), Outputs(output))
+        return reporting.analyse_export(self._lines(export), Outputs(output), self._roles)
 
     def reports(self, output: str, customers: str | None = None) -> DataFrame:
         """Write the reports of step 1 from a customer table, by default the loaded one."""
@@ -174,12 +179,15 @@ class Commands:
         """Print the folder that holds a stored output's current version."""
         print(current_path(self._spark, path))
 
+    def _lines(self, folder: str) -> DataFrame:
+        return read_export(self._spark, folder)
+
     def _table(self, path: str) -> DataFrame:
         return read_stored_table(self._spark, path)
 
     def _customers(self, path: str | None, output: str) -> tuple[DataFrame, ColumnRoles]:
         if path is None:
-            return self._table(Outputs(output).customers), loading.EXPORT_ROLES
+            return self._table(Outputs(output).customers), loading.loaded_roles(self._roles)
         return self._table(path), self._roles
 
     def _extract(self, path: str) -> DataFrame:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.customers import is_deletion
-from stayline.functions.dates import utc_day
 from stayline.sources.changelog import ChangeLog
 from stayline.sources.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, UPDATE_ORDER
 
@@ -27,10 +25,13 @@ class CustomerTable:
         attributes: The attributes to keep, if not all are needed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, attributes: Sequence[str] = ATTRIBUTES) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, attributes: Sequence[str] = ATTRIBUTES
+    ) -> None:
         self._columns = ["customer_id", *attributes]
         record = ", ".join(f"{name} {ATTRIBUTE_TYPES[name]}" for name in attributes)
-        schema = f"customer_id string, {record}, changed_at timestamp, update_id bigint, is_deleted boolean"
+        change = "changed_at timestamp, update_id bigint, is_deleted boolean"
+        schema = f"customer_id string, {record}, {change}"
         self.log = ChangeLog(spark, path, schema, ["customer_id"], UPDATE_ORDER)
 
     def start_from(self, customers: DataFrame) -> None:
@@ -63,12 +64,18 @@ class CustomerTable:
         return self.customers_in(self.log.entries())
 
 
-def merge_feed(customers: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Start the table from an extract, merge the feed by month of arrival, and return the table."""
+def merge_feed(customers: DataFrame, updates: DataFrame, path: str, batches: int = 3) -> DataFrame:
+    """Start the table from an extract, merge a backlog of updates, and return the stored table.
+
+    The backlog is cut into ``batches`` spans of ``update_id``, which is the order of arrival. Each
+    is visible as soon as it is merged.
+    """
     table = CustomerTable(customers.sparkSession, path)
     table.start_from(customers)
-    arrived, month = F.col("received_at"), F.trunc(utc_day("received_at"), "month")
-    for days in sorted(updates.select(month, F.add_months(month, 1)).distinct().collect()):
-        start, end = (datetime.combine(day, time(), UTC) for day in days)
-        table.merge(updates.where((arrived >= start) & (arrived < end)))
+    first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
+    if first is not None:
+        span = (last - first) // batches + 1
+        for start in range(first, last + 1, span):
+            end = min(start + span - 1, last)
+            table.merge(updates.where(F.col("update_id").between(start, end)))
     return table.read()

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stayline.analytics.auc import roc_auc
 from stayline.analytics.evaluation import confusion_cells
-from stayline.modeling.forest import Forest, training_set, with_score
+from stayline.modeling.forest import Forest, with_score
 from stayline.modeling.settings import REBALANCINGS, STANDARD_MODEL, ModelSettings
 from stayline.modeling.training import hold_out, score_unseen
+from stayline.modeling.training_set import TrainingSet
 from stayline.operators.balance import side_by_side, spread
 from stayline.operators.reshape import union_all
 from stayline.sources.workspace import materialize
@@ -35,21 +36,24 @@ def compare_rebalancing(examples: DataFrame, settings: ModelSettings = STANDARD_
     train, test = hold_out(examples, settings)
 
     def trial(strategy: str) -> tuple[int, DataFrame]:
-        training = training_set(train, replace(settings, rebalancing=strategy))
+        training = TrainingSet.build(train, replace(settings, rebalancing=strategy))
         outcomes = score_unseen(Forest.grow(training, settings), test)
-        return training.count(), outcomes.withColumn("strategy", F.lit(strategy))
+        return training.size, outcomes.withColumn("strategy", F.lit(strategy))
 
     trials = side_by_side(examples.sparkSession, trial, REBALANCINGS, settings.fits_at_once)
     sizes, outcomes = zip(*trials)
-    fitted_rows = F.map_from_arrays(F.lit(list(REBALANCINGS)), F.lit(list(sizes)))[F.col("strategy")]
+    size_of = F.map_from_arrays(F.lit(list(REBALANCINGS)), F.lit(list(sizes)))
+    fitted_rows = size_of[F.col("strategy")].cast("bigint").alias("fitted_rows")
     card = _report_card(union_all(outcomes), "strategy")
-    return card.select("strategy", fitted_rows.cast("bigint").alias("fitted_rows"), *card.columns[1:])
+    return card.select("strategy", fitted_rows, *card.columns[1:])
 
 
-def compare_with_boosting(examples: DataFrame, settings: ModelSettings = STANDARD_MODEL) -> DataFrame:
-    """The forest against gradient-boosted trees on the same rebalanced rows; a tie is the forest's."""
+def compare_with_boosting(
+    examples: DataFrame, settings: ModelSettings = STANDARD_MODEL
+) -> DataFrame:
+    """The forest against boosted trees on the same rebalanced rows; a tie is the forest's."""
     train, test = hold_out(examples, settings)
-    training = training_set(train, settings)
+    training = TrainingSet.build(train, settings)
 
     def forest() -> DataFrame:
         return score_unseen(Forest.grow(training, settings), test)
@@ -62,7 +66,7 @@ def compare_with_boosting(examples: DataFrame, settings: ModelSettings = STANDAR
             seed=settings.seed,
             weightCol="weight",
         )
-        model = booster.fit(training).setPredictionCol("").setRawPredictionCol("")
+        model = booster.fit(training.rows).setPredictionCol("").setRawPredictionCol("")
         return materialize(with_score(spread(test), [model], [1]))
 
     contenders = {"random_forest": forest, "gradient_boosting": boosting}
@@ -89,7 +93,7 @@ def validate_candidates(
     The candidates share one rebalanced copy of the other rows.
     """
     fitting, validation = hold_out(train, replace(settings, seed=settings.seed + 1))
-    training = training_set(fitting, settings)
+    training = TrainingSet.build(fitting, settings)
     candidates = [
         replace(settings, max_depth=depth, min_leaf_rows=leaf_size)
         for depth, leaf_size in product(depths, leaf_sizes)

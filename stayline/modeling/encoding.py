@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.functions.arrays import names_where
 from stayline.functions.customers import has_churned, numeric_features
 from stayline.operators.ordered import ranked
 from stayline.operators.reshape import by_name, stack
@@ -133,11 +134,11 @@ class Encoding:
 
     def unseen_columns(self) -> Column:
         """The attributes in which a customer record holds a value that the vocabulary lacks."""
-        unseen = []
+        unseen = {}
         for column in self.roles.encoded:
             value = F.col(column).cast("string")
-            unseen.append(F.when(value.isNotNull() & ~value.isin(self.levels[column]), column))
-        return F.array_compact(F.array(*unseen).cast("array<string>"))
+            unseen[column] = value.isNotNull() & ~value.isin(self.levels[column])
+        return names_where(unseen)
 
 
 def as_point(features: Iterable[Column]) -> Column:

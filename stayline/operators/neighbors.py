@@ -13,7 +13,6 @@ only how much work is done, never the exact result.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,7 +28,7 @@ from stayline.operators.ordered import ranked
 from stayline.sources.workspace import materialize
 
 _LAYOUT_SAMPLE_ROWS = 2000
-_CURVE_WORDS, _WORD_BITS = 2, 62
+_FEWEST_BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -54,11 +53,10 @@ def nearest_neighbors(
         layout: Block and node sizes.
     """
     id_type = points.schema["id"].dataType.simpleString()
+    on_curve = points.select("id", "point", _z_order(points).alias("curve"))
     # The rank limit is applied in every task before the shuffle, so a crowd of copies stays small.
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    distinct = materialize(
-        points.select("id", "point", copy_no.alias("copy_no")).where(F.col("copy_no") <= k + 1)
-    )
+    copy_no = F.row_number().over(Window.partitionBy("curve", "point").orderBy("id"))
+    distinct = materialize(on_curve.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     blocks = _cut_into_blocks(distinct.drop("copy_no"), k, layout.block_rows, id_type)
     root, lower_levels = _group_into_nodes(blocks, layout.fanout)
 
@@ -68,7 +66,7 @@ def nearest_neighbors(
     visits = searchers.mapInArrow(route, visit_schema)
     for nodes in lower_levels:
         visits = _meet(visits, nodes.select("node", "children")).mapInArrow(route, visit_schema)
-    members = blocks.select("node", F.col("ids").alias("member_ids"), F.col("points").alias("members"))
+    members = blocks.select("node", "ids", "points").toDF("node", "member_ids", "members")
     candidates = _meet(visits, members).mapInArrow(
         partial(point_blocks.search, k=k), f"id {id_type}, neighbor_id {id_type}, squared double"
     )
@@ -84,10 +82,10 @@ def nearest_neighbors(
 
 
 def _cut_into_blocks(points: DataFrame, k: int, block_rows: int, id_type: str) -> DataFrame:
-    count = points.count()
-    tasks = min(shuffle_partitions(points.sparkSession), math.ceil((count + 1) / (4 * block_rows)))
-    curve = points.withColumn("curve", _z_order(points, count))
-    in_order = curve.repartitionByRange(tasks, "curve", "point").sortWithinPartitions("curve", "point")
+    most_tasks = 1 + points.count() // (_FEWEST_BLOCKS_PER_TASK * block_rows)
+    tasks = min(shuffle_partitions(points.sparkSession), most_tasks)
+    along_curve = ["curve", "point"]
+    in_order = points.repartitionByRange(tasks, *along_curve).sortWithinPartitions(*along_curve)
     blocks = in_order.drop("curve").mapInArrow(
         partial(point_blocks.pack, k=k, block_rows=block_rows),
         f"ids array<{id_type}>, points binary, reach array<double>, "
@@ -96,33 +94,11 @@ def _cut_into_blocks(points: DataFrame, k: int, block_rows: int, id_type: str) -
     return materialize(blocks.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _z_order(points: DataFrame, count: int) -> Column:
-    """A sort key that keeps close points together: each bit halves the widest remaining side.
-
-    The sides are measured on a sample without its extremes, so outliers do not use up the bits.
-    """
-    sampled = points.where(uniform("id", 0, "layout") * count < _LAYOUT_SAMPLE_ROWS)
-    sample = np.array(sampled.select("point").toArrow()["point"].to_pylist())
-    if not sample.size:
-        return F.lit(0)
-    low, high = np.quantile(sample, [0.002, 0.998], axis=0).tolist()
-    halvings = sorted(
-        ((high[axis] - low[axis]) / 2**depth, axis, depth)
-        for axis in range(len(low))
-        if 0 < high[axis] - low[axis] < math.inf
-        for depth in range(1 if len(set(sample[:, axis])) == 2 else 30)
-    )[::-1]
-    bits = [
-        f"(bigint(least(greatest((point[{axis}] - {low[axis]}D) / {high[axis] - low[axis]}D, 0D)"
-        f" * {2 << depth}, {(2 << depth) - 1})) & 1)"
-        for _, axis, depth in halvings[: _CURVE_WORDS * _WORD_BITS]
-    ]
-    words = [bits[start : start + _WORD_BITS] for start in range(0, len(bits), _WORD_BITS)]
-    packed = [
-        " | ".join(f"shiftleft({bit}, {_WORD_BITS - no})" for no, bit in enumerate(word))
-        for word in words
-    ]
-    return F.expr(f"struct({', '.join(packed or ['0'])})")
+def _z_order(points: DataFrame) -> Column:
+    """A sort key that keeps close points together, fitted to a sample of fixed size."""
+    sampled = points.orderBy(uniform("id", 0, "layout")).limit(_LAYOUT_SAMPLE_ROWS)
+    curve = point_blocks.ZCurve(np.array([row.point for row in sampled.select("point").collect()]))
+    return F.arrow_udf(lambda batch: curve.positions(batch), "binary")("point")
 
 
 def _group_into_nodes(blocks: DataFrame, fanout: int) -> tuple[Column, list[DataFrame]]:

@@ -62,7 +62,9 @@ def ranked(
     return counted.withColumnRenamed("rank_total", "group_size")
 
 
-def shuffled(frame: DataFrame, group: Sequence[str], key: str, seed: int, purpose: str) -> DataFrame:
+def shuffled(
+    frame: DataFrame, group: Sequence[str], key: str, seed: int, purpose: str
+) -> DataFrame:
     """``ranked`` in a random order that only the unique key, the seed and the purpose decide."""
     draw = uniform(key, seed, purpose)
     # Several slices per task even out the slices that hash to the same task.
@@ -89,6 +91,14 @@ def top(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFram
     return frame.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
+def with_range_no(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add, as ``name``, the number of a row's slice in an even cut of the ordered rows.
+
+    The bounds come from a sample, so store the result if more than one reader has to see one cut.
+    """
+    return frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 def _slice(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_no: Column | None
 ) -> DataFrame:
@@ -96,9 +106,7 @@ def _slice(
     grouped = frame.withColumn(_GROUP, F.struct(*group) if group else F.lit(0))
     if slice_no is not None:
         return grouped.withColumn(_SLICE, slice_no)
-    # Range bounds come from a sample. Storing the cut makes both of its readers see the same one.
-    ranges = grouped.repartitionByRange(*group, *order)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(with_range_no(grouped, [*group, *order], _SLICE))
 
 
 def _earlier_slices() -> Window:

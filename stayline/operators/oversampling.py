@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from stayline.functions.draws import uniform
 from stayline.operators.neighbors import nearest_neighbors
 from stayline.operators.ordered import shuffled
-from stayline.operators.splits import class_sizes
 
 _DRAWS_PER_TASK = 250_000
 _BROADCAST_BYTES = 32 * 2**20
@@ -23,20 +22,36 @@ _LINK_BYTES = 100
 
 @dataclass(frozen=True)
 class Minority:
-    """The rarer class: its examples, its label, its size and the rows it is short of the other."""
+    """The rarer class of some examples.
+
+    Attributes:
+        examples: Its rows.
+        label: Their label.
+        size: Their number.
+        shortfall: How many more rows the other class has.
+        width: The number of coordinates of a point.
+    """
 
     examples: DataFrame
     label: int
     size: int
     shortfall: int
+    width: int
 
     @classmethod
     def of(cls, examples: DataFrame) -> Minority:
         """Count both classes. With equal counts the minority is label 1."""
-        zeros, ones = class_sizes(examples, "label")
+        is_one = F.col("label") == 1
+        sizes = examples.agg(F.count_if(~is_one), F.count_if(is_one), F.max(F.size("point")))
+        zeros, ones, width = sizes.first()
         label = int(ones <= zeros)
         members = examples.where(F.col("label") == label)
-        return cls(members, label, min(zeros, ones), abs(zeros - ones))
+        return cls(members, label, min(zeros, ones), abs(zeros - ones), width or 0)
+
+    @property
+    def synthetic_count(self) -> int:
+        """How many rows ``synthesize`` makes: the shortfall, if there are two rows to join."""
+        return self.shortfall if self.size > 1 else 0
 
 
 def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> DataFrame:
@@ -44,11 +59,10 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
 
     Each point lies ``gap`` of the way from a minority row to one of its ``k`` nearest neighbours.
     The minority rows take turns as base in a shuffled order, which treats them all alike and
-    varies less than drawing with replacement. A minority of fewer than two gives no rows.
-    ``slack`` is that of ``nearest_neighbors``; at 0 the rows depend on the data and seed alone.
+    varies less than drawing with replacement. ``slack`` is that of ``nearest_neighbors``; at 0 the
+    rows depend on the data and the seed alone.
     """
-    members = minority.examples.select("id", "point")
-    wanted = minority.shortfall if minority.size > 1 else 0
+    members, wanted = minority.examples.select("id", "point"), minority.synthetic_count
     choices = min(k, minority.size - 1)
     tasks = math.ceil((wanted + 1) / _DRAWS_PER_TASK)
     draws = members.sparkSession.range(0, wanted, 1, tasks).select(
@@ -56,23 +70,25 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
         (F.floor(uniform("id", seed, "neighbor") * choices) + 1).cast("int").alias("place"),
         uniform("id", seed, "gap").alias("gap"),
     )
+    turns = shuffled(members.select("id"), [], "id", seed, "base").select("rank", "id")
+    # A crowd of copies all name the same few neighbours. Each stands in for its identical
+    # neighbour itself, so that these do not become hot keys.
+    end_id = F.when(F.col("distance") == 0, F.col("id")).otherwise(F.col("neighbor_id"))
+    links = nearest_neighbors(members, k, slack).withColumn("end_id", end_id)
 
     # A small minority makes every row a hot key, and is then small enough to send to the draws.
-    width = members.select(F.size("point")).first()[0] if minority.size else 0
-    is_small = minority.size * (8 * width + k * _LINK_BYTES) <= _BROADCAST_BYTES
+    is_small = minority.size * (8 * minority.width + k * _LINK_BYTES) <= _BROADCAST_BYTES
     strategy = "broadcast" if is_small else "merge"
-    bases = shuffled(members, [], "id", seed, "base").select("rank", "id", F.col("point").alias("a"))
-    links = nearest_neighbors(members, k, slack).drop("distance")
-    ends = members.select(F.col("id").alias("neighbor_id"), F.col("point").alias("b"))
     return (
-        draws.join(bases.hint(strategy), "rank")
+        draws.join(turns.hint(strategy), "rank")
         .join(links.hint(strategy), ["id", "place"])
-        .join(ends.hint(strategy), "neighbor_id")
+        .join(members.toDF("id", "start").hint(strategy), "id")
+        .join(members.toDF("end_id", "end").hint(strategy), "end_id")
         .select(
             F.col("id").alias("base_id"),
             "neighbor_id",
             "gap",
             F.lit(minority.label).alias("label"),
-            F.zip_with("a", "b", lambda a, b: a + F.col("gap") * (b - a)).alias("point"),
+            F.zip_with("start", "end", lambda a, b: a + F.col("gap") * (b - a)).alias("point"),
         )
     )

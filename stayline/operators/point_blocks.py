@@ -18,11 +18,39 @@ from pyspark import cloudpickle
 TIE_DECIMALS = 6
 _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 _RELATIVE_ERROR = 1e-12
+_CURVE_BITS, _DEEPEST_HALVING = 128, 30
 
 # Tasks get these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class ZCurve:
+    """A Z-order curve for sides of very different lengths: each bit halves the widest one left.
+
+    The sides are measured on a sample without its extremes, so outliers do not use up the bits.
+    """
+
+    def __init__(self, sample: np.ndarray) -> None:
+        self._halvings = []
+        for axis, values in enumerate(sample.T):
+            low, high = np.quantile(values, [0.002, 0.998], method="nearest")
+            if 0 < high - low < np.inf:
+                depths = range(1, 2 if len(set(values)) == 2 else _DEEPEST_HALVING)
+                self._halvings += [((high - low) / 2**d, axis, low, 2**d) for d in depths]
+        self._halvings = sorted(self._halvings, reverse=True)[:_CURVE_BITS]
+
+    def positions(self, points: pa.ListArray) -> pa.Array:
+        """Each point's position on the curve, as bytes that sort in its order."""
+        axes = np.ascontiguousarray(_matrix(points).T)
+        bits = np.zeros((_CURVE_BITS, len(points)), np.uint8)
+        with np.errstate(all="ignore"):
+            for no, (width, axis, low, cells) in enumerate(self._halvings):
+                bits[no] = ((axes[axis] - low) / width).clip(0, cells - 1).astype(np.int64) & 1
+        packed = pa.py_buffer(np.packbits(bits, axis=0).T.tobytes())
+        keys = pa.Array.from_buffers(pa.binary(_CURVE_BITS // 8), len(points), [None, packed])
+        return keys.cast(pa.binary())
+
+
 def pack(batches: Iterable[pa.RecordBatch], k: int, block_rows: int) -> Iterator[pa.RecordBatch]:
     """Turn points into blocks, each with its bounding box and its points' reach within it."""
     for batch in batches:

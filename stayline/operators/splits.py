@@ -1,46 +1,103 @@
-"""Exactly stratified folds and hold-out sets.
+"""Exactly stratified folds and hold-out sets, without shuffling the rows.
 
-Sampling each class by a fraction is right only on average. Here the rows of a class are ranked in
-a seeded random order and cut by rank, so the sizes are exact and the same key always lands on the
-same side, however the rows are ordered or spread over files.
+Sampling each class by a fraction is right only on average. Here a seeded draw puts the rows of a
+class in a random order, and two scans of the key and the label find the very rows at which that
+order has to be cut. A row's side is then a comparison with those few rows: the sizes are exact, and
+they do not depend on how the rows are ordered or spread over files.
+
+The key is unique and the label is 0 or 1.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.operators.ordered import shuffled
-
+from stayline.functions.draws import uniform
+from stayline.operators.balance import shuffle_partitions
 
-def class_sizes(frame: DataFrame, label: str) -> tuple[int, int]:
-    """How many rows have the label 0, and how many the label 1."""
-    zeros, ones = frame.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
-    return zeros, ones
+# Only the slices that a cut runs through are sorted, and each is a small part of one task's share.
+_SLICES_PER_TASK = 16
 
 
 def with_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int) -> DataFrame:
     """Add ``fold_no``, from 0. Within each label the folds differ in size by at most one row."""
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    fold_no = ((F.col("rank") - 1) % folds).cast("int")
-    placed = shuffled(frame, [label], key, seed, "fold")
-    return placed.withColumn("fold_no", fold_no).drop("rank", "group_size")
+    order = _RandomOrder(frame, key, label, uniform(key, seed, "fold"))
+    cuts = [[size * no // folds for no in range(1, folds)] for size in order.class_sizes]
+    return frame.withColumn("fold_no", order.cuts_passed(cuts))
 
 
 def with_holdout(frame: DataFrame, key: str, label: str, test_share: float, seed: int) -> DataFrame:
     """Add ``is_test``: true for ``test_share`` of the rows, raised to a whole number of rows.
 
-    The label is 0 or 1, and the test rows keep its rate as nearly as whole rows allow.
+    The test rows keep the label's rate as nearly as whole rows allow.
     """
     if not 0 < test_share < 1:
         raise ValueError("test_share must lie between 0 and 1")
-    zeros, ones = class_sizes(frame, label)
+    order = _RandomOrder(frame, key, label, uniform(key, seed, "holdout"))
+    zeros, ones = order.class_sizes
     test_rows = math.ceil(Fraction(str(test_share)) * (zeros + ones))
     test_ones = round(Fraction(test_rows * ones, max(zeros + ones, 1)))
-    quota = F.when(F.col(label) == 1, test_ones).otherwise(test_rows - test_ones)
-    placed = shuffled(frame, [label], key, seed, "holdout")
-    return placed.withColumn("is_test", F.col("rank") <= quota).drop("rank", "group_size")
+    cuts = [[test_rows - test_ones], [test_ones]]
+    return frame.withColumn("is_test", order.cuts_passed(cuts) == 0)
+
+
+class _RandomOrder:
+    """Each label's rows in the order of their draw and key, counted in slices of the draw."""
+
+    def __init__(self, frame: DataFrame, key: str, label: str, draw: Column) -> None:
+        slices = _SLICES_PER_TASK * shuffle_partitions(frame.sparkSession)
+        self._key, self._label, self._draw = F.col(key), F.col(label), draw
+        self._lots = frame.select(self._label, F.floor(draw * slices), draw, self._key).toDF(
+            "label", "slice_no", "draw", "key"
+        )
+        counts = np.zeros((2, slices + 1), np.int64)
+        for value, slice_no, count in self._lots.groupBy("label", "slice_no").count().collect():
+            counts[value, slice_no + 1] = count
+        self._rows_before = counts.cumsum(axis=1)
+
+    @property
+    def class_sizes(self) -> list[int]:
+        """How many rows have the label 0, and how many the label 1."""
+        return self._rows_before[:, -1].tolist()
+
+    def cuts_passed(self, cuts: Sequence[Sequence[int]]) -> Column:
+        """How many cuts come before a row. ``cuts[label]`` gives each by the rows ahead of it."""
+        spots = [
+            self._spot_after(label, rows_ahead)
+            for label, size in enumerate(self.class_sizes)
+            for rows_ahead in cuts[label]
+            if rows_ahead < size
+        ]
+        passed = F.lit(0)
+        for label, draw, key in self._lots_at(spots):
+            is_behind = (self._draw > draw) | ((self._draw == draw) & (self._key >= key))
+            passed += ((self._label == label) & is_behind).cast("int")
+        return passed
+
+    def _spot_after(self, label: int, rows_ahead: int) -> tuple[int, int, int]:
+        """The label, the slice and the place in that slice of the first row behind a cut."""
+        before = self._rows_before[label]
+        slice_no = int(before.searchsorted(rows_ahead, side="right")) - 1
+        return label, slice_no, rows_ahead - int(before[slice_no]) + 1
+
+    def _lots_at(self, spots: Sequence[tuple[int, int, int]]) -> list[tuple[int, float, object]]:
+        if not spots:
+            return []
+        _, slice_nos, places = zip(*spots)
+        in_slice = Window.partitionBy("label", "slice_no").orderBy("draw", "key")
+        rows = (
+            self._lots.where(F.col("slice_no").isin(*slice_nos))
+            .withColumn("place", F.row_number().over(in_slice))
+            .where(F.col("place").isin(*places))
+            .collect()
+        )
+        lots = {(row.label, row.slice_no, row.place): (row.draw, row.key) for row in rows}
+        return [(spot[0], *lots[spot]) for spot in spots]

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+from stayline.sources.schemas import CUSTOMER_COLUMNS
+
 
 @dataclass(frozen=True)
 class ColumnRoles:
@@ -26,6 +28,7 @@ class ColumnRoles:
         categories: Attributes with several values, one-hot encoded.
         addons: Optional services; counted when ``Yes``, and one-hot encoded.
         segments: The (title, column) dimensions by which churn is reported.
+        exported: The fields of a raw CSV export, in their order. Those without a role load as text.
     """
 
     customer_id: str = "customer_id"
@@ -59,6 +62,7 @@ class ColumnRoles:
         ("Payment Method", "payment_method"),
         ("Internet Service", "internet_service"),
     )
+    exported: tuple[str, ...] = CUSTOMER_COLUMNS
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> ColumnRoles:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.operators.reshape import latest
+from stayline.sources import files
 from stayline.sources.versions import FULL, Version, VersionedFolder
 
 BATCHES_BEFORE_COMPACTION = 32
 
+_MOST_BATCHES = 1024
+_GROWTH_BEFORE_COMPACTION = 0.25
 _CHANGES = "changes"
 
 
@@ -82,8 +85,16 @@ class ChangeLog:
         return self._scan([part for part in live if part not in fresh]), self._scan(fresh)
 
     def compact_if_due(self) -> None:
-        """Fold the batches into a new snapshot, sorted by key so that scans can skip most of it."""
-        if len(self._live()) > BATCHES_BEFORE_COMPACTION:
+        """Fold the batches into a new snapshot, sorted by key so that scans can skip most of it.
+
+        A large snapshot waits until the batches amount to a fair part of it, which keeps the cost
+        of rewriting in proportion to what has been upserted.
+        """
+        live = self._live()
+        if len(live) <= BATCHES_BEFORE_COMPACTION:
+            return
+        oldest, *later = (files.size_of(self._spark, part.path) for part in live)
+        if sum(later) >= oldest * _GROWTH_BEFORE_COMPACTION or len(live) > _MOST_BATCHES:
             self._write(self.read().orderBy(*self._key), FULL)
             snapshots = [part.number for part in self._folder.versions() if part.tag == FULL]
             # What was live until now stays for readers that are still at it.

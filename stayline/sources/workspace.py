@@ -20,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _local_folder(context.master))
+            configured = spark.conf.get(_SETTING, None)
+            context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -39,3 +40,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, keeping its partitions and their row order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store_by(frame: DataFrame, column: str) -> DataFrame:
+    """Compute a frame once, so that a filter on one value of a column reads only those rows."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, column)
+    frame.write.partitionBy(column).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
