@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions import risk
-from stayline.functions.customers import has_churned, is_notice
-from stayline.functions.dates import MICROS_PER_DAY, month_number, utc_day
-from stayline.functions.numbers import quotient, sum_or_zero
+from stayline.functions.customers import has_churned
+from stayline.functions.dates import month_number, utc_day
+from stayline.functions.numbers import sum_or_zero
+from stayline.functions.risk import STANDARD_ECONOMICS, Economics
 from stayline.operators.balance import salted_join
-from stayline.operators.reshape import earliest, latest
+from stayline.operators.reshape import latest
 from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources.schemas import SCORE_ORDER
 
@@ -49,6 +50,38 @@ def survival_curves(customers: DataFrame, roles: ColumnRoles = TELECOM) -> DataF
     )
 
 
+def survival_value(
+    customers: DataFrame,
+    horizon: int = 36,
+    economics: Economics = STANDARD_ECONOMICS,
+    roles: ColumnRoles = TELECOM,
+) -> DataFrame:
+    """Each remaining customer's expected months and profit within the next ``horizon`` months.
+
+    The months are the area under the contract's retention curve from the customer's tenure on,
+    given that it has come this far. Unlike 1 / probability, this lets risk fall as a customer
+    settles in. Beyond the longest tenure seen, the curve is taken to stay level.
+    """
+    tenure, survival = F.col(roles.tenure).cast("bigint"), F.col("survival")
+    curve = Window.partitionBy(roles.contract).orderBy(tenure)
+    ahead, fall = curve.rangeBetween(1, horizon), F.col("fall")
+    # A fall of the curve is missing from the area in every month from its own to the horizon.
+    missing = (tenure + horizon) * F.sum(fall).over(ahead) - F.sum(tenure * fall).over(ahead)
+    months = horizon - F.try_divide(F.coalesce(missing, F.lit(0.0)), survival)
+    stage = F.struct(roles.contract, roles.tenure).alias("stage")
+    outlook = (
+        survival_curves(customers, roles)
+        .withColumn("fall", F.lag(survival, 1, 1.0).over(curve) - survival)
+        .select(stage, months.alias("expected_months"))
+    )
+    remaining = customers.where(~has_churned(roles) & (tenure >= 0))
+    placed = remaining.select(roles.customer_id, stage, roles.monthly)
+    profit = F.col(roles.monthly) * economics.gross_margin * F.col("expected_months")
+    return salted_join(placed, outlook, ["stage"], "inner").select(
+        roles.customer_id, "stage.*", "expected_months", profit.alias("survival_cltv")
+    )
+
+
 def retention_triangle(signups: DataFrame, as_of: date) -> DataFrame:
     """The share of each signup month's customers still there at the end of each later month."""
     signed_up, cancelled = F.col("signed_up_on"), F.col("cancelled_on")
@@ -132,36 +165,6 @@ def tier_moves(events: DataFrame) -> DataFrame:
     return moves.withColumn("move_share", F.col("customer_count") / leaving)
 
 
-def warnings_before_notice(updates: DataFrame, events: DataFrame) -> DataFrame:
-    """For each customer who gave notice: the last score before it, and the days of warning."""
-    score = F.col("risk_score")
-    notices = (
-        updates.where(is_notice())
-        .groupBy("customer_id")
-        .agg(F.min("changed_at").alias("notice_at"))
-    )
-    scores = events.where(risk.has_tier(score)).select("customer_id", *SCORE_ORDER, score)
-    run_up = (
-        salted_join(scores, notices, ["customer_id"], "inner")
-        .where(F.col("scored_at") < F.col("notice_at"))
-        .groupBy("customer_id")
-        .agg(
-            F.max("scored_at").alias("last_scored_at"),
-            F.max_by(score, F.struct(*SCORE_ORDER)).alias("last_score"),
-            F.min(F.when(risk.is_high_risk(score), F.col("scored_at"))).alias("warned_at"),
-        )
-    )
-    lead_time = F.unix_micros("notice_at") - F.unix_micros("warned_at")
-    return notices.join(run_up, "customer_id", "left").select(
-        "customer_id",
-        "notice_at",
-        "last_scored_at",
-        "last_score",
-        risk.risk_tier(F.col("last_score")).alias("last_tier"),
-        quotient(lead_time, MICROS_PER_DAY).cast("int").alias("warning_days"),
-    )
-
-
 def rolling_flagged_customers(events: DataFrame, window_days: int = 30) -> DataFrame:
     """For each day, estimates of the customers scored and flagged in the window that ends on it.
 
@@ -191,39 +194,3 @@ def rolling_flagged_customers(events: DataFrame, window_days: int = 30) -> DataF
         .where("has_scores")
         .drop("has_scores")
     )
-
-
-def campaign_lift(contacts: DataFrame, outcomes: DataFrame, roles: ColumnRoles = TELECOM) -> DataFrame:
-    """How much each campaign's offer cut churn against its control group, and at what cost.
-
-    ``outcomes`` is a later extract with one row per customer. A customer counts in the arm of its
-    first assignment to the campaign, as later ones are no longer random.
-    """
-    key = roles.customer_id
-    assigned = contacts.where(F.col("arm").isin("offer", "control")).select(
-        "campaign", key, "assigned_at", "contact_id", "arm", "offer_cost"
-    )
-    trials = earliest(assigned, ["campaign", key], ["assigned_at", "contact_id"]).join(
-        outcomes.select(key, has_churned(roles).cast("int").alias("churned")), key
-    )
-    offered = F.col("arm") == "offer"
-    arms = trials.groupBy("campaign").agg(
-        F.count_if(offered).alias("offer_count"),
-        F.count_if(~offered).alias("control_count"),
-        F.avg(F.when(offered, F.col("churned"))).alias("offer_churn_rate"),
-        F.avg(F.when(~offered, F.col("churned"))).alias("control_churn_rate"),
-        sum_or_zero(F.when(offered, F.col("offer_cost"))).alias("total_cost"),
-    )
-    offer, control = F.col("offer_churn_rate"), F.col("control_churn_rate")
-    offer_variance = F.try_divide(offer * (1 - offer), "offer_count")
-    control_variance = F.try_divide(control * (1 - control), "control_count")
-    return arms.select(
-        "campaign",
-        "offer_count",
-        "control_count",
-        offer,
-        control,
-        (control - offer).alias("churn_reduction"),
-        F.sqrt(offer_variance + control_variance).alias("standard_error"),
-        "total_cost",
-    )

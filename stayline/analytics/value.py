@@ -221,3 +221,22 @@ def net_value(
         (discounted - cost).alias("net_cltv"),
         F.when(profit > 0, cost / profit).alias("payback_months"),
     )
+
+
+def channel_returns(net_values: DataFrame) -> DataFrame:
+    """What each sales channel's customers are worth against what it cost to win them.
+
+    Takes the result of ``net_value``, and leaves out the customers whose cost is unknown.
+    """
+    cost, value = F.col("acquisition_cost"), F.col("discounted_cltv")
+    return (
+        net_values.where(cost.isNotNull())
+        .groupBy("sales_channel")
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.avg(cost).alias("avg_acquisition_cost"),
+            F.avg(value).alias("avg_discounted_cltv"),
+            F.try_divide(F.sum(value), F.sum(cost)).alias("value_to_cost"),
+            F.avg((value < cost).cast("int")).alias("loss_making_share"),
+        )
+    )

@@ -28,7 +28,7 @@ from stayline.operators.ordered import ranked
 from stayline.sources.workspace import materialize
 
 _LAYOUT_SAMPLE_ROWS = 2000
-_FEWEST_BLOCKS_PER_TASK = 16
+_FEWEST_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class SearchLayout:
     """The most points in a block, and the most children of a node."""
 
     block_rows: int = 512
-    fanout: int = 256
+    fanout: int = 128
 
 
 def nearest_neighbors(
@@ -107,7 +107,8 @@ def _group_into_nodes(blocks: DataFrame, fanout: int) -> tuple[Column, list[Data
     levels, level = [], blocks
     while level.count() > fanout:
         in_order = ranked(level.select("node", "low", "high"), [], ["node"])
-        parents = in_order.groupBy(quotient(F.col("rank") - 1, fanout).alias("parent")).agg(children)
+        parent = quotient(F.col("rank") - 1, fanout).alias("parent")
+        parents = in_order.groupBy(parent).agg(children)
         lows, highs = F.col("children.low"), F.col("children.high")
         level = materialize(
             parents.select(

@@ -1,4 +1,4 @@
-"""Ranks, running totals and previous values over groups of any size.
+"""Ranks, running totals and neighbouring values over groups of any size.
 
 A plain window sorts each group in one task. These operators cut the ordered rows into slices, run
 the window inside each slice, and carry one summary row per slice and group across the cuts. The
@@ -76,13 +76,14 @@ def with_previous(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add, as ``name``, the value of ``column`` in the group's row before; null for the first."""
-    sliced = _slice(frame, group, order, None)
-    ends = sliced.groupBy(*_PART).agg(F.max_by(column, F.struct(*order)).alias(name))
-    carried = ends.withColumn(name, F.lag(name).over(Window.partitionBy(_GROUP).orderBy(_SLICE)))
-    inside = Window.partitionBy(*_PART).orderBy(*order)
-    opens_slice = F.row_number().over(inside) == 1
-    previous = F.when(opens_slice, F.col(name)).otherwise(F.lag(column).over(inside))
-    return sliced.join(carried, _PART).withColumn(name, previous).drop(*_PART)
+    return _with_adjacent(frame, group, order, column, name, back=1)
+
+
+def with_next(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
+) -> DataFrame:
+    """Add, as ``name``, the value of ``column`` in the group's row after; null for the last."""
+    return _with_adjacent(frame, group, order, column, name, back=-1)
 
 
 def top(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -99,6 +100,21 @@ def with_range_no(frame: DataFrame, order: Sequence[Column | str], name: str) ->
     return frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
 
 
+def _with_adjacent(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str, back: int
+) -> DataFrame:
+    sliced = _slice(frame, group, order, None)
+    at_the_cut = F.max_by if back > 0 else F.min_by
+    ends = sliced.groupBy(*_PART).agg(at_the_cut(column, F.struct(*order)).alias(name))
+    across = Window.partitionBy(_GROUP).orderBy(_SLICE)
+    # Only a group that a cut runs through has anything to carry, so at most one row per slice.
+    carried = ends.withColumn(name, F.lag(name, back).over(across)).dropna(subset=name)
+    inside = Window.partitionBy(*_PART).orderBy(*order)
+    is_at_the_cut = F.lag(_SLICE, back).over(inside).isNull()
+    adjacent = F.when(is_at_the_cut, F.col(name)).otherwise(F.lag(column, back).over(inside))
+    return sliced.join(F.broadcast(carried), _PART, "left").withColumn(name, adjacent).drop(*_PART)
+
+
 def _slice(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_no: Column | None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stayline.functions.draws import uniform
 from stayline.operators.neighbors import nearest_neighbors
 from stayline.operators.ordered import shuffled
+from stayline.sources.workspace import materialize
 
 _DRAWS_PER_TASK = 250_000
 _BROADCAST_BYTES = 32 * 2**20
@@ -22,31 +23,21 @@ _LINK_BYTES = 100
 
 @dataclass(frozen=True)
 class Minority:
-    """The rarer class of some examples.
-
-    Attributes:
-        examples: Its rows.
-        label: Their label.
-        size: Their number.
-        shortfall: How many more rows the other class has.
-        width: The number of coordinates of a point.
-    """
+    """The rarer class: its examples, its label, its size and the rows it is short of the other."""
 
     examples: DataFrame
     label: int
     size: int
     shortfall: int
-    width: int
 
     @classmethod
     def of(cls, examples: DataFrame) -> Minority:
         """Count both classes. With equal counts the minority is label 1."""
         is_one = F.col("label") == 1
-        sizes = examples.agg(F.count_if(~is_one), F.count_if(is_one), F.max(F.size("point")))
-        zeros, ones, width = sizes.first()
+        zeros, ones = examples.agg(F.count_if(~is_one), F.count_if(is_one)).first()
         label = int(ones <= zeros)
         members = examples.where(F.col("label") == label)
-        return cls(members, label, min(zeros, ones), abs(zeros - ones), width or 0)
+        return cls(members, label, min(zeros, ones), abs(zeros - ones))
 
     @property
     def synthetic_count(self) -> int:
@@ -62,8 +53,8 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
     varies less than drawing with replacement. ``slack`` is that of ``nearest_neighbors``; at 0 the
     rows depend on the data and the seed alone.
     """
-    members, wanted = minority.examples.select("id", "point"), minority.synthetic_count
-    choices = min(k, minority.size - 1)
+    members = materialize(minority.examples.select("id", "point"))
+    wanted, choices = minority.synthetic_count, min(k, minority.size - 1)
     tasks = math.ceil((wanted + 1) / _DRAWS_PER_TASK)
     draws = members.sparkSession.range(0, wanted, 1, tasks).select(
         (F.col("id") % max(minority.size, 1) + 1).alias("rank"),
@@ -77,7 +68,8 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
     links = nearest_neighbors(members, k, slack).withColumn("end_id", end_id)
 
     # A small minority makes every row a hot key, and is then small enough to send to the draws.
-    is_small = minority.size * (8 * minority.width + k * _LINK_BYTES) <= _BROADCAST_BYTES
+    width = members.select(F.size("point")).first()[0] if minority.size else 0
+    is_small = minority.size * (8 * width + k * _LINK_BYTES) <= _BROADCAST_BYTES
     strategy = "broadcast" if is_small else "merge"
     return (
         draws.join(turns.hint(strategy), "rank")

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.analytics import associations, lifecycle, segments
+from stayline.analytics import associations, campaigns, history, lifecycle, segments
+from stayline.analytics.value import attach_scores
+from stayline.functions.risk import risk_tier
 from stayline.operators.reshape import latest
 from stayline.plans.inputs import later_extract, subscribers
 from stayline.roles import ColumnRoles
@@ -88,7 +90,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_churn_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizeable groups, named by up to three attribute values, that churn at twice the usual rate."""
+    """Sizeable groups of up to three attribute values that churn at twice the usual rate."""
     return associations.churn_profiles(subscribers(spark, data_dir))
 
 
@@ -112,7 +114,28 @@ def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each retention campaign cut churn against its control group."""
     contacts = read_table(spark, data_dir, "retention_contacts")
-    return lifecycle.campaign_lift(contacts, later_extract(spark, data_dir))
+    return campaigns.campaign_lift(contacts, later_extract(spark, data_dir))
+
+
+def campaign_lift_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom the offers persuade: each campaign's lift by the risk tier before it began."""
+    contacts = read_table(spark, data_dir, "retention_contacts")
+    standing = read_table(spark, data_dir, "risk_scores")
+    scored = attach_scores(later_extract(spark, data_dir), standing)
+    outcomes = scored.withColumn("risk_tier", risk_tier(F.col("risk_score")))
+    return campaigns.campaign_lift(contacts, outcomes, within=["risk_tier"])
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's plan, bill and label, with the period in which it held."""
+    updates = read_table(spark, data_dir, "subscriber_updates")
+    return history.record_versions(subscribers(spark, data_dir), updates)
+
+
+def notices_after_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a price rise, a dropped add-on or another change is followed by a notice."""
+    updates = read_table(spark, data_dir, "subscriber_updates")
+    return history.notices_after_changes(subscribers(spark, data_dir), updates)
 
 
 def own_data_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

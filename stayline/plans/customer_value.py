@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.analytics import lifecycle, value
 from stayline.functions.risk import STANDARD_ECONOMICS, Economics
-from stayline.plans.inputs import scored_subscribers
+from stayline.plans.inputs import scored_subscribers, subscribers
 from stayline.sources.tables import read_table
 
 
@@ -59,6 +59,16 @@ def discounted_net_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.net_value(scored_subscribers(spark, data_dir), signups)
 
 
+def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sales channels bring customers who are worth more than they cost."""
+    return value.channel_returns(discounted_net_cltv(spark, data_dir))
+
+
+def survival_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each remaining customer's three-year value, from its contract's retention curve."""
+    return lifecycle.survival_value(subscribers(spark, data_dir))
+
+
 def risk_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between risk tiers from one month to the next."""
     return lifecycle.tier_moves(read_table(spark, data_dir, "score_events"))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayline.analytics import auc, evaluation, lifecycle
+from stayline.analytics import auc, evaluation, history
+from stayline.functions.risk import is_probability
+from stayline.operators.reshape import latest
 from stayline.plans.inputs import later_extract, scored_subscribers
+from stayline.sources.schemas import SCORE_ORDER
 from stayline.sources.tables import read_table
 
 
@@ -29,6 +33,19 @@ def approx_weekly_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.weekly_auc(events, later_extract(spark, data_dir))
 
 
+def live_score_auc_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether rescoring pays: the latest live score's ROC-AUC against the standing score's."""
+    events = read_table(spark, data_dir, "score_events").where(is_probability(F.col("risk_score")))
+    live = events.select("customer_id", *SCORE_ORDER, F.col("risk_score").alias("live"))
+    rescored = (
+        read_table(spark, data_dir, "risk_scores")
+        .join(latest(live, ["customer_id"], SCORE_ORDER), "customer_id")
+        .join(later_extract(spark, data_dir), "customer_id")
+    )
+    outcomes = evaluation.outcomes_of(rescored).withColumnRenamed("score", "standing")
+    return auc.paired_auc(outcomes, "customer_id", "standing", "live")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churners that the score catches and misses, and its false alarms."""
     return evaluation.confusion_table(_outcomes(spark, data_dir))
@@ -62,4 +79,4 @@ def monotone_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer who gave notice, the last score before it and the days of warning."""
     updates = read_table(spark, data_dir, "subscriber_updates")
-    return lifecycle.warnings_before_notice(updates, read_table(spark, data_dir, "score_events"))
+    return history.warnings_before_notice(updates, read_table(spark, data_dir, "score_events"))

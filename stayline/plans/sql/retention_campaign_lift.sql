@@ -1,16 +1,3 @@
-WITH counted AS (
-    SELECT campaign, arm, offer_cost, if(churn = 'Yes', 1, 0) AS churned
-    FROM retention_contacts JOIN next_extract USING (customer_id)
-    WHERE arm IN ('offer', 'control')
-    QUALIFY row_number() OVER (
-        PARTITION BY campaign, customer_id ORDER BY assigned_at, contact_id) = 1
-)
-SELECT campaign, count(*) FILTER (arm = 'offer') AS offer_count,
-    count(*) FILTER (arm = 'control') AS control_count,
-    avg(churned) FILTER (arm = 'offer') AS offer_churn_rate,
-    avg(churned) FILTER (arm = 'control') AS control_churn_rate,
-    control_churn_rate - offer_churn_rate AS churn_reduction,
-    sqrt(offer_churn_rate * (1 - offer_churn_rate) / offer_count
-        + control_churn_rate * (1 - control_churn_rate) / control_count) AS standard_error,
-    coalesce(sum(offer_cost) FILTER (arm = 'offer'), 0) AS total_cost
+WITH {{counted_contacts}}
+SELECT campaign, {{lift_measures}}
 FROM counted GROUP BY campaign
