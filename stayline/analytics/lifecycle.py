@@ -16,6 +16,7 @@ from stayline.operators.balance import salted_join
 from stayline.operators.reshape import latest
 from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources.schemas import SCORE_ORDER
+from stayline.sources.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, in 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -85,7 +86,7 @@ def survival_value(
 def retention_triangle(signups: DataFrame, as_of: date) -> DataFrame:
     """The share of each signup month's customers still there at the end of each later month."""
     signed_up, cancelled = F.col("signed_up_on"), F.col("cancelled_on")
-    exits = (
+    exits = materialize(
         signups.where((signed_up <= as_of) & (cancelled.isNull() | (cancelled >= signed_up)))
         .groupBy(
             F.trunc(signed_up, "month").alias("cohort_month"),
@@ -138,7 +139,7 @@ def revenue_bridge(before: DataFrame, after: DataFrame, roles: ColumnRoles = TEL
 
 
 def last_score_per_period(events: DataFrame, period: str) -> DataFrame:
-    """Each customer's last score in each UTC ``week`` or ``month``, which ``period_start`` opens."""
+    """Each customer's last score in each UTC ``week`` or ``month``, from ``period_start`` on."""
     start = F.trunc(utc_day("scored_at"), period).alias("period_start")
     dated = events.select("customer_id", start, *SCORE_ORDER, "risk_score")
     return latest(dated, ["customer_id", "period_start"], SCORE_ORDER).drop(*SCORE_ORDER)

@@ -40,7 +40,9 @@ def _churn_measures(roles: ColumnRoles) -> list[Column]:
     ]
 
 
-def churn_by_segment(customers: DataFrame, roles: ColumnRoles = TELECOM, **more: Column) -> DataFrame:
+def churn_by_segment(
+    customers: DataFrame, roles: ColumnRoles = TELECOM, **more: Column
+) -> DataFrame:
     """Customers, churn rate and average bill for every value of every dimension, in one scan.
 
     Values stay as written and null is a group. ``more`` adds dimensions to those of the roles.
@@ -55,7 +57,9 @@ def riskiest_segments(report: DataFrame, count: int = 8) -> DataFrame:
     return top(report, order, count)
 
 
-def segment_bars(customers: DataFrame, segment_type: str, roles: ColumnRoles = TELECOM) -> DataFrame:
+def segment_bars(
+    customers: DataFrame, segment_type: str, roles: ColumnRoles = TELECOM
+) -> DataFrame:
     """One dimension's segments as the bars of a chart, numbered by falling churn rate."""
     value = segment_columns(roles)[segment_type].cast("string").alias("segment_value")
     report = customers.groupBy(value).agg(*_churn_measures(roles))
@@ -128,7 +132,8 @@ def price_bands(customers: DataFrame, bands: int = 10, roles: ColumnRoles = TELE
         .groupBy(roles.internet, roles.monthly)
         .agg(F.count("*").alias("customers"), F.count_if(has_churned(roles)).alias("churned"))
     )
-    placed = running_totals(prices, [roles.internet], [roles.monthly], {"up_to": F.col("customers")})
+    up_to = {"up_to": F.col("customers")}
+    placed = running_totals(prices, [roles.internet], [roles.monthly], up_to)
     cheaper = F.col("up_to") - F.col("customers")
     band = (1 + quotient(cheaper * bands, F.col("up_to_total"))).cast("int")
     return placed.groupBy(roles.internet, band.alias("price_band")).agg(

@@ -21,7 +21,9 @@ from stayline.operators.ordered import running_totals, top
 from stayline.roles import TELECOM, ColumnRoles
 
 
-def attach_scores(customers: DataFrame, scores: DataFrame, roles: ColumnRoles = TELECOM) -> DataFrame:
+def attach_scores(
+    customers: DataFrame, scores: DataFrame, roles: ColumnRoles = TELECOM
+) -> DataFrame:
     """Give every customer its ``risk_score``, null if it has none. Scores are one per customer."""
     return customers.join(scores.select(roles.customer_id, "risk_score"), roles.customer_id, "left")
 
@@ -133,7 +135,7 @@ def value_percentiles(
 
 
 def segment_exposure(scored: DataFrame, roles: ColumnRoles = TELECOM) -> DataFrame:
-    """Each segment's monthly revenue, the part of it in the High Risk tier, and the expected loss."""
+    """Each segment's monthly revenue, its part in the High Risk tier, and the expected loss."""
     score, monthly = F.col("risk_score"), F.col(roles.monthly)
     return (
         by_segment(scored, [score, monthly], roles)

@@ -120,7 +120,8 @@ class Commands:
 
     def stream_ingest(self, export: str, output: str, every: str | None = None) -> DataFrame:
         """Load CSV files as they arrive, keeping one row per customer."""
-        return _follow(FileIngest(self._spark, output), stream_export(self._spark, export), every)
+        job = FileIngest(self._spark, output, self._roles)
+        return _follow(job, stream_export(self._spark, export), every)
 
     def stream_features(self, updates: str, output: str, every: str | None = None) -> DataFrame:
         """Keep each customer's engineered features current."""

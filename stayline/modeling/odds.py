@@ -17,7 +17,9 @@ INTERCEPT = "(intercept)"
 _SCHEMA = "feature_name string, odds_ratio double"
 
 
-def odds_ratios(customers: DataFrame, ridge: float = 0.005, roles: ColumnRoles = TELECOM) -> DataFrame:
+def odds_ratios(
+    customers: DataFrame, ridge: float = 0.005, roles: ColumnRoles = TELECOM
+) -> DataFrame:
     """Odds ratios per standard deviation from a logistic regression on all customers.
 
     The fit minimises the mean log loss plus ``ridge`` times the sum of the squared coefficients of

@@ -9,7 +9,15 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.plans import batch_jobs, churn, customer_value, data_checks, models, score_quality, streams
+from stayline.plans import (
+    batch_jobs,
+    churn,
+    customer_value,
+    data_checks,
+    models,
+    score_quality,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -35,6 +43,6 @@ def queries_with_sql() -> list[str]:
 
 
 def plain_sql(name: str) -> str:
-    """A query as one DuckDB statement over the tables; ``{{part}}`` is filled from ``sql/parts``."""
+    """A query as one DuckDB statement; each ``{{part}}`` is filled from ``sql/parts``."""
     text = _SQL.joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda part: plain_sql(f"parts/{part[1]}"), text)

@@ -61,7 +61,11 @@ class ChangeLog:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge a batch, all at once or not at all, and return its rows as stored."""
-        return self._write(self.resolve(rows), _CHANGES)
+        return self.upsert_unique(self.resolve(rows))
+
+    def upsert_unique(self, rows: DataFrame) -> DataFrame:
+        """``upsert`` without a shuffle, for a batch that is known to have one row per key."""
+        return self._write(rows, _CHANGES)
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Of the given rows, the one that counts for each key."""

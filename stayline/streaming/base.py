@@ -67,7 +67,9 @@ class TotalsJob(FeedJob):
     reflect, so a stop between the two writes neither loses nor doubles a batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, log: ChangeLog, group: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, log: ChangeLog, group: Sequence[str]
+    ) -> None:
         super().__init__(spark, path)
         self.log = log
         self.group = list(group)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators.balance import spread
+from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources import export
 from stayline.sources.changelog import ChangeLog
 from stayline.sources.schemas import EXPORT_LINES
@@ -21,21 +22,22 @@ class LineIngest(FeedJob):
 
     line_order: tuple[str, ...] = ("line_id",)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, roles: ColumnRoles = TELECOM) -> None:
         super().__init__(spark, path)
-        no_lines = export.classify_lines(spark.createDataFrame([], EXPORT_LINES))
-        accepted, rejected = export.accepted_lines(no_lines), export.rejected_lines(no_lines)
+        self.roles = roles
+        no_lines = export.classify_lines(spark.createDataFrame([], EXPORT_LINES), roles)
+        accepted, rejected = export.accepted_lines(no_lines, roles), export.rejected_lines(no_lines)
         self.customers = ChangeLog(
-            spark, f"{path}/customers", accepted.schema, ["customer_id"], self.line_order
+            spark, f"{path}/customers", accepted.schema, [roles.customer_id], self.line_order
         )
         self.quarantine = ChangeLog(
             spark, f"{path}/quarantine", rejected.schema, self.line_order, ["line_id"]
         )
 
     def apply(self, batch: DataFrame) -> None:
-        classified = materialize(export.classify_lines(spread(batch)))
+        classified = materialize(export.classify_lines(spread(batch), self.roles))
         self.quarantine.upsert(export.rejected_lines(classified))
-        self.customers.upsert(export.accepted_lines(classified))
+        self.customers.upsert(export.accepted_lines(classified, self.roles))
         self.quarantine.compact_if_due()
         self.customers.compact_if_due()
 

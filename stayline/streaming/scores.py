@@ -12,7 +12,7 @@ from stayline.functions.numbers import floor_quotient
 from stayline.functions.risk import STANDARD_ECONOMICS, Economics
 from stayline.operators.balance import salted_join
 from stayline.operators.ordered import with_previous
-from stayline.operators.reshape import latest
+from stayline.operators.reshape import earliest
 from stayline.sources.changelog import ChangeLog, within_range_of
 from stayline.sources.schemas import SCORE_ORDER
 from stayline.sources.workspace import materialize
@@ -25,35 +25,56 @@ _HORIZON_MICROS = 30 * MICROS_PER_DAY
 class HighRiskAlerts(FeedJob):
     """Stores one alert each time a customer enters the High Risk tier, in the order of events.
 
-    A late score can add an alert, change its previous score or withdraw it. Each batch therefore
-    judges its customers' high scores again, from their earliest new score on.
+    A late score can add an alert, change its previous score or withdraw it. Every score is
+    therefore stored with the one before it, and a batch links its customers' scores again from
+    their earliest new one on. History older than the batch's oldest score is not read.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.scores = ChangeLog(spark, f"{path}/scores", _SCORE, ["customer_id", "score_id"])
-        verdict = f"{_SCORE}, previous_score double, is_alert boolean, as_of bigint"
-        self.verdicts = ChangeLog(spark, f"{path}/alerts", verdict, ["score_id"], ["as_of"])
+        linked = f"{_SCORE}, previous_score double, is_alert boolean, as_of bigint"
+        self.scores = ChangeLog(spark, f"{path}/scores", linked, SCORE_ORDER, ["as_of"])
+        self.alerts = ChangeLog(spark, f"{path}/alerts", linked, ["score_id"], ["as_of"])
+        self.newest = ChangeLog(spark, f"{path}/newest", _SCORE, ["customer_id"], SCORE_ORDER)
 
     def apply(self, batch: DataFrame) -> None:
         score, previous = F.col("risk_score"), F.col("previous_score")
-        fresh = self.scores.upsert(batch.where(risk.is_probability(score)))
-        starts = fresh.groupBy("customer_id").agg(F.min("scored_at").alias("since"))
-        history = materialize(salted_join(self.scores.entries(), starts, ["customer_id"], "inner"))
-        is_open = F.col("scored_at") >= F.col("since")
-        lead_in = latest(history.where(~is_open), ["customer_id"], SCORE_ORDER)
-        stretch = history.where(is_open).distinct().unionByName(lead_in)
-        judged = with_previous(stretch, ["customer_id"], SCORE_ORDER, "risk_score", "previous_score")
+        usable = batch.where(risk.is_probability(score))
+        fresh = materialize(usable.select("customer_id", *SCORE_ORDER, score))
+        [oldest] = fresh.agg(F.unix_micros(F.min("scored_at"))).first()
+        if oldest is None:
+            return
+        linked = self._link(fresh, F.timestamp_micros(F.lit(oldest)))
         verdict = {
-            "is_alert": previous.isNull() | ~risk.is_high_risk(previous),
+            "is_alert": risk.is_high_risk(score) & ~risk.is_high_risk(previous).eqNullSafe(True),
             "as_of": F.lit(self.scores.position).cast("bigint"),
         }
-        self.verdicts.upsert(judged.where(is_open & risk.is_high_risk(score)).withColumns(verdict))
-        self.scores.compact_if_due()
-        self.verdicts.compact_if_due()
+        # The scores go first: a repeated batch then finds its own links, not its own newest score.
+        judged = self.scores.upsert_unique(linked.withColumns(verdict))
+        self.alerts.upsert_unique(judged.where(risk.is_high_risk(score)))
+        self.newest.upsert(fresh)
+        for log in (self.scores, self.alerts, self.newest):
+            log.compact_if_due()
 
     def read(self) -> DataFrame:
-        return self.verdicts.read().where("is_alert").drop("is_alert", "as_of")
+        return self.alerts.read().where("is_alert").drop("is_alert", "as_of")
+
+    def _link(self, fresh: DataFrame, oldest: Column) -> DataFrame:
+        """Fresh scores and the stored ones that do not precede them, with ``previous_score``."""
+        key, scored_at = ["customer_id"], F.col("scored_at")
+        starts = fresh.groupBy(*key).agg(F.min(scored_at).alias("since"))
+        recent = self.scores.entries().where(scored_at >= oldest)
+        overtaken = salted_join(recent, starts, key, "inner").where(scored_at >= F.col("since"))
+        reopened = materialize(self.scores.resolve(overtaken))
+        # What came before is noted on the first reopened score, or else is the newest score.
+        noted = earliest(reopened, key, SCORE_ORDER).select(*key, "previous_score")
+        newest = self.newest.resolve(self.newest.entries().join(starts, key, "left_semi"))
+        lead_in = newest.join(noted, key, "left_anti").select(*key, "risk_score").union(noted)
+        stretch = fresh.unionByName(reopened.select(*fresh.columns)).distinct()
+        # A lead-in has no time, which sorts it first.
+        timeline = stretch.unionByName(lead_in, allowMissingColumns=True)
+        linked = with_previous(timeline, key, SCORE_ORDER, "risk_score", "previous_score")
+        return linked.where(scored_at.isNotNull())
 
 
 class LiveTiers(TotalsJob):
@@ -79,7 +100,8 @@ class LiveTiers(TotalsJob):
         self.economics = economics
 
     def prepare(self) -> None:
-        undated = {"score_id": F.lit(None).cast("bigint"), "scored_at": F.lit(None).cast("timestamp")}
+        nothing = F.lit(None)
+        undated = {"score_id": nothing.cast("bigint"), "scored_at": nothing.cast("timestamp")}
         self.log.start_from(self.entries_of(self.standing_scores.withColumns(undated)))
 
     def entries_of(self, batch: DataFrame) -> DataFrame:
@@ -118,7 +140,9 @@ class ScoreOutcomes(TotalsJob):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "period bigint, customer_id string, micros bigint, score_id bigint, risk_tier string"
+        schema = (
+            "period bigint, customer_id string, micros bigint, score_id bigint, risk_tier string"
+        )
         key = ["period", "customer_id", "micros", "score_id"]
         log = ChangeLog(spark, f"{path}/events", schema, key)
         super().__init__(spark, path, log, ["score_day", "risk_tier"])

@@ -34,8 +34,8 @@ class LiveFeatures(FeedJob):
         self.log = ChangeLog(spark, f"{path}/features", schema, ["customer_id"], UPDATE_ORDER)
 
     def apply(self, batch: DataFrame) -> None:
-        derived = numeric_features() | {"churn": has_churned().cast("int"), "is_deleted": is_deletion()}
-        self.log.upsert(batch.withColumns(derived))
+        marks = {"churn": has_churned().cast("int"), "is_deleted": is_deletion()}
+        self.log.upsert(batch.withColumns(numeric_features() | marks))
         self.log.compact_if_due()
 
     def read(self) -> DataFrame:
@@ -72,7 +72,7 @@ class LiveScores(FeedJob):
             "predicted_cltv": self.economics.lifetime_value(F.col("monthly_charges"), score),
             "risk_tier": risk_tier(score),
         }
-        self.log.upsert(self.model.score(spread(unscored)).withColumns(valued))
+        self.log.upsert_unique(self.model.score(spread(unscored)).withColumns(valued))
         self.log.compact_if_due()
 
     def read(self) -> DataFrame:
@@ -124,7 +124,8 @@ class DailyNotices(TotalsJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
-            "change_day date, update_id bigint, contract string, noticer string, noticed_bill double"
+            "change_day date, update_id bigint, contract string, "
+            "noticer string, noticed_bill double"
         )
         log = ChangeLog(spark, f"{path}/updates", schema, ["change_day", "update_id"])
         super().__init__(spark, path, log, ["change_day", "contract"])

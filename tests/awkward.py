@@ -85,7 +85,8 @@ def _subscribers(draw: random.Random) -> list[Record]:
     twin = _attributes(draw) | {"churn": "Yes", "tenure": 1, "monthly_charges": 20.0}
     known = [key for no, key in enumerate(_IDS) if no % 10 != 9]
     return [
-        {"customer_id": key, **(twin if draw.random() < 0.2 else _attributes(draw))} for key in known
+        {"customer_id": key, **(twin if draw.random() < 0.2 else _attributes(draw))}
+        for key in known
     ]
 
 
@@ -196,5 +197,6 @@ def _line(draw: random.Random) -> str:
         needs_quotes = quote_all or '"' in text or "," in text
         fields.append('"' + text.replace('"', '""') + '"' if needs_quotes else text)
     line = ",".join(fields)
-    broken = ["", "  ", "\t", line[:50], line + ",", line + line, f'"{line}', f'{line}"', f"x{line}"]
+    broken = ["", "  ", "\t", line[:50], line + ",", line + line]
+    broken += [f'"{line}', f'{line}"', f"x{line}"]
     return draw.choice(broken) if draw.random() < 0.15 else line

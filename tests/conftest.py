@@ -17,7 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -47,7 +48,8 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward.SCHEMAS, []))
+    no_rows = dict.fromkeys(awkward.SCHEMAS, [])
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), no_rows)
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])

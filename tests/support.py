@@ -29,6 +29,10 @@ def table_rows(data_dir: str, name: str) -> list[Record]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def churn_labels(data_dir: str, name: str) -> dict[str, bool]:
+    return {row["customer_id"]: row["churn"] == "Yes" for row in table_rows(data_dir, name)}
+
+
 def write_export_files(folder: Path, lines: Sequence[Record]) -> str:
     """Turn export lines back into the CSV files that they came from."""
     folder.mkdir(exist_ok=True)

@@ -2,14 +2,15 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayline.analytics.auc import binned_auc
+from stayline.analytics import auc
 from stayline.plans import churn, customer_value, models, score_quality
-from tests.support import feature_table, pairwise_auc, rows, sql_rows, table_rows
+from tests.support import churn_labels, feature_table, pairwise_auc, rows, sql_rows, table_rows
 
 SEGMENT_COLUMNS = {
     "Contract Type": "contract",
@@ -50,7 +51,8 @@ def test_sketched_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
 def test_rolling_customer_counts_are_within_five_percent(spark, data_dir):
     events = usable_events(data_dir)
     result = rows(customer_value.approx_flagged_customers(spark, data_dir))
-    assert sorted(row["score_day"] for row in result) == sorted({e["scored_at"].date() for e in events})
+    days = {event["scored_at"].date() for event in events}
+    assert sorted(row["score_day"] for row in result) == sorted(days)
     for row in result:
         first, last = row["score_day"] - timedelta(days=29), row["score_day"]
         window = [event for event in events if first <= event["scored_at"].date() <= last]
@@ -61,9 +63,9 @@ def test_rolling_customer_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_weekly_auc_is_within_its_tolerance(spark, data_dir):
-    left = {row["customer_id"]: row["churn"] == "Yes" for row in table_rows(data_dir, "next_extract")}
+    left = churn_labels(data_dir, "next_extract")
     weeks = defaultdict(dict)
-    for event in sorted(usable_events(data_dir), key=lambda row: (row["scored_at"], row["score_id"])):
+    for event in sorted(usable_events(data_dir), key=itemgetter("scored_at", "score_id")):
         day, customer = event["scored_at"].date(), event["customer_id"]
         if customer in left:
             weeks[day - timedelta(days=day.weekday())][customer] = event["risk_score"]
@@ -82,7 +84,7 @@ def test_scores_too_crowded_for_the_histogram_are_ranked_exactly(spark):
         (0.5 + F.col("id") * 1e-9).alias("score"),
         (F.col("id") >= 100).cast("int").alias("label"),
     )
-    assert [row.roc_auc for row in binned_auc(crowded, ["week"]).collect()] == [1.0, 1.0]
+    assert [row.roc_auc for row in auc.binned_auc(crowded, ["week"]).collect()] == [1.0, 1.0]
 
 
 def test_bootstrap_interval_agrees_with_the_delong_error(spark, data_dir):
@@ -97,6 +99,27 @@ def test_bootstrap_interval_agrees_with_the_delong_error(spark, data_dir):
     assert rows(score_quality.auc_bootstrap_interval(spark, data_dir)) == [row]
 
 
+def test_bootstrap_pools_many_blocks_into_the_exact_auc(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(auc, "_SCORES_PER_BLOCK", 4)
+    monkeypatch.setattr(auc, "_BLOCKS_PER_SLICE", 3)
+    [row] = rows(score_quality.auc_bootstrap_interval(spark, awkward_dir))
+    assert row["roc_auc"] == pytest.approx(pairwise_auc(*outcomes(awkward_dir)), abs=1e-12)
+    assert row["auc_low"] < row["roc_auc"] < row["auc_high"]
+
+
+def test_paired_auc_equals_delong_over_all_pairs(spark):
+    generator = np.random.default_rng(1)
+    labels = (generator.random(300) < 0.3).astype(int)
+    old, new = ((generator.random(300) + labels * skill).round(1) for skill in (0.2, 0.5))
+    records = list(zip(range(300), labels.tolist(), old.tolist(), new.tolist()))
+    frame = spark.createDataFrame(records, "id int, label int, old double, new double")
+    was, now = ((np.sign(one[labels == 1, None] - one[labels == 0]) + 1) / 2 for one in (old, new))
+    gain = now - was
+    variance = sum(gain.mean(axis).var(ddof=1) / gain.shape[1 - axis] for axis in (0, 1))
+    expected = (300, was.mean(), now.mean(), gain.mean(), np.sqrt(variance))
+    assert tuple(auc.paired_auc(frame, "id", "old", "new").first()) == pytest.approx(expected)
+
+
 def test_isotonic_fit_equals_the_max_min_formula(spark, data_dir):
     labels, scores = outcomes(data_dir)
     levels, level_no = np.unique(scores, return_inverse=True)
@@ -106,7 +129,8 @@ def test_isotonic_fit_equals_the_max_min_formula(spark, data_dir):
         means = churners[start:].cumsum() / sizes[start:].cumsum()
         expected[start:] = np.maximum(expected[start:], np.minimum.accumulate(means[::-1])[::-1])
     fit = score_quality.monotone_score_calibration(spark, data_dir).orderBy("risk_score").toPandas()
-    np.testing.assert_allclose(fit, np.column_stack([levels, sizes, churners, expected]), atol=1e-12)
+    table = np.column_stack([levels, sizes, churners, expected])
+    np.testing.assert_allclose(fit, table, atol=1e-12)
 
 
 def test_odds_ratios_reach_the_optimum_that_newton_finds(spark, data_dir):
@@ -128,7 +152,8 @@ def test_clusters_are_converged_and_tight(spark, data_dir, medium_dir):
     ids, names, points, labels = feature_table(data_dir)
     result = models.customer_clusters(spark, data_dir).toPandas()
     complete = "FROM subscribers WHERE tenure IS NOT NULL AND monthly_charges IS NOT NULL"
-    assert sorted(result.customer_id) == sorted(r["customer_id"] for r in sql_rows(data_dir, complete))
+    expected_ids = [row["customer_id"] for row in sql_rows(data_dir, complete)]
+    assert sorted(result.customer_id) == sorted(expected_ids)
 
     places = np.searchsorted(ids, result.customer_id)
     axes = [names.index(name) for name in ("tenure", "monthly_charges", "num_addon_services")]
@@ -160,4 +185,5 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 
 
 def test_empty_tables_give_no_interval(spark, empty_dir):
-    assert score_quality.auc_bootstrap_interval(spark, empty_dir).collect() == [(0, None, None, None)]
+    interval = score_quality.auc_bootstrap_interval(spark, empty_dir)
+    assert interval.collect() == [(0, None, None, None)]

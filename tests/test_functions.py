@@ -80,6 +80,9 @@ def test_features_of_odd_records(spark):
 
 
 def test_days_are_utc_days_in_any_session(spark):
-    instants = [datetime(2024, 7, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 1, tzinfo=UTC)]
+    instants = [
+        datetime(2024, 7, 1, 23, 59, 59, 999999, UTC),
+        datetime(1969, 12, 31, 1, tzinfo=UTC),
+    ]
     days = evaluate(spark, [(instant,) for instant in instants], "at timestamp", utc_day("at"))
     assert [day for _, day in days] == [date(2024, 7, 1), date(1969, 12, 31)]

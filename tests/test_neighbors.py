@@ -17,7 +17,8 @@ def brute_force(ids, points, k=5):
     found = []
     for no, point in enumerate(points):
         squared = ((points - point) ** 2).sum(axis=1)
-        others = [other for other in squared.round(6).argsort(kind="stable")[: k + 1] if other != no]
+        nearest = squared.round(6).argsort(kind="stable")[: k + 1]
+        others = [other for other in nearest if other != no]
         found += [
             {"id": ids[no], "place": place, "neighbor_id": ids[other], "distance": distance}
             for place, other in enumerate(others[:k], start=1)

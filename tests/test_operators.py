@@ -5,10 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayline.operators.balance import salted_join
-from stayline.operators.ordered import ranked, running_totals, with_previous
+from stayline.operators.ordered import ranked, running_totals, with_next, with_previous
 from stayline.operators.splits import with_folds, with_holdout
 from stayline.plans import models
-from tests.support import assert_same_rows, rows, table_rows
+from tests.support import assert_same_rows, churn_labels, rows, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +31,11 @@ def test_sliced_windows_equal_plain_windows(skewed, group):
         F.sum("id").over(in_order).alias("sum"),
         F.sum("id").over(whole).alias("sum_total"),
         F.lag("value").over(in_order).alias("before"),
+        F.lead("value").over(in_order).alias("after"),
     )
     summed = running_totals(ranked(skewed, group, order), group, order, {"sum": F.col("id")})
-    actual = with_previous(summed, group, order, "value", "before").select(*expected.columns)
+    lagged = with_previous(summed, group, order, "value", "before")
+    actual = with_next(lagged, group, order, "value", "after").select(*expected.columns)
     assert_same_rows(rows(actual), rows(expected))
 
 
@@ -58,7 +60,7 @@ def test_salted_join_refuses_to_repeat_lookup_rows(skewed):
 
 def test_folds_are_exactly_stratified(spark, data_dir):
     folds = rows(models.stratified_folds(spark, data_dir))
-    labels = {row["customer_id"]: row["churn"] == "Yes" for row in table_rows(data_dir, "subscribers")}
+    labels = churn_labels(data_dir, "subscribers")
     assert len(folds) == len(labels)
     assert {row["customer_id"]: row["churn"] for row in folds} == labels
     for label in (0, 1):
@@ -80,6 +82,12 @@ def test_holdout_size_is_not_raised_by_floating_point(spark, size):
     assert with_holdout(frame, "id", "label", 0.2, 1).where("is_test").count() == -(-size // 5)
 
 
+def test_a_class_smaller_than_the_number_of_folds_is_spread_over_them(spark):
+    frame = spark.range(13).withColumn("label", (F.col("id") < 3).cast("int"))
+    sizes = with_folds(frame, "id", "label", 5, 1).groupBy("label", "fold_no").count()
+    assert sorted(sizes.select("label", "count").collect()) == [(0, 2)] * 5 + [(1, 1)] * 3
+
+
 def test_splits_depend_on_the_seed_and_not_on_the_layout(spark):
     frame = spark.range(1000).withColumn("label", (F.col("id") % 4 == 0).cast("int"))
 
@@ -88,6 +96,7 @@ def test_splits_depend_on_the_seed_and_not_on_the_layout(spark):
         return {row.id: (row.fold_no, row.is_test) for row in both.collect()}
 
     first = split(frame, 42)
-    assert split(frame.orderBy(F.desc("id")).repartition(3), 42) == first
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert split(frame.orderBy(F.desc("id")).repartition(3), 42) == first
     assert sum(sides == first[key] for key, sides in split(frame, 43).items()) < 250
     assert {fold for fold, is_test in first.values() if is_test} == {0, 1, 2, 3, 4}

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stayline.roles import ColumnRoles
 from stayline.sources import changelog, export, workspace
 from stayline.sources.changelog import ChangeLog
 from stayline.sources.schemas import EXPORT_LINES
@@ -62,8 +63,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, awkward_dir, tmp_
 def test_a_failed_write_leaves_the_old_table_in_force(spark, tmp_path):
     path = str(tmp_path)
     replace_table(spark.range(3), path)
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull())
     with pytest.raises(Exception, match="stopped"):
-        replace_table(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()), path)
+        replace_table(failing, path)
     assert read_stored_table(spark, path).count() == 3
     replace_table(spark.range(5), path)
     assert read_stored_table(spark, path).count() == 5
@@ -108,6 +110,22 @@ def test_change_log_ignores_arrival_order_repeats_and_compaction(spark, tmp_path
     assert log.entries().count() <= 4
 
 
+def test_a_large_snapshot_is_not_rewritten_for_a_few_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "BATCHES_BEFORE_COMPACTION", 1)
+    log = ChangeLog(spark, str(tmp_path), "id bigint", ["id"])
+    log.start_from(spark.range(50_000))
+    for batch_size, entries in [(2, 50_002), (30_000, 50_000)]:
+        log.upsert(spark.range(batch_size))
+        log.compact_if_due()
+        assert log.entries().count() == entries
+
+
+def test_an_export_layout_must_hold_every_column_with_a_role(spark):
+    roles = ColumnRoles(exported=("customer_id", "churn"))
+    with pytest.raises(ValueError, match="lack contract, dependents"):
+        export.classify_lines(spark.createDataFrame([], EXPORT_LINES), roles)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "trial")
 

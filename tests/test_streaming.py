@@ -135,8 +135,8 @@ def test_csv_files_are_ingested_in_any_order(spark, awkward_dir, tmp_path):
         job.drain(stream_export(spark, write_export_files(tmp_path / "inbox", arrived)))
     assert_same_rows(rows(job.read()), expected_rows(awkward_dir, "stream_export_ingest"))
     audit = expected_rows(awkward_dir, "export_load_audit")
-    rejected = sum(file["line_count"] - file["skipped_lines"] - file["loaded_lines"] for file in audit)
-    assert job.quarantine.read().count() == rejected
+    rejected = [file["line_count"] - file["skipped_lines"] - file["loaded_lines"] for file in audit]
+    assert job.quarantine.read().count() == sum(rejected)
 
 
 def test_merging_batches_backwards_and_twice_changes_nothing(spark, awkward_dir, tmp_path):
