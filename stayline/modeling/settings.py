@@ -31,7 +31,7 @@ class ModelSettings:
     trees: int = 300
     max_depth: int = 10
     min_leaf_rows: int = 5
-    max_bins: int = 64
+    max_bins: int = 32
     share_rows: int | None = 100_000
     rebalancing: str = "smote"
     neighbors: int = 5

@@ -52,48 +52,56 @@ def nearest_neighbors(
             result only a little: each distance is then at most 1 + slack times the true one.
         layout: Block and node sizes.
     """
-    id_type = points.schema["id"].dataType.simpleString()
     on_curve = points.select("id", "point", _z_order(points).alias("curve"))
     # The rank limit is applied in every task before the shuffle, so a crowd of copies stays small.
     copy_no = F.row_number().over(Window.partitionBy("curve", "point").orderBy("id"))
     distinct = materialize(on_curve.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    blocks = _cut_into_blocks(distinct.drop("copy_no"), k, layout.block_rows, id_type)
-    root, lower_levels = _group_into_nodes(blocks, layout.fanout)
-
-    route = partial(point_blocks.route, slack=slack)
-    visit_schema = f"node long, ids array<{id_type}>, points binary, reach array<double>"
-    searchers = blocks.select("ids", "points", "reach", root.alias("children"))
-    visits = searchers.mapInArrow(route, visit_schema)
-    for nodes in lower_levels:
-        visits = _meet(visits, nodes.select("node", "children")).mapInArrow(route, visit_schema)
-    members = blocks.select("node", "ids", "points").toDF("node", "member_ids", "members")
-    candidates = _meet(visits, members).mapInArrow(
-        partial(point_blocks.search, k=k), f"id {id_type}, neighbor_id {id_type}, squared double"
-    )
+    is_last_copy = F.col("copy_no") == k + 1
+    count, crowds = distinct.agg(F.count("*"), F.count_if(is_last_copy)).first()
 
+    blocks = _cut_into_blocks(distinct.drop("copy_no"), count, k, layout.block_rows)
     closeness = F.rint(F.col("squared") * 10**point_blocks.TIE_DECIMALS)
     place = F.row_number().over(Window.partitionBy("id").orderBy(closeness, "neighbor_id"))
-    found = materialize(
-        candidates.where(F.col("id") != F.col("neighbor_id"))
+    found = (
+        _candidates(blocks, k, slack, layout.fanout)
+        .where(F.col("id") != F.col("neighbor_id"))
         .select("id", place.alias("place"), "neighbor_id", F.sqrt("squared").alias("distance"))
         .where(F.col("place") <= k)
     )
-    return _add_surplus_copies(found, points, distinct.where(F.col("copy_no") == k + 1))
+    if not crowds:
+        return found
+    return _add_surplus_copies(materialize(found), points, distinct.where(is_last_copy))
 
 
-def _cut_into_blocks(points: DataFrame, k: int, block_rows: int, id_type: str) -> DataFrame:
-    most_tasks = 1 + points.count() // (_FEWEST_BLOCKS_PER_TASK * block_rows)
+def _cut_into_blocks(points: DataFrame, count: int, k: int, block_rows: int) -> DataFrame:
+    most_tasks = 1 + count // (_FEWEST_BLOCKS_PER_TASK * block_rows)
     tasks = min(shuffle_partitions(points.sparkSession), most_tasks)
     along_curve = ["curve", "point"]
     in_order = points.repartitionByRange(tasks, *along_curve).sortWithinPartitions(*along_curve)
     blocks = in_order.drop("curve").mapInArrow(
         partial(point_blocks.pack, k=k, block_rows=block_rows),
-        f"ids array<{id_type}>, points binary, reach array<double>, "
-        "low array<double>, high array<double>",
+        f"ids array<{points.schema['id'].dataType.simpleString()}>, points binary, "
+        "reach array<double>, low array<double>, high array<double>",
     )
     return materialize(blocks.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _candidates(blocks: DataFrame, k: int, slack: float, fanout: int) -> DataFrame:
+    """For each point, the best few of every block within its reach: id, neighbor_id, squared."""
+    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+    root, lower_levels = _group_into_nodes(blocks, fanout)
+    route = partial(point_blocks.route, slack=slack)
+    visit_schema = f"node long, ids array<{id_type}>, points binary, reach array<double>"
+    searchers = blocks.select("ids", "points", "reach", root.alias("children"))
+    visits = searchers.mapInArrow(route, visit_schema)
+    for nodes in lower_levels:
+        visits = _meet(visits, nodes.select("node", "children")).mapInArrow(route, visit_schema)
+    members = blocks.select("node", "ids", "points").toDF("node", "member_ids", "members")
+    return _meet(visits, members).mapInArrow(
+        partial(point_blocks.search, k=k), f"id {id_type}, neighbor_id {id_type}, squared double"
+    )
+
+
 def _z_order(points: DataFrame) -> Column:
     """A sort key that keeps close points together, fitted to a sample of fixed size."""
     sampled = points.orderBy(uniform("id", 0, "layout")).limit(_LAYOUT_SAMPLE_ROWS)

@@ -1,7 +1,7 @@
 """What one task of the neighbour search does with a block of at most a few hundred points.
 
-Blocks travel as single rows: an array of ids and the coordinates as packed doubles. A *reach* is a
-squared distance within which a point is known to have enough neighbours.
+Blocks travel as single rows: an array of ids and the coordinates as compressed doubles. A *reach*
+is a squared distance within which a point is known to have enough neighbours.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 TIE_DECIMALS = 6
 _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 _RELATIVE_ERROR = 1e-12
+_CODEC = "lz4"
+_PAIRS_AT_ONCE = 4096
 _CURVE_BITS, _DEEPEST_HALVING = 128, 30
 
 # Tasks get these functions by value, so executors need not have the package installed.
@@ -64,7 +66,7 @@ def pack(batches: Iterable[pa.RecordBatch], k: int, block_rows: int) -> Iterator
                 reach = np.maximum.reduceat(squared, np.arange(0, len(rows), k + 1))
             yield _row(
                 ids=by_id["id"].take(members),
-                points=block.tobytes(),
+                points=_compress(block),
                 reach=pa.array(reach * (1 + _RELATIVE_ERROR) + _TIE_WIDTH),
                 low=pa.array(block.min(axis=0)),
                 high=pa.array(block.max(axis=0)),
@@ -80,14 +82,17 @@ def route(batches: Iterable[pa.RecordBatch], slack: float) -> Iterator[pa.Record
             needed = reach / (1 + slack) ** 2
             children = batch["children"][row].values
             low, high = _matrix(children.field("low")), _matrix(children.field("high"))
-            apart = _squared_gaps(points.min(axis=0), points.max(axis=0), low, high)
-            for child in np.flatnonzero(apart <= needed.max()):
-                going = _squared_gaps(points, points, low[child], high[child]) <= needed
+            least, most = points.min(axis=0), points.max(axis=0)
+            for child in np.flatnonzero(_squared_gaps(least, most, low, high) <= needed.max()):
+                # Only the axes on which some point lies outside the box can add to a gap.
+                axes = (least < low[child]) | (most > high[child])
+                part = points[:, axes]
+                going = _squared_gaps(part, part, low[child, axes], high[child, axes]) <= needed
                 if going.any():
                     yield _row(
                         node=children.field("node")[child].as_py(),
                         ids=ids.filter(going),
-                        points=points[going].tobytes(),
+                        points=_compress(points[going]),
                         reach=pa.array(reach[going]),
                     )
 
@@ -115,15 +120,19 @@ def _closest(
     """
     with np.errstate(over="ignore", invalid="ignore"):
         left, right = points - members[0], members - members[0]
-        left_norms, right_norms = (left**2).sum(axis=1), (right**2).sum(axis=1)
-        estimate = left @ (-2 * right.T)
+        left_norms, right_norms = _squared_lengths(left), _squared_lengths(right)
+        estimate = (-2 * left) @ right.T
         estimate += right_norms
-        limit = reach - left_norms
-        if len(members) > count:
-            limit = np.minimum(limit, np.partition(estimate, count - 1, axis=1)[:, count - 1])
-        limit += _RELATIVE_ERROR * (left_norms + right_norms.max()) + _TIE_WIDTH
-        rows, columns = np.nonzero(~(estimate > limit[:, None]))
-        squared = sum((a[rows] - b[columns]) ** 2 for a, b in zip(points.T, members.T))
+        margin = _RELATIVE_ERROR * (left_norms + right_norms.max()) + _TIE_WIDTH
+        too_far = estimate > (reach - left_norms + margin)[:, None]
+        if too_far.size - np.count_nonzero(too_far) > 4 * count * len(points):
+            last_needed = np.partition(estimate, count - 1, axis=1)[:, count - 1]
+            too_far |= estimate > (last_needed + margin)[:, None]
+        rows, columns = np.divmod(np.flatnonzero(~too_far), len(members))
+        squared = np.empty(len(rows))
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            pairs = slice(start, start + _PAIRS_AT_ONCE)
+            squared[pairs] = _squared_lengths(points[rows[pairs]] - members[columns[pairs]])
         order = np.lexsort((columns, squared.round(TIE_DECIMALS), rows))
     kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
     return rows[kept], columns[kept], squared[kept]
@@ -142,17 +151,26 @@ def _halve(points: np.ndarray, members: np.ndarray, block_rows: int) -> Iterator
 def _squared_gaps(
     low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray
 ) -> np.ndarray:
-    gaps = np.maximum(np.maximum(low_b - high_a, low_a - high_b), 0)
-    return np.einsum("ij,ij->i", gaps, gaps)
+    return _squared_lengths(np.maximum(np.maximum(low_b - high_a, low_a - high_b), 0))
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
 def _matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
+def _compress(points: np.ndarray) -> bytes:
+    """A join repeats a block for each of its visitors, and most coordinates are 0 or 1."""
+    return pa.compress(points.tobytes(), _CODEC, asbytes=True)
+
+
 def _unpack(batch: pa.RecordBatch, row: int, ids: str, points: str) -> tuple[pa.Array, np.ndarray]:
     names = batch[ids][row].values
-    return names, np.frombuffer(batch[points][row].as_py()).reshape(len(names), -1)
+    with pa.input_stream(batch[points][row].as_buffer(), _CODEC) as coordinates:
+        return names, np.frombuffer(coordinates.read()).reshape(len(names), -1)
 
 
 def _row(**cells: pa.Array | bytes | int) -> pa.RecordBatch:

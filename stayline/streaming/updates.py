@@ -65,14 +65,14 @@ class LiveScores(FeedJob):
         changed = materialize(batch.where(~is_deletion()).dropDuplicates(["update_id"]))
         # An update keeps its first score, even if it comes again after the model was replaced.
         known = within_range_of(self.log.entries(), changed, "update_id")
-        unscored = materialize(changed.join(known, "update_id", "left_anti"))
+        unscored = spread(changed).join(known, "update_id", "left_anti")
         score = F.col("score")
         valued = {
             "churn_probability": score,
             "predicted_cltv": self.economics.lifetime_value(F.col("monthly_charges"), score),
             "risk_tier": risk_tier(score),
         }
-        self.log.upsert_unique(self.model.score(spread(unscored)).withColumns(valued))
+        self.log.upsert_unique(self.model.score(unscored).withColumns(valued))
         self.log.compact_if_due()
 
     def read(self) -> DataFrame:
