@@ -12,10 +12,11 @@ from stayline.functions.arrays import names_where
 from stayline.functions.customers import addon_count, has_churned, is_deletion, is_notice
 from stayline.functions.dates import MICROS_PER_DAY
 from stayline.functions.numbers import quotient
-from stayline.operators.balance import salted_join
+from stayline.operators.joins import salted_join
 from stayline.operators.ordered import with_next, with_previous
 from stayline.operators.reshape import latest
 from stayline.sources.schemas import SCORE_ORDER, UPDATE_ORDER
+from stayline.sources.workspace import materialize
 
 TRACKED_ATTRIBUTES = ("contract", "payment_method", "internet_service", "monthly_charges", "churn")
 
@@ -83,7 +84,7 @@ def notices_after_changes(customers: DataFrame, updates: DataFrame, days: int =
 
 def warnings_before_notice(updates: DataFrame, events: DataFrame) -> DataFrame:
     """For each customer who gave notice: the last score before it, and the days of warning."""
-    score, notices = F.col("risk_score"), _first_notices(updates)
+    score, notices = F.col("risk_score"), materialize(_first_notices(updates))
     scores = events.where(risk.has_tier(score)).select("customer_id", *SCORE_ORDER, score)
     run_up = (
         salted_join(scores, notices, ["customer_id"], "inner")

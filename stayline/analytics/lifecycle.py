@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,7 @@ from stayline.functions.customers import has_churned
 from stayline.functions.dates import month_number, utc_day
 from stayline.functions.numbers import sum_or_zero
 from stayline.functions.risk import STANDARD_ECONOMICS, Economics
-from stayline.operators.balance import salted_join
+from stayline.operators.joins import Lookup
 from stayline.operators.reshape import latest
 from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources.schemas import SCORE_ORDER
@@ -76,9 +77,10 @@ def survival_value(
         .select(stage, months.alias("expected_months"))
     )
     remaining = customers.where(~has_churned(roles) & (tenure >= 0))
-    placed = remaining.select(roles.customer_id, stage, roles.monthly)
+    staged = remaining.select(roles.customer_id, stage, roles.monthly)
+    placed = Lookup(outlook, ["stage"]).join_to(staged)
     profit = F.col(roles.monthly) * economics.gross_margin * F.col("expected_months")
-    return salted_join(placed, outlook, ["stage"], "inner").select(
+    return placed.select(
         roles.customer_id, "stage.*", "expected_months", profit.alias("survival_cltv")
     )
 
@@ -138,6 +140,20 @@ def revenue_bridge(before: DataFrame, after: DataFrame, roles: ColumnRoles = TEL
     )
 
 
+def with_lapse(
+    customers: DataFrame, orders: DataFrame, order: Sequence[str], since: date, roles: ColumnRoles
+) -> DataFrame:
+    """The churn table of a business without subscriptions, where nobody gives notice.
+
+    Each customer who has ordered gets the columns of its last order, and a label that is true if
+    that order was placed before ``since``. ``order`` names the order's date, then a tie-breaker.
+    """
+    ordered_on = F.col(order[0])
+    last_orders = latest(orders.where(ordered_on.isNotNull()), [roles.customer_id], order)
+    records = customers.join(last_orders, roles.customer_id)
+    return records.withColumn(roles.label, ordered_on < since)
+
+
 def last_score_per_period(events: DataFrame, period: str) -> DataFrame:
     """Each customer's last score in each UTC ``week`` or ``month``, from ``period_start`` on."""
     start = F.trunc(utc_day("scored_at"), period).alias("period_start")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayline.modeling.encoding import Encoding
 from stayline.roles import TELECOM, ColumnRoles
+from stayline.sources.tables import small_table
 from stayline.sources.workspace import materialize
 
 INTERCEPT = "(intercept)"
@@ -32,7 +33,7 @@ def odds_ratios(
     )
     count, churners = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if churners in (0, count):
-        return spark.createDataFrame([], _SCHEMA)
+        return small_table(spark, [], _SCHEMA)
 
     # MLlib halves its penalty and scales by the sample deviation, not that of the population.
     to_population = (count - 1) / count
@@ -42,4 +43,4 @@ def odds_ratios(
     per_deviation = slopes * np.sqrt(moments.variance.toArray() * to_population)
     at_the_mean = fit.intercept + slopes @ moments.mean.toArray()
     ratios = np.exp([*per_deviation, at_the_mean]).tolist()
-    return spark.createDataFrame(list(zip([*encoding.feature_names, INTERCEPT], ratios)), _SCHEMA)
+    return small_table(spark, zip([*encoding.feature_names, INTERCEPT], ratios), _SCHEMA)

@@ -1,20 +1,17 @@
-"""Keeping every core busy: joins around hot keys, small inputs, and jobs side by side."""
+"""Keeping every core busy: small inputs spread out, and independent jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_SALTS = 2048
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
@@ -30,25 +27,6 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() * 2 <= cores else frame
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join many facts per key to one lookup row per key without a hot key filling one task.
-
-    One pass over the key finds every key with more than one task's share of the facts; there are
-    fewer of them than tasks. Their facts are dealt out over all tasks, and only their lookup rows
-    are copied along. ``how`` is a join that keeps no unmatched lookup row.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    salts = min(max(shuffle_partitions(facts.sparkSession), 2), _MAX_SALTS)
-    digest = F.xxhash64(*key)
-    hot_digests = facts.select(digest.alias("key")).freqItems(["key"], 1 / salts).first()[0]
-    is_hot = digest.isin(hot_digests)
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = lookup.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", salt).join(copies, [*key, "_salt"], how).drop("_salt")
-
-
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:

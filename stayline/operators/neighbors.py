@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from stayline.functions.draws import uniform
 from stayline.functions.numbers import quotient
 from stayline.operators import point_blocks
-from stayline.operators.balance import salted_join, shuffle_partitions
+from stayline.operators.balance import shuffle_partitions
+from stayline.operators.joins import salted_join
 from stayline.operators.ordered import ranked
 from stayline.sources.workspace import materialize
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.draws import uniform
+from stayline.functions.numbers import sum_or_zero
+from stayline.operators.joins import BROADCAST_BYTES
 from stayline.operators.neighbors import nearest_neighbors
 from stayline.operators.ordered import shuffled
 from stayline.sources.workspace import materialize
 
 _DRAWS_PER_TASK = 250_000
-_BROADCAST_BYTES = 32 * 2**20
-_LINK_BYTES = 100
+_LINK_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,7 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
     links = nearest_neighbors(members, k, slack).withColumn("end_id", end_id)
 
     # A small minority makes every row a hot key, and is then small enough to send to the draws.
-    width = members.select(F.size("point")).first()[0] if minority.size else 0
-    is_small = minority.size * (8 * width + k * _LINK_BYTES) <= _BROADCAST_BYTES
-    strategy = "broadcast" if is_small else "merge"
+    strategy = "broadcast" if _joined_bytes(members, k) <= BROADCAST_BYTES else "merge"
     return (
         draws.join(turns.hint(strategy), "rank")
         .join(links.hint(strategy), ["id", "place"])
@@ -84,3 +83,10 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
             F.zip_with("start", "end", lambda a, b: a + F.col("gap") * (b - a)).alias("point"),
         )
     )
+
+
+def _joined_bytes(members: DataFrame, k: int) -> int:
+    """About the size of what the draws are joined to: two points and ``k`` links per member."""
+    id_bytes = F.octet_length(F.col("id").cast("string"))
+    per_member = 2 * 8 * F.size("point") + k * (3 * id_bytes + _LINK_BYTES)
+    return members.agg(sum_or_zero(per_member)).first()[0]

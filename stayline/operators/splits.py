@@ -23,6 +23,7 @@ from stayline.operators.balance import shuffle_partitions
 
 # Only the slices that a cut runs through are sorted, and each is a small part of one task's share.
 _SLICES_PER_TASK = 16
+_MOST_SLICES = 2**16
 
 
 def with_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int) -> DataFrame:
@@ -53,7 +54,7 @@ class _RandomOrder:
     """Each label's rows in the order of their draw and key, counted in slices of the draw."""
 
     def __init__(self, frame: DataFrame, key: str, label: str, draw: Column) -> None:
-        slices = _SLICES_PER_TASK * shuffle_partitions(frame.sparkSession)
+        slices = min(_SLICES_PER_TASK * shuffle_partitions(frame.sparkSession), _MOST_SLICES)
         self._key, self._label, self._draw = F.col(key), F.col(label), draw
         self._lots = frame.select(self._label, F.floor(draw * slices), draw, self._key).toDF(
             "label", "slice_no", "draw", "key"

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stayline.analytics import associations, campaigns, history, lifecycle, segments
 from stayline.analytics.value import attach_scores
 from stayline.functions.risk import risk_tier
-from stayline.operators.reshape import latest
 from stayline.plans.inputs import later_extract, subscribers
 from stayline.roles import ColumnRoles
 from stayline.sources.tables import read_table
@@ -138,15 +137,13 @@ def notices_after_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.notices_after_changes(subscribers(spark, data_dir), updates)
 
 
-def own_data_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def own_data_churn_drivers(
+    spark: SparkSession, data_dir: str, roles: ColumnRoles = WHOLESALE
+) -> DataFrame:
     """The segment report for a wholesaler, whose columns and label are given as configuration."""
-    key = WHOLESALE.customer_id
-    orders = read_table(spark, data_dir, "orders").withColumnRenamed("o_custkey", key)
-    last_orders = latest(orders.dropna(subset="o_orderdate"), [key], ["o_orderdate", "o_orderkey"])
-    records = (
-        read_table(spark, data_dir, "customer")
-        .join(last_orders, key)
-        .withColumn(WHOLESALE.label, F.col("o_orderdate") < WHOLESALE_LAPSE_DATE)
-    )
-    report = segments.churn_by_segment(records, WHOLESALE)
+    buyers = read_table(spark, data_dir, "customer")
+    orders = read_table(spark, data_dir, "orders").withColumnRenamed("o_custkey", roles.customer_id)
+    by_date = ["o_orderdate", "o_orderkey"]
+    records = lifecycle.with_lapse(buyers, orders, by_date, WHOLESALE_LAPSE_DATE, roles)
+    report = segments.churn_by_segment(records, roles)
     return report.withColumnRenamed("avg_monthly_charges", "avg_charge")

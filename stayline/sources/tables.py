@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from stayline.sources import files
 from stayline.sources.schemas import TABLE_SCHEMAS
 
-BATCH_BYTES = 8 * 2**30
+_BATCH_BYTES_PER_CORE = 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,15 +27,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a frame. Handed over in Arrow, they need no Python workers to be read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that cuts a backlog into micro-batches, by default of a size to suit the cluster."""
+    limit = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive at a path, about ``batch_bytes`` of them per micro-batch."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so one file is given as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return stream_reader(spark, batch_bytes).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources import export
 from stayline.sources.changelog import ChangeLog
 from stayline.sources.schemas import EXPORT_LINES
+from stayline.sources.tables import small_table
 from stayline.sources.workspace import materialize
 from stayline.streaming.base import FeedJob
 
@@ -25,7 +26,7 @@ class LineIngest(FeedJob):
     def __init__(self, spark: SparkSession, path: str, roles: ColumnRoles = TELECOM) -> None:
         super().__init__(spark, path)
         self.roles = roles
-        no_lines = export.classify_lines(spark.createDataFrame([], EXPORT_LINES), roles)
+        no_lines = export.classify_lines(small_table(spark, [], EXPORT_LINES), roles)
         accepted, rejected = export.accepted_lines(no_lines, roles), export.rejected_lines(no_lines)
         self.customers = ChangeLog(
             spark, f"{path}/customers", accepted.schema, [roles.customer_id], self.line_order

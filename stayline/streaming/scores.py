@@ -10,7 +10,7 @@ from stayline.functions.customers import is_notice
 from stayline.functions.dates import MICROS_PER_DAY, utc_day
 from stayline.functions.numbers import floor_quotient
 from stayline.functions.risk import STANDARD_ECONOMICS, Economics
-from stayline.operators.balance import salted_join
+from stayline.operators.joins import Lookup, salted_join, with_keys_of
 from stayline.operators.ordered import with_previous
 from stayline.operators.reshape import earliest
 from stayline.sources.changelog import ChangeLog, within_range_of
@@ -62,13 +62,13 @@ class HighRiskAlerts(FeedJob):
     def _link(self, fresh: DataFrame, oldest: Column) -> DataFrame:
         """Fresh scores and the stored ones that do not precede them, with ``previous_score``."""
         key, scored_at = ["customer_id"], F.col("scored_at")
-        starts = fresh.groupBy(*key).agg(F.min(scored_at).alias("since"))
+        starts = Lookup(fresh.groupBy(*key).agg(F.min(scored_at).alias("since")), key)
         recent = self.scores.entries().where(scored_at >= oldest)
-        overtaken = salted_join(recent, starts, key, "inner").where(scored_at >= F.col("since"))
+        overtaken = starts.join_to(recent).where(scored_at >= F.col("since"))
         reopened = materialize(self.scores.resolve(overtaken))
         # What came before is noted on the first reopened score, or else is the newest score.
         noted = earliest(reopened, key, SCORE_ORDER).select(*key, "previous_score")
-        newest = self.newest.resolve(self.newest.entries().join(starts, key, "left_semi"))
+        newest = self.newest.resolve(starts.join_to(self.newest.entries(), "left_semi"))
         lead_in = newest.join(noted, key, "left_anti").select(*key, "risk_score").union(noted)
         stretch = fresh.unionByName(reopened.select(*fresh.columns)).distinct()
         # A lead-in has no time, which sorts it first.
@@ -109,7 +109,7 @@ class LiveTiers(TotalsJob):
         return self.log.resolve(usable).join(self.bills, "customer_id")
 
     def related(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        return earlier.join(fresh, "customer_id", "left_semi")
+        return with_keys_of(earlier, fresh, ["customer_id"])
 
     def totals_of(self, entries: DataFrame) -> DataFrame:
         score, monthly = F.col("risk_score"), F.col("monthly_charges")
@@ -176,7 +176,8 @@ class ScoreOutcomes(TotalsJob):
         same_periods = within_range_of(earlier, fresh, "period")
         may_be_repeated = score_id.between(F.col("first_id"), F.col("last_id"))
         return (
-            salted_join(same_periods, touched, ["period", "customer_id"], "inner")
+            Lookup(touched, ["period", "customer_id"])
+            .join_to(same_periods)
             .where(score_id.isNull() | F.col("has_new_notice") | may_be_repeated)
             .select(*earlier.columns)
         )

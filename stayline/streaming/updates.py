@@ -12,7 +12,8 @@ from stayline.functions.numbers import percent
 from stayline.functions.risk import STANDARD_ECONOMICS, Economics, risk_tier
 from stayline.jobs.merging import CustomerTable
 from stayline.modeling.model import ChurnModel
-from stayline.operators.balance import salted_join, spread
+from stayline.operators.balance import spread
+from stayline.operators.joins import with_keys_of
 from stayline.roles import TELECOM
 from stayline.sources.changelog import ChangeLog, within_range_of
 from stayline.sources.schemas import UPDATE_ORDER
@@ -95,7 +96,7 @@ class LiveSegments(TotalsJob):
         return self.table.entries_of(batch)
 
     def related(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        return earlier.join(fresh, "customer_id", "left_semi")
+        return with_keys_of(earlier, fresh, ["customer_id"])
 
     def totals_of(self, entries: DataFrame) -> DataFrame:
         stacked = by_segment(self.table.customers_in(entries), ["churn", "monthly_charges"])
@@ -143,8 +144,8 @@ class DailyNotices(TotalsJob):
         # A notice bears on its customer's other notices of the day, any other update on its copies.
         subject = F.coalesce("noticer", F.col("update_id").cast("string"))
         same_days = within_range_of(earlier, fresh, "change_day").withColumn("subject", subject)
-        touched = fresh.select("change_day", subject.alias("subject")).distinct()
-        return salted_join(same_days, touched, touched.columns, "left_semi").drop("subject")
+        touched = fresh.withColumn("subject", subject)
+        return with_keys_of(same_days, touched, ["change_day", "subject"]).drop("subject")
 
     def totals_of(self, entries: DataFrame) -> DataFrame:
         by_noticer = (

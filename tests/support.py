@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -25,6 +26,12 @@ def rows(frame: DataFrame) -> list[Record]:
     return frame.toArrow().to_pylist()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def table_rows(data_dir: str, name: str) -> list[Record]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stayline.operators.balance import salted_join
+from stayline.operators import joins
+from stayline.operators.joins import Lookup, salted_join
 from stayline.operators.ordered import ranked, running_totals, with_next, with_previous
 from stayline.operators.splits import with_folds, with_holdout
 from stayline.plans import models
-from tests.support import assert_same_rows, churn_labels, rows, session_settings
+from tests.support import assert_same_rows, churn_labels, physical_plan, rows, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,16 @@ def test_salted_join_spreads_the_hot_key(spark, skewed):
     assert max(tasks.values()) < 0.5 * tasks.total()
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (1_000, False)])
+def test_lookup_is_broadcast_only_within_its_limit(spark, skewed, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    table = spark.range(-1, 50).select(F.col("id").alias("key"), F.lit("x" * 20).alias("more"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = Lookup(table, ["key"]).join_to(skewed)
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+        assert_same_rows(rows(joined), rows(skewed.join(table, "key")))
+
+
 def test_salted_join_refuses_to_repeat_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full join"):
         salted_join(skewed, skewed, ["key"], "full")

@@ -5,17 +5,16 @@ import re
 import pytest
 
 from stayline.plans.catalog import all_queries
-from tests.support import session_settings
+from tests.support import physical_plan, session_settings
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
+def plan_of(spark, small_dir):
     """A query's plan as it would be if no table were small enough to broadcast."""
 
     def explain(name):
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            all_queries()[name](spark, small_dir).explain("formatted")
-        return capsys.readouterr().out
+            return physical_plan(all_queries()[name](spark, small_dir))
 
     return explain
 
