@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.plans.catalog import plain_sql
+from stayline.plans.catalog import all_queries, plain_sql
 
 Record = dict[str, Any]
 
@@ -26,6 +27,20 @@ def rows(frame: DataFrame) -> list[Record]:
     return frame.toArrow().to_pylist()
 
 
+@contextmanager
+def running(
+    spark: SparkSession, data_dir: str, names: Iterable[str]
+) -> Iterator[dict[str, Future[list[Record]]]]:
+    """The coming rows of some queries. On small tables they mostly wait, so several run at once."""
+
+    def run(name: str) -> list[Record]:
+        return rows(all_queries()[name](spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
