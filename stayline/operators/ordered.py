@@ -1,13 +1,15 @@
 """Ranks, running totals and neighbouring values over groups of any size.
 
 A plain window sorts each group in one task. These operators cut the ordered rows into slices, run
-the window inside each slice, and carry one summary row per slice and group across the cuts. The
-results equal those of the plain window.
+the window inside each slice, and carry a summary across the cuts. Only a group that a cut runs
+through has anything to carry, so at most two rows per slice are broadcast. The results equal those
+of the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,83 +18,59 @@ from stayline.functions.draws import uniform
 from stayline.operators.balance import shuffle_partitions
 from stayline.sources.workspace import materialize
 
+Order = Sequence[Column | str]
+
 _SLICE, _GROUP = _PART = ["_slice", "_group"]
 
 
 def running_totals(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
-    slice_no: Column | None = None,
+    frame: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each amount, its sum up to this row (``name``) and in all (``name_total``).
 
     Args:
-        frame: The rows.
+        frame: The rows. They are computed and stored at once.
         group: Columns whose values each start a sum of their own; null is a value.
         order: Must tell the rows of a group apart.
         amounts: What to sum, by output name; never null.
-        slice_no: An even cut that never falls along ``order``, if the caller knows one. Without
-            it the rows are range-partitioned, which computes and stores the frame at once.
     """
-    sliced = _slice(frame, group, order, slice_no)
-    sums = sliced.groupBy(*_PART).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
-    carried = sums.select(
-        *_PART,
-        *(F.sum(name).over(_earlier_slices()).alias(name) for name in amounts),
-        *(F.sum(name).over(Window.partitionBy(_GROUP)).alias(f"{name}_total") for name in amounts),
-    )
-    so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.coalesce(F.col(name), F.lit(0)) + F.sum(value).over(so_far)
-        for name, value in amounts.items()
-    }
-    return sliced.join(carried, _PART).withColumns(totals).drop(*_PART)
-
-
-def ranked(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    slice_no: Column | None = None,
-) -> DataFrame:
+    return _with_totals(_Slices.by_range(frame, group, order), order, amounts)
+
+
+def ranked(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``rank`` in its group, from 1, and the ``group_size``."""
-    counted = running_totals(frame, group, order, {"rank": F.lit(1)}, slice_no)
+    counted = running_totals(frame, group, order, {"rank": F.lit(1)})
     return counted.withColumnRenamed("rank_total", "group_size")
 
 
-def shuffled(
-    frame: DataFrame, group: Sequence[str], key: str, seed: int, purpose: str
-) -> DataFrame:
-    """``ranked`` in a random order that only the unique key, the seed and the purpose decide."""
+def shuffled(frame: DataFrame, key: str, seed: int, purpose: str) -> DataFrame:
+    """Add ``rank`` in a random order that only the unique key, the seed and the purpose decide."""
     draw = uniform(key, seed, purpose)
-    # Several slices per task even out the slices that hash to the same task.
-    slices = 4 * shuffle_partitions(frame.sparkSession)
-    return ranked(frame, group, [draw, key], slice_no=F.floor(draw * slices))
+    counted = _with_totals(_Slices.by_draw(frame, draw), [draw, key], {"rank": F.lit(1)})
+    return counted.drop("rank_total")
 
 
 def with_previous(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add, as ``name``, the value of ``column`` in the group's row before; null for the first."""
-    return _with_adjacent(frame, group, order, column, name, back=1)
+    return _with_adjacent(_Slices.by_range(frame, group, order), order, column, name, back=1)
 
 
 def with_next(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add, as ``name``, the value of ``column`` in the group's row after; null for the last."""
-    return _with_adjacent(frame, group, order, column, name, back=-1)
+    return _with_adjacent(_Slices.by_range(frame, group, order), order, column, name, back=-1)
 
 
-def top(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+def top(frame: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, numbered in ``place``. Each task passes on only its own best."""
     place = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def with_range_no(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_range_no(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Add, as ``name``, the number of a row's slice in an even cut of the ordered rows.
 
     The bounds come from a sample, so store the result if more than one reader has to see one cut.
@@ -100,30 +78,62 @@ def with_range_no(frame: DataFrame, order: Sequence[Column | str], name: str) ->
     return frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
 
 
+@dataclass(frozen=True)
+class _Slices:
+    """Rows marked with their slice and group, and the number of slices if each needs a task."""
+
+    rows: DataFrame
+    tasks: int | None
+
+    @classmethod
+    def by_range(cls, frame: DataFrame, group: Sequence[str], order: Order) -> _Slices:
+        # Structs compare equal on null fields, so joins on this column keep the null groups.
+        grouped = frame.withColumn(_GROUP, F.struct(*group) if group else F.lit(0))
+        stored = materialize(with_range_no(grouped, [*group, *order], _SLICE))
+        return cls(stored, stored.rdd.getNumPartitions())
+
+    @classmethod
+    def by_draw(cls, frame: DataFrame, draw: Column) -> _Slices:
+        # A uniform draw needs no sample. Several slices per task even out when hashed to the tasks.
+        slice_no = F.floor(draw * (4 * shuffle_partitions(frame.sparkSession)))
+        return cls(frame.withColumns({_GROUP: F.lit(0), _SLICE: slice_no}), None)
+
+    def carrying(self, summaries: DataFrame) -> DataFrame:
+        """The rows with what their slice has to know of the others, ready for the window."""
+        informed = self.rows.join(F.broadcast(summaries), _PART, "left")
+        return informed.repartitionById(self.tasks, _SLICE) if self.tasks else informed
+
+
+def _with_totals(slices: _Slices, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    sums = slices.rows.groupBy(*_PART).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
+    across = Window.partitionBy(_GROUP)
+    earlier = across.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    summaries = sums.select(
+        *_PART,
+        *(F.sum(name).over(earlier).alias(name) for name in amounts),
+        *(F.sum(name).over(across).alias(f"{name}_total") for name in amounts),
+        (F.count("*").over(across) > 1).alias("_is_cut"),
+    )
+    inside = Window.partitionBy(*_PART).orderBy(*order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name, value in amounts.items():
+        totals[name] = F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far)
+        totals[f"{name}_total"] = F.coalesce(f"{name}_total", F.sum(value).over(whole))
+    informed = slices.carrying(summaries.where("_is_cut").drop("_is_cut"))
+    return informed.withColumns(totals).drop(*_PART)
+
+
 def _with_adjacent(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str, back: int
+    slices: _Slices, order: Sequence[str], column: str, name: str, back: int
 ) -> DataFrame:
-    sliced = _slice(frame, group, order, None)
     at_the_cut = F.max_by if back > 0 else F.min_by
-    ends = sliced.groupBy(*_PART).agg(at_the_cut(column, F.struct(*order)).alias(name))
+    ends = slices.rows.groupBy(*_PART).agg(at_the_cut(column, F.struct(*order)).alias(name))
     across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    # Only a group that a cut runs through has anything to carry, so at most one row per slice.
-    carried = ends.withColumn(name, F.lag(name, back).over(across)).dropna(subset=name)
+    handed_on = ends.withColumn(name, F.lag(name, back).over(across))
+    summaries = handed_on.where(F.col(name).isNotNull())
     inside = Window.partitionBy(*_PART).orderBy(*order)
     is_at_the_cut = F.lag(_SLICE, back).over(inside).isNull()
     adjacent = F.when(is_at_the_cut, F.col(name)).otherwise(F.lag(column, back).over(inside))
-    return sliced.join(F.broadcast(carried), _PART, "left").withColumn(name, adjacent).drop(*_PART)
-
-
-def _slice(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], slice_no: Column | None
-) -> DataFrame:
-    # Structs compare equal on null fields, so joins on this column keep the null groups.
-    grouped = frame.withColumn(_GROUP, F.struct(*group) if group else F.lit(0))
-    if slice_no is not None:
-        return grouped.withColumn(_SLICE, slice_no)
-    return materialize(with_range_no(grouped, [*group, *order], _SLICE))
-
-
-def _earlier_slices() -> Window:
-    return Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return slices.carrying(summaries).withColumn(name, adjacent).drop(*_PART)

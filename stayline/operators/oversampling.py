@@ -62,7 +62,7 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
         (F.floor(uniform("id", seed, "neighbor") * choices) + 1).cast("int").alias("place"),
         uniform("id", seed, "gap").alias("gap"),
     )
-    turns = shuffled(members.select("id"), [], "id", seed, "base").select("rank", "id")
+    turns = shuffled(members.select("id"), "id", seed, "base")
     # A crowd of copies all name the same few neighbours. Each stands in for its identical
     # neighbour itself, so that these do not become hot keys.
     end_id = F.when(F.col("distance") == 0, F.col("id")).otherwise(F.col("neighbor_id"))

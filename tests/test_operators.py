@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stayline.operators import joins
 from stayline.operators.joins import Lookup, salted_join
-from stayline.operators.ordered import ranked, running_totals, with_next, with_previous
+from stayline.operators.ordered import ranked, running_totals, shuffled, with_next, with_previous
 from stayline.operators.splits import with_folds, with_holdout
 from stayline.plans import models
 from tests.support import assert_same_rows, churn_labels, physical_plan, rows, session_settings
@@ -40,6 +40,18 @@ def test_sliced_windows_equal_plain_windows(skewed, group):
     assert_same_rows(rows(actual), rows(expected))
 
 
+def test_sliced_windows_share_the_hot_key_out_evenly(skewed):
+    placed = ranked(skewed, ["key"], ["id"]).select("rank", F.spark_partition_id())
+    tasks = Counter(task for _, task in placed.collect())
+    assert max(tasks.values()) < 1.5 * tasks.total() / 8
+
+
+def test_shuffling_is_a_permutation_unrelated_to_the_keys(skewed):
+    placed = shuffled(skewed, "id", 42, "trial").toPandas()
+    assert sorted(placed["rank"]) == list(range(1, 4001))
+    assert abs(placed["rank"].corr(placed["id"])) < 0.05
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
     lookup = spark.range(-1, 50).select(F.col("id").alias("key"), (F.col("id") * 2).alias("more"))
