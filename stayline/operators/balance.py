@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SLICES_PER_TASK = 16
+_MOST_SLICES = 2**16
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def draw_slices(spark: SparkSession) -> int:
+    """How many slices to cut a uniform draw into: several per task, yet few enough to collect."""
+    return min(_SLICES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a scanned or stored frame out to all cores if it has too few partitions for them.
 

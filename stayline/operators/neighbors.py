@@ -24,7 +24,7 @@ from stayline.functions.draws import uniform
 from stayline.functions.numbers import quotient
 from stayline.operators import point_blocks
 from stayline.operators.balance import shuffle_partitions
-from stayline.operators.joins import salted_join
+from stayline.operators.joins import Lookup
 from stayline.operators.ordered import ranked
 from stayline.sources.workspace import materialize
 
@@ -153,6 +153,6 @@ def _add_surplus_copies(found: DataFrame, points: DataFrame, last_copies: DataFr
         .groupBy("point", F.col("id").alias("last_id"))
         .agg(F.collect_list(F.struct("place", "neighbor_id", "distance")).alias("neighbors"))
     )
-    copies = salted_join(points.select("id", "point"), answers.hint("merge"), ["point"], "inner")
+    copies = Lookup(answers, ["point"]).join_to(points.select("id", "point"))
     surplus = copies.where(F.col("id") > F.col("last_id"))
     return found.unionByName(surplus.select("id", F.inline("neighbors")))

@@ -9,13 +9,14 @@ of the plain window.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.draws import uniform
-from stayline.operators.balance import shuffle_partitions
+from stayline.operators.balance import draw_slices
+from stayline.sources.tables import small_table
 from stayline.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -34,7 +35,24 @@ def running_totals(
         order: Must tell the rows of a group apart.
         amounts: What to sum, by output name; never null.
     """
-    return _with_totals(_Slices.by_range(frame, group, order), order, amounts)
+    sliced = _slice(frame, group, order)
+    sums = sliced.groupBy(*_PART).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
+    across = Window.partitionBy(_GROUP)
+    earlier = across.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    summaries = sums.select(
+        *_PART,
+        *(F.sum(name).over(earlier).alias(name) for name in amounts),
+        *(F.sum(name).over(across).alias(f"{name}_total") for name in amounts),
+        (F.count("*").over(across) > 1).alias("_is_cut"),
+    )
+    inside = Window.partitionBy(*_PART).orderBy(*order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name, value in amounts.items():
+        totals[name] = F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far)
+        totals[f"{name}_total"] = F.coalesce(f"{name}_total", F.sum(value).over(whole))
+    return _carry(sliced, summaries.where("_is_cut")).withColumns(totals).drop(*_PART, "_is_cut")
 
 
 def ranked(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -44,24 +62,31 @@ def ranked(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 
 
 def shuffled(frame: DataFrame, key: str, seed: int, purpose: str) -> DataFrame:
-    """Add ``rank`` in a random order that only the unique key, the seed and the purpose decide."""
-    draw = uniform(key, seed, purpose)
-    counted = _with_totals(_Slices.by_draw(frame, draw), [draw, key], {"rank": F.lit(1)})
-    return counted.drop("rank_total")
+    """Add ``rank`` in a random order that only the unique key, the seed and the purpose decide.
+
+    A uniform draw cuts evenly by itself, so the rows need be neither sampled nor stored.
+    """
+    spark, draw = frame.sparkSession, uniform(key, seed, purpose)
+    sliced = frame.withColumn(_SLICE, F.floor(draw * draw_slices(spark)))
+    sizes = dict(sorted(sliced.groupBy(_SLICE).count().collect()))
+    rows_before = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = small_table(spark, rows_before, f"{_SLICE} bigint, rank bigint")
+    rank = F.col("rank") + F.row_number().over(Window.partitionBy(_SLICE).orderBy(draw, key))
+    return sliced.join(F.broadcast(offsets), _SLICE).withColumn("rank", rank).drop(_SLICE)
 
 
 def with_previous(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add, as ``name``, the value of ``column`` in the group's row before; null for the first."""
-    return _with_adjacent(_Slices.by_range(frame, group, order), order, column, name, back=1)
+    return _with_adjacent(_slice(frame, group, order), order, column, name, back=1)
 
 
 def with_next(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add, as ``name``, the value of ``column`` in the group's row after; null for the last."""
-    return _with_adjacent(_Slices.by_range(frame, group, order), order, column, name, back=-1)
+    return _with_adjacent(_slice(frame, group, order), order, column, name, back=-1)
 
 
 def top(frame: DataFrame, order: Order, count: int) -> DataFrame:
@@ -78,62 +103,26 @@ def with_range_no(frame: DataFrame, order: Order, name: str) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
 
 
-@dataclass(frozen=True)
-class _Slices:
-    """Rows marked with their slice and group, and the number of slices if each needs a task."""
-
-    rows: DataFrame
-    tasks: int | None
-
-    @classmethod
-    def by_range(cls, frame: DataFrame, group: Sequence[str], order: Order) -> _Slices:
-        # Structs compare equal on null fields, so joins on this column keep the null groups.
-        grouped = frame.withColumn(_GROUP, F.struct(*group) if group else F.lit(0))
-        stored = materialize(with_range_no(grouped, [*group, *order], _SLICE))
-        return cls(stored, stored.rdd.getNumPartitions())
-
-    @classmethod
-    def by_draw(cls, frame: DataFrame, draw: Column) -> _Slices:
-        # A uniform draw needs no sample. Several slices per task even out when hashed to the tasks.
-        slice_no = F.floor(draw * (4 * shuffle_partitions(frame.sparkSession)))
-        return cls(frame.withColumns({_GROUP: F.lit(0), _SLICE: slice_no}), None)
-
-    def carrying(self, summaries: DataFrame) -> DataFrame:
-        """The rows with what their slice has to know of the others, ready for the window."""
-        informed = self.rows.join(F.broadcast(summaries), _PART, "left")
-        return informed.repartitionById(self.tasks, _SLICE) if self.tasks else informed
-
-
-def _with_totals(slices: _Slices, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
-    sums = slices.rows.groupBy(*_PART).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
-    across = Window.partitionBy(_GROUP)
-    earlier = across.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    summaries = sums.select(
-        *_PART,
-        *(F.sum(name).over(earlier).alias(name) for name in amounts),
-        *(F.sum(name).over(across).alias(f"{name}_total") for name in amounts),
-        (F.count("*").over(across) > 1).alias("_is_cut"),
-    )
-    inside = Window.partitionBy(*_PART).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
-    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
-    for name, value in amounts.items():
-        totals[name] = F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far)
-        totals[f"{name}_total"] = F.coalesce(f"{name}_total", F.sum(value).over(whole))
-    informed = slices.carrying(summaries.where("_is_cut").drop("_is_cut"))
-    return informed.withColumns(totals).drop(*_PART)
-
-
 def _with_adjacent(
-    slices: _Slices, order: Sequence[str], column: str, name: str, back: int
+    sliced: DataFrame, order: Sequence[str], column: str, name: str, back: int
 ) -> DataFrame:
     at_the_cut = F.max_by if back > 0 else F.min_by
-    ends = slices.rows.groupBy(*_PART).agg(at_the_cut(column, F.struct(*order)).alias(name))
+    ends = sliced.groupBy(*_PART).agg(at_the_cut(column, F.struct(*order)).alias(name))
     across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    handed_on = ends.withColumn(name, F.lag(name, back).over(across))
-    summaries = handed_on.where(F.col(name).isNotNull())
+    summaries = ends.withColumn(name, F.lag(name, back).over(across)).where(F.col(name).isNotNull())
     inside = Window.partitionBy(*_PART).orderBy(*order)
     is_at_the_cut = F.lag(_SLICE, back).over(inside).isNull()
     adjacent = F.when(is_at_the_cut, F.col(name)).otherwise(F.lag(column, back).over(inside))
-    return slices.carrying(summaries).withColumn(name, adjacent).drop(*_PART)
+    return _carry(sliced, summaries).withColumn(name, adjacent).drop(*_PART)
+
+
+def _slice(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    # Structs compare equal on null fields, so joins on this column keep the null groups.
+    grouped = frame.withColumn(_GROUP, F.struct(*group) if group else F.lit(0))
+    return materialize(with_range_no(grouped, [*group, *order], _SLICE))
+
+
+def _carry(sliced: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The rows with what their slice has to know of the others, one slice to a task."""
+    tasks = max(sliced.rdd.getNumPartitions(), 1)
+    return sliced.join(F.broadcast(summaries), _PART, "left").repartitionById(tasks, _SLICE)

@@ -19,11 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.draws import uniform
-from stayline.operators.balance import shuffle_partitions
-
-# Only the slices that a cut runs through are sorted, and each is a small part of one task's share.
-_SLICES_PER_TASK = 16
-_MOST_SLICES = 2**16
+from stayline.operators.balance import draw_slices
 
 
 def with_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int) -> DataFrame:
@@ -51,10 +47,13 @@ def with_holdout(frame: DataFrame, key: str, label: str, test_share: float, seed
 
 
 class _RandomOrder:
-    """Each label's rows in the order of their draw and key, counted in slices of the draw."""
+    """Each label's rows in the order of their draw and key.
+
+    The rows are counted in slices of the draw; only the slices that a cut runs through are sorted.
+    """
 
     def __init__(self, frame: DataFrame, key: str, label: str, draw: Column) -> None:
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(frame.sparkSession), _MOST_SLICES)
+        slices = draw_slices(frame.sparkSession)
         self._key, self._label, self._draw = F.col(key), F.col(label), draw
         self._lots = frame.select(self._label, F.floor(draw * slices), draw, self._key).toDF(
             "label", "slice_no", "draw", "key"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ class ChangeLog:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._order = list(order)
+        self._size_of = cache(partial(files.size_of, spark))
 
     @property
     def position(self) -> int:
@@ -97,7 +99,7 @@ class ChangeLog:
         live = self._live()
         if len(live) <= BATCHES_BEFORE_COMPACTION:
             return
-        oldest, *later = (files.size_of(self._spark, part.path) for part in live)
+        oldest, *later = (self._size_of(part.path) for part in live)
         if sum(later) >= oldest * _GROWTH_BEFORE_COMPACTION or len(live) > _MOST_BATCHES:
             self._write(self.read().orderBy(*self._key), FULL)
             snapshots = [part.number for part in self._folder.versions() if part.tag == FULL]

@@ -25,7 +25,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The listing leaves the JVM as one text, rather than in several calls for each entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
