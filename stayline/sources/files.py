@@ -27,7 +27,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     # The listing leaves the JVM as one text, rather than in several calls for each entry.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
