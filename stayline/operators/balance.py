@@ -27,12 +27,14 @@ def draw_slices(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scanned or stored frame out to all cores if it has too few partitions for them.
+    """Deal a scanned or stored frame out to all cores, unless it keeps them busy as it is.
 
-    Meant to go before costly per-row work. An input of real size is returned as it is.
+    Meant to go before costly per-row work. The splits of just a few files do not count: a Parquet
+    row group is read by one task, however many splits it spans.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() * 2 <= cores else frame
+    is_wide = frame.rdd.getNumPartitions() > cores or len(frame.inputFiles()) * 2 > cores
+    return frame if is_wide else frame.repartition(cores)
 
 
 def side_by_side(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.analytics import quality
 from stayline.modeling.encoding import Encoding, level_report
+from stayline.operators.balance import spread
 from stayline.plans.inputs import later_extract, subscribers
 from stayline.sources.tables import read_table
 
@@ -17,7 +18,7 @@ def export_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_repeated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers exported more than once, and whether their records or labels disagree."""
-    return quality.repeated_customers(read_table(spark, data_dir, "export_lines"))
+    return quality.repeated_customers(spread(read_table(spark, data_dir, "export_lines")))
 
 
 def subscriber_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
