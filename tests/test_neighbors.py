@@ -62,6 +62,12 @@ def test_search_equals_brute_force(spark, shape):
     assert_same_rows(rows(found), brute_force(range(len(points)), points))
 
 
+def test_copies_get_their_neighbours_without_broadcast(spark, no_broadcast):
+    points = clouds()["a third are copies"]
+    found = nearest_neighbors(frame_of(spark, points), 5)
+    assert_same_rows(rows(found), brute_force(range(len(points)), points))
+
+
 def test_slack_bounds_every_distance(spark):
     points = np.random.default_rng(3).normal(size=(800, 8))
     true = {(row["id"], row["place"]): row["distance"] for row in brute_force(range(800), points)}

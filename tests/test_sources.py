@@ -60,6 +60,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, awkward_dir, tmp_
     assert_same_rows(*([line for line in side if line["line_no"] > 1] for side in (read, lines)))
 
 
+def test_lines_are_numbered_without_broadcast(spark, tmp_path, no_broadcast):
+    (tmp_path / "numbers.csv").write_text("".join(f"{no}\n" for no in range(1, 3001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        read = export.read_export(spark, str(tmp_path)).select("line_no", "line_text").collect()
+    assert sorted(read) == [(no, str(no)) for no in range(1, 3001)]
+
+
 def test_a_failed_write_leaves_the_old_table_in_force(spark, tmp_path):
     path = str(tmp_path)
     replace_table(spark.range(3), path)

@@ -104,6 +104,31 @@ def test_result_survives_late_rows_repeats_and_stops(
     assert_same_rows(result, expected_rows(awkward_dir, query))
 
 
+@pytest.mark.parametrize(
+    ("query", "job", "feed"),
+    [
+        ("stream_high_risk_alerts", HighRiskAlerts, SCORES),
+        ("stream_daily_churn", DailyNotices, UPDATES),
+    ],
+)
+def test_batches_meet_their_history_without_broadcast(
+    spark, awkward_dir, tmp_path, no_broadcast, query, job, feed
+):
+    inbox = Inbox(spark, tmp_path / "inbox", awkward_dir, [feed])
+    inbox.deliver(len(inbox.waiting))
+    result = job(spark, str(tmp_path / "job")).drain(inbox.stream())
+    assert_same_rows(rows(result), expected_rows(awkward_dir, query))
+
+
+def test_alerts_follow_scores_that_arrive_in_order(spark, awkward_dir, tmp_path):
+    """No stored score is reopened then, so each batch goes on from the customers' newest ones."""
+    events, job = read_table(spark, awkward_dir, SCORES), HighRiskAlerts(spark, str(tmp_path))
+    is_early = F.col("scored_at") < "2024-08-25"
+    for batch in (events.where(is_early), events.limit(0), events.where(~is_early)):
+        job.apply(batch)
+    assert_same_rows(rows(job.read()), expected_rows(awkward_dir, "stream_high_risk_alerts"))
+
+
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path, monkeypatch):
     model_path = str(tmp_path / "model")
     model = fit_final_model(read_table(spark, awkward_dir, "subscribers"), ModelSettings(trees=4))
