@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on these defaults; any session will do."""
     chosen = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("stayline").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name, value in settings.items() if value != before[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])

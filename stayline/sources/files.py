@@ -37,15 +37,31 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, as any machine would have to name it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. Fails if the file exists."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a UTF-8 file. Fails if the file exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    return read_bytes(spark, path).decode()

@@ -8,7 +8,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.session import session_settings
+from stayline.sources import files
+
 _SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _setup = threading.Lock()
 
 
@@ -26,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
     return tempfile.mkdtemp(prefix="stayline-")
 
@@ -48,3 +52,32 @@ def store_by(frame: DataFrame, column: str) -> DataFrame:
     folder = new_folder(spark, column)
     frame.write.partitionBy(column).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+class Scratch:
+    """Tables that one piece of work needs for a while, removed when its ``with`` block ends.
+
+    They lie in a folder of their own, made for this block. What is to outlive the block has to be
+    written elsewhere or passed through ``materialize`` inside it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder = spark, new_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, frame: DataFrame, by: str | None = None) -> DataFrame:
+        """Compute a frame once, as a table whose size Spark knows and whose columns it can prune.
+
+        The shuffle files that led to it are released at once. With ``by``, a filter on one value
+        of that column reads only those rows.
+        """
+        table = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        with session_settings(self._spark, _DROP_SHUFFLE_FILES):
+            frame.write.parquet(table, partitionBy=by)
+        return self._spark.read.schema(frame.schema).parquet(table)

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stayline.operators import joins
-from stayline.session import build_session
+from stayline.session import build_session, session_settings
 from tests import awkward
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

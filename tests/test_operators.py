@@ -9,7 +9,8 @@ from stayline.operators.joins import Lookup, salted_join
 from stayline.operators.ordered import ranked, running_totals, shuffled, with_next, with_previous
 from stayline.operators.splits import with_folds, with_holdout
 from stayline.plans import models
-from tests.support import assert_same_rows, churn_labels, physical_plan, rows, session_settings
+from stayline.session import session_settings
+from tests.support import assert_same_rows, churn_labels, physical_plan, rows
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from stayline.plans.catalog import all_queries
-from tests.support import physical_plan, session_settings
+from stayline.session import session_settings
+from tests.support import physical_plan
 
 
 @pytest.fixture

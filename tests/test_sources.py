@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline.roles import ColumnRoles
+from stayline.session import session_settings
 from stayline.sources import changelog, export, workspace
 from stayline.sources.changelog import ChangeLog
 from stayline.sources.schemas import EXPORT_LINES
@@ -16,7 +17,7 @@ from stayline.sources.versions import (
     replace_csv,
     replace_table,
 )
-from tests.support import assert_same_rows, rows, session_settings, table_rows, write_export_files
+from tests.support import assert_same_rows, rows, table_rows, write_export_files
 
 # A made-up record, which the tests below corrupt on purpose.
 RECORD = "1-A,Male,0,No,No,5,Yes,No,DSL,No,No,No,No,No,No,One year,No,Card,20.5,102.5,No"
