@@ -16,8 +16,8 @@ class ModelSettings:
         max_depth: The greatest depth of a tree.
         min_leaf_rows: The fewest rows in a leaf.
         max_bins: The candidate split points per numeric feature.
-        share_rows: A training set of twice this size or more is dealt into shares of at least this
-            size, and each tree draws from one share. None lets every tree draw from all rows.
+        groves: In how many parts the forest is grown side by side. Each bins and caches the
+            training rows for itself, so use 1 where they fill the cluster.
         rebalancing: What to do about churners being rare; one of ``REBALANCINGS``.
         neighbors: How many nearest neighbours SMOTE chooses from.
         neighbor_slack: 0 for the true neighbours; see ``operators.neighbors``.
@@ -32,22 +32,20 @@ class ModelSettings:
     max_depth: int = 10
     min_leaf_rows: int = 5
     max_bins: int = 32
-    share_rows: int | None = 100_000
+    groves: int = 4
     rebalancing: str = "smote"
     neighbors: int = 5
     neighbor_slack: float = 0.0
     folds: int = 5
     test_share: float = 0.2
     seed: int = 42
-    fits_at_once: int = field(default=5, repr=False, compare=False)
+    fits_at_once: int = field(default=3, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.rebalancing not in REBALANCINGS:
             raise ValueError(f"rebalancing must be one of {', '.join(REBALANCINGS)}")
-        if min(self.trees, self.neighbors, self.fits_at_once) < 1:
-            raise ValueError("trees, neighbors and fits_at_once must be at least 1")
-        if self.share_rows is not None and self.share_rows < 100:
-            raise ValueError("share_rows must be at least 100, or None")
+        if min(self.trees, self.groves, self.neighbors, self.fits_at_once) < 1:
+            raise ValueError("trees, groves, neighbors and fits_at_once must be at least 1")
 
 
 STANDARD_MODEL = ModelSettings()

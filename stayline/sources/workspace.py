@@ -46,14 +46,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_by(frame: DataFrame, column: str) -> DataFrame:
-    """Compute a frame once, so that a filter on one value of a column reads only those rows."""
-    spark = frame.sparkSession
-    folder = new_folder(spark, column)
-    frame.write.partitionBy(column).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 class Scratch:
     """Tables that one piece of work needs for a while, removed when its ``with`` block ends.
 
@@ -71,13 +63,12 @@ class Scratch:
         file_system, location = files.locate(self._spark, self._folder)
         file_system.delete(location, True)
 
-    def store(self, frame: DataFrame, by: str | None = None) -> DataFrame:
+    def store(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once, as a table whose size Spark knows and whose columns it can prune.
 
-        The shuffle files that led to it are released at once. With ``by``, a filter on one value
-        of that column reads only those rows.
+        The shuffle files that led to it are released at once.
         """
         table = f"{self._folder}/{uuid.uuid4().hex[:12]}"
         with session_settings(self._spark, _DROP_SHUFFLE_FILES):
-            frame.write.parquet(table, partitionBy=by)
+            frame.write.parquet(table)
         return self._spark.read.schema(frame.schema).parquet(table)
