@@ -8,7 +8,7 @@ keeps most of its n-grams, and so most of its vector.
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,11 @@ from stayline.llm.texts import code_points, positions_in, split_words, valid_utf
 
 _SHORTEST, _LONGEST = 3, 6
 _OUTER_PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
+# Averaged in with every text, so that one chance n-gram cannot decide a very short one.
+_NEUTRAL_WORDS = 100
+_USUAL_EMPHASIS = 5
 _ROWS_PER_STEP = 1024
+_LEARNING_RATE = 0.2
 _MOMENTUM, _VARIANCE_MOMENTUM = 0.9, 0.99
 
 
@@ -61,7 +65,7 @@ class Bags:
         cells, counts = np.unique(known.owners << 32 | known.values, return_counts=True)
         owners = cells >> 32
         offsets = offsets_of(np.bincount(owners, minlength=len(words)))
-        shares = (counts / words.lengths[owners]).astype(np.float32)
+        shares = (counts / (words.lengths[owners] + _NEUTRAL_WORDS)).astype(np.float32)
         return cls(Ragged(cells.astype(np.int32), offsets), shares)
 
     def take(self, rows: np.ndarray) -> Bags:
@@ -113,6 +117,9 @@ def fit_classifier(
 ) -> SubwordClassifier:
     """Train the embeddings and the softmax together, by Adam on the weighted cross-entropy.
 
+    A subword's vector is scaled by the log ratio of the classes' shares of texts that hold it (Wang
+    and Manning, 2012), which makes specific subwords cheaper to learn from than common ones.
+
     Unless both classes occur there is nothing to learn: the result always answers with the one that
     does, or with class 0.
     """
@@ -123,6 +130,10 @@ def fit_classifier(
     if not totals.all():
         certain = [-np.inf, 0] if totals[1] else [0, -np.inf]
         return SubwordClassifier(vocabulary, embeddings, weights, np.array(certain))
+    holding = Bags(bags.subwords, np.ones_like(bags.shares))
+    held = (holding.hand_back(np.eye(2)[labels], len(vocabulary)) + 0.5) / np.bincount(labels)
+    emphasis = np.log(held[:, 1] / held[:, 0]) / _USUAL_EMPHASIS
+    bags = Bags(bags.subwords, bags.shares * emphasis.astype(np.float32)[bags.subwords.values])
     bias = np.log(totals / totals.sum())
     model = SubwordClassifier(vocabulary, embeddings, weights, bias)
     optimizers = [_Adam(embeddings), _Adam(weights), _Adam(bias)]
@@ -139,8 +150,8 @@ def fit_classifier(
             errors.sum(axis=0),
         )
         for optimizer, gradient in zip(optimizers, gradients):
-            optimizer.step(gradient, rate=0.2 * (1 - step / steps))
-    return model
+            optimizer.step(gradient, rate=_LEARNING_RATE * (1 - step / steps))
+    return replace(model, embeddings=embeddings * emphasis[:, None])
 
 
 class _Adam:

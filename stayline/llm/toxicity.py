@@ -40,7 +40,7 @@ class ToxicitySettings:
         max_training_rows: The most labelled documents that are learnt from, up to half of them
             toxic. Each is weighted by the number that it stands for.
         max_subwords: The most subwords that get a vector: those most clearly tied to toxic texts.
-        min_evidence: The least G statistic of such a tie; 10.83 is a chance of one in a thousand.
+        min_evidence: The least G statistic of such a tie; 3.84 is a chance of one in twenty.
         dimensions: The length of a vector.
         steps: Gradient steps.
         penalty: The weight of the squared parameters against the summed loss.
@@ -49,7 +49,7 @@ class ToxicitySettings:
 
     max_training_rows: int = 20_000
     max_subwords: int = 4096
-    min_evidence: float = 10.83
+    min_evidence: float = 3.84
     dimensions: int = 16
     steps: int = 600
     penalty: float = 1e-3
