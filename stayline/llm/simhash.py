@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.functions.numbers import sum_or_zero
+
 BLOCK_BITS = 32
 BLOCKS = [f"block_{number}" for number in range(6)]
 
-# One long adds up the votes for four bits, in lanes of 16 bits. Words are hashed to 2**15 features,
-# about half of which vote for any one bit, so no line is long enough to overflow a lane.
-_LANE_BITS = 16
-_LANE_ONES = 0x0001_0001_0001_0001
+# Votes are counted in the lanes of a long. Six features vote together in lanes of 4 bits, and
+# these tallies are summed in lanes of 16. Words are hashed to 2**15 features, about half of which
+# vote for any one bit, so no line is long enough to overflow a lane.
+_VOTERS_PER_ROW = 6
+_NARROW_ONES = 0x1111_1111_1111_1111
+_WIDE_ONES = 0x0001_0001_0001_0001
 _FEATURES = 2**15
 _MAJORITY_BIT = 14
 
@@ -28,12 +34,27 @@ def simhash_blocks(lines: DataFrame, keys: Sequence[str], words: str) -> DataFra
     tell the rows apart; if the rows are partitioned by some of them, nothing is shuffled.
     """
     features = F.array_distinct(F.transform(words, lambda w: F.hash(w).bitwiseAND(_FEATURES - 1)))
-    ballots = [F.xxhash64("feature", F.lit(number)) for number in range(len(BLOCKS) // 2)]
-    voters = lines.select(*keys, F.explode(features).alias("feature")).select(
-        *keys, *(ballot.alias(f"ballot_{number}") for number, ballot in enumerate(ballots))
-    )
-    majorities = voters.groupBy(*keys).agg(
-        *(_majority(f"ballot_{number}").alias(f"bits_{number}") for number in range(len(ballots)))
+    longs, voters, shifts = range(len(BLOCKS) // 2), range(_VOTERS_PER_ROW), range(4)
+    count = F.array_size("features")
+    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_VOTERS_PER_ROW)))
+    rows = lines.select(*keys, features.alias("features")).withColumn("start", F.explode(starts))
+
+    def ballot(no: int, voter: int) -> Column:
+        feature = F.get("features", F.col("start") + voter)
+        return F.when(feature.isNull(), 0).otherwise(F.xxhash64(feature, F.lit(no)))
+
+    def tally(no: int, shift: int) -> Column:
+        bits = (F.shiftrightunsigned(f"ballot_{no}_{voter}", shift) for voter in voters)
+        return reduce(add, (some.bitwiseAND(_NARROW_ONES) for some in bits))
+
+    # With this added, a lane reaches its majority bit just if it has more than half of the votes.
+    head_start = (2**_MAJORITY_BIT - 1 - F.shiftright(count, 1)) * _WIDE_ONES
+    majorities = (
+        rows.withColumns({f"ballot_{n}_{v}": ballot(n, v) for n, v in product(longs, voters)})
+        .withColumns({f"tally_{n}_{shift}": tally(n, shift) for n, shift in product(longs, shifts)})
+        .withColumn("head_start", F.when(F.col("start") == 0, head_start).otherwise(0))
+        .groupBy(*keys)
+        .agg(*(_majority(f"tally_{no}").alias(f"bits_{no}") for no in longs))
     )
     halves = (
         F.shiftright(F.shiftleft(f"bits_{number // 2}", number % 2 * BLOCK_BITS), BLOCK_BITS)
@@ -61,14 +82,14 @@ def is_edit_similar(first: Column, second: Column, least: float) -> Column:
     )
 
 
-def _majority(ballot: str) -> Column:
-    """An aggregate: the long whose bits are those set in more than half of the ballots."""
-    head_start = (2**_MAJORITY_BIT - 1 - F.shiftright(F.count("*"), 1)) * _LANE_ONES
+def _majority(tallies: str) -> Column:
+    """An aggregate: the long whose bits are those that more than half of the voters chose."""
     winners = []
-    for shift in range(_LANE_BITS):
-        votes = F.sum(F.shiftrightunsigned(ballot, shift).bitwiseAND(_LANE_ONES))
-        has_won = F.shiftrightunsigned(votes + head_start, _MAJORITY_BIT).bitwiseAND(_LANE_ONES)
-        winners.append(F.shiftleft(has_won, shift))
+    for bit in range(16):
+        lanes = F.shiftrightunsigned(f"{tallies}_{bit % 4}", bit - bit % 4)
+        votes = sum_or_zero(lanes.bitwiseAND(0xF * _WIDE_ONES) + F.col("head_start"))
+        has_won = F.shiftrightunsigned(votes, _MAJORITY_BIT).bitwiseAND(_WIDE_ONES)
+        winners.append(F.shiftleft(has_won, bit))
     return reduce(lambda bits, more: bits.bitwiseOR(more), winners)
 
 
