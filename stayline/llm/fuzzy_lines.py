@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.components import connected_components
 from stayline.llm.corpus import id_and_text, one_row_per_id
-from stayline.llm.simhash import BLOCKS, is_edit_similar, simhash_blocks
+from stayline.llm.simhash import BLOCKS, simhash_blocks, with_edit_verdict
 from stayline.operators.balance import shuffle_partitions
 from stayline.sources.workspace import Scratch, materialize
 
@@ -123,12 +123,12 @@ def _links(members: DataFrame, texts: DataFrame, least: float, scratch: Scratch)
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.distinct().join(texts.select("line", "text"), "line")
         both = both.join(texts.select("line", "text").toDF("other", "other_text"), "other")
-        is_link = is_edit_similar(F.col("text"), F.col("other_text"), least)
-        return scratch.store(both.select("line", "other", is_link.alias("is_link")))
+        judged = with_edit_verdict(both, "text", "other_text", least)
+        return scratch.store(judged.select("line", "other", "is_similar"))
 
     followers = members.where("line != pivot")
     with_pivots = verify(followers.select("line", F.col("pivot").alias("other")))
-    failed = with_pivots.where("NOT is_link").select("line", F.col("other").alias("pivot"))
+    failed = with_pivots.where("NOT is_similar").select("line", F.col("other").alias("pivot"))
     salts = F.ceil(F.col("size") / LINES_PER_SALT)
     crowded = followers.where("size > 2").withColumn("salts", salts)
     strays = crowded.join(failed, ["line", "pivot"], "left_semi").select(
@@ -139,4 +139,4 @@ def _links(members: DataFrame, texts: DataFrame, least: float, scratch: Scratch)
     salted = crowded.select("bucket", "line", F.pmod(F.xxhash64("line"), "salts").alias("salt"))
     met = salted.join(strays, ["bucket", "salt"]).where("line != other")
     pairs = met.select(F.greatest("line", "other"), F.least("line", "other")).toDF("line", "other")
-    return with_pivots.union(verify(pairs)).where("is_link").select("line", "other")
+    return with_pivots.union(verify(pairs)).where("is_similar").select("line", "other")

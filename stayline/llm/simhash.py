@@ -24,7 +24,7 @@ _WIDE_ONES = 0x0001_0001_0001_0001
 _FEATURES = 2**15
 _MAJORITY_BIT = 14
 
-_PIECE_CHARS = 512
+_PIECE_CHARS = 256
 
 
 def simhash_blocks(lines: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
@@ -63,23 +63,42 @@ def simhash_blocks(lines: DataFrame, keys: Sequence[str], words: str) -> DataFra
     return majorities.select(*keys, *(h.cast("int").alias(name) for h, name in zip(halves, BLOCKS)))
 
 
-def is_edit_similar(first: Column, second: Column, least: float) -> Column:
-    """Whether ``1 - Levenshtein distance / longer length`` is at least ``least``.
+def with_edit_verdict(pairs: DataFrame, first: str, second: str, least: float) -> DataFrame:
+    """Add ``is_similar``: whether ``1 - Levenshtein distance / longer length`` reaches ``least``.
 
     The distance takes quadratic time. Editing word by word, or piece by piece, takes linear time
     and can only overstate it, so the full distance is computed only where neither is good enough.
     """
-    longer = F.greatest(F.length(first), F.length(second))
-    allowed = F.floor(longer * (1 - least) + 1e-6).cast("int")
-    by_word = _distance_in_parts(F.split(first, " "), F.split(second, " "), gap=1)
+    one, other = F.split(first, " "), F.split(second, " ")
+    is_wordier = F.array_size("_one") >= F.array_size("_other")
+    more, fewer = F.col("_more"), F.col("_fewer")
+    # Surplus words are taken out where the lines first differ in two words running.
+    marks = F.zip_with(more, fewer, lambda a, b: F.when(a == b, "=").otherwise("x"))
+    parting = F.instr(F.concat(F.array_join(marks, ""), F.lit("xx")), "xx")
+    steps = [
+        {"_one": one, "_other": other},
+        {
+            "_more": F.when(is_wordier, F.col("_one")).otherwise(F.col("_other")),
+            "_fewer": F.when(is_wordier, F.col("_other")).otherwise(F.col("_one")),
+        },
+        {"_at": F.least(parting, F.array_size(fewer) + 1)},
+    ]
+    gaps = F.array_repeat(F.lit(None), F.array_size(more) - F.array_size(fewer))
+    before, after = F.slice(fewer, 1, F.col("_at") - 1), F.slice(fewer, "_at", F.array_size(fewer))
+    by_word = _distance_in_parts(more, F.concat(before, gaps, after), gap=1)
     piece = F.lit(f"(?s).{{1,{_PIECE_CHARS}}}")
     pieces = (F.regexp_extract_all(text, piece, 0) for text in (first, second))
-    return (
+
+    longer = F.greatest(F.length(first), F.length(second))
+    allowed = F.floor(longer * (1 - least) + 1e-6).cast("int")
+    verdict = (
         F.when(F.abs(F.length(first) - F.length(second)) > allowed, False)
         .when(by_word <= allowed, True)
         .when((longer > _PIECE_CHARS) & (_distance_in_parts(*pieces, gap=0) <= allowed), True)
         .otherwise(F.call_function("levenshtein", first, second, allowed) >= 0)
     )
+    prepared = reduce(lambda frame, columns: frame.withColumns(columns), steps, pairs)
+    return prepared.select(*pairs.columns, verdict.alias("is_similar"))
 
 
 def _majority(tallies: str) -> Column:
