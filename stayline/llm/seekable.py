@@ -7,6 +7,8 @@ frames. With the table, a reader goes straight to one frame and checks it.
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import BinaryIO
 
 import numpy as np
@@ -14,6 +16,8 @@ import pyarrow as pa
 import xxhash
 import zstandard
 
+from stayline.llm.ragged import offsets_of
+
 # Magic numbers, flag and layouts of the format. The notes use another of the skippable numbers.
 _TABLE_MAGIC = 0x184D2A5E
 _NOTES_MAGIC = 0x184D2A50
@@ -23,6 +27,8 @@ _SKIPPABLE_HEADER = struct.Struct("<II")
 _FOOTER = struct.Struct("<IBI")
 _ENTRY = np.dtype([("stored_bytes", "<u4"), ("content_bytes", "<u4"), ("checksum", "<u4")])
 
+_BYTES_PER_READ = 4 * 2**20
+
 
 class CorruptFileError(ValueError):
     """A file is cut short, or a part of it does not match its checksum."""
@@ -54,36 +60,38 @@ class FrameWriter:
 
 
 class FrameReader:
-    """Reads the parts of a file that it is asked for, and no others."""
+    """Reads a file's seek table and ``notes``, and then only the frames that it is asked for."""
 
     def __init__(self, file: pa.NativeFile, name: str) -> None:
         self._file, self._name = file, name
         self._decompressor = zstandard.ZstdDecompressor()
-
-    def seek_table(self) -> tuple[np.ndarray, bytes]:
-        """The ``stored_bytes``, ``content_bytes`` and ``checksum`` of each frame; the notes."""
-        footer_at = self._file.size() - _FOOTER.size
+        footer_at = file.size() - _FOOTER.size
         self._expect(footer_at >= 0, "no footer")
-        count, flags, magic = _FOOTER.unpack(self._file.read_at(_FOOTER.size, footer_at))
+        count, flags, magic = _FOOTER.unpack(file.read_at(_FOOTER.size, footer_at))
         table_at = footer_at - count * _ENTRY.itemsize
         is_ours = (flags, magic) == (_HAS_CHECKSUMS, _SEEKABLE_MAGIC)
         self._expect(is_ours and count > 0 and table_at > 0, "no seek table")
-        entries = np.frombuffer(self._file.read_at(count * _ENTRY.itemsize, table_at), _ENTRY)
-        frames_end = table_at - _SKIPPABLE_HEADER.size
-        self._expect(entries["stored_bytes"].sum() == frames_end, "frame sizes do not add up")
-        notes_bytes = int(entries["stored_bytes"][-1]) - _SKIPPABLE_HEADER.size
-        notes = self._file.read_at(notes_bytes, frames_end - notes_bytes)
-        return entries[:-1], self._decompress(notes)
-
-    def frames(self, position: int, sizes: list[int], checksums: list[int]) -> list[bytes]:
-        """The checked contents of frames that follow each other, fetched in one read."""
-        stored = memoryview(self._file.read_at(sum(sizes), position))
-        contents = []
-        for size, checksum in zip(sizes, checksums):
-            contents.append(self._decompress(stored[:size]))
-            self._expect(_checksum(contents[-1]) == checksum, "a frame fails its checksum")
-            stored = stored[size:]
-        return contents
+        self._entries = np.frombuffer(file.read_at(count * _ENTRY.itemsize, table_at), _ENTRY)
+        self.positions = offsets_of(self._entries["stored_bytes"]).tolist()
+        notes_at, end = self.positions[-2] + _SKIPPABLE_HEADER.size, self.positions[-1]
+        self._expect(end + _SKIPPABLE_HEADER.size == table_at, "frame sizes do not add up")
+        self.notes = self._decompress(file.read_at(end - notes_at, notes_at))
+        self.content_sizes = self._entries["content_bytes"][:-1]
+
+    def frames(self, numbers: Sequence[int]) -> Iterator[bytes]:
+        """The checked contents of frames, by ascending number. Those that touch share a read."""
+
+        def read_of(place: int) -> tuple[int, int]:
+            return numbers[place] - place, self.positions[numbers[place]] // _BYTES_PER_READ
+
+        for _, places in groupby(range(len(numbers)), read_of):
+            run = [numbers[place] for place in places]
+            first, end = self.positions[run[0]], self.positions[run[-1] + 1]
+            stored = memoryview(self._file.read_at(end - first, first))
+            for size, _, checksum in self._entries[run].tolist():
+                content, stored = self._decompress(stored[:size]), stored[size:]
+                self._expect(_checksum(content) == checksum, "a frame fails its checksum")
+                yield content
 
     def _decompress(self, frame: bytes | memoryview) -> bytes:
         try:

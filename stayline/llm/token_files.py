@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from itertools import chain, groupby
+from contextlib import contextmanager
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm.corpus import id_and_text, one_row_per_id
-from stayline.llm.ragged import offsets_of
 from stayline.llm.seekable import FrameReader, FrameWriter
 from stayline.llm.tasks import Batches, in_batches, map_batches, text_chunks
 from stayline.llm.tokens import ENCODE_BYTES, encoder_for, read_tokenizer
@@ -33,11 +33,9 @@ from stayline.sources import files
 from stayline.sources.workspace import Scratch
 
 _DOCS_PER_SHARD = 2**18
-_TOKENS_PER_READ = 2**20
 _SHARDS = pa.schema({"file": pa.string(), "n_docs": pa.int64(), "n_tokens": pa.int64()})
 _DOCUMENT = {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()}
-_FRAME = {"position": pa.int64(), "stored_bytes": pa.int64(), "checksum": pa.int64()}
-_INDEX = pa.schema(_DOCUMENT | {"file": pa.string(), "id_bytes": pa.int64()} | _FRAME)
+_INDEX = pa.schema(_DOCUMENT | {"file": pa.string(), "frame_no": pa.int64()})
 _TOKENS = pa.schema(_DOCUMENT | {"token_ids": pa.binary()})
 
 
@@ -101,31 +99,34 @@ def read_token_files(
         (little-endian, 32 bits each).
     """
     uri = files.full_uri(spark, f"{folder}/shards")
-    index = read_token_index(spark, folder)
+    shards = _shards(spark, folder)
     if wanted is not None:
-        index = with_keys_of(index, wanted, ["doc_id"]).sortWithinPartitions("file", "position")
+        found = with_keys_of(read_token_index(spark, folder), wanted, ["doc_id"]).groupBy("file")
+        shards = shards.join(found.agg(F.collect_list("frame_no").alias("frame_nos")), "file")
 
     def fetch(batches: Batches) -> Batches:
-        entries = (entry for batch in batches for entry in batch.to_pylist())
-        for name, of_file in groupby(entries, lambda entry: entry["file"]):
-            with _open_shard(uri, name) as file:
-                reader = FrameReader(file, name)
-                for run in _adjacent_runs(of_file):
-                    yield from in_batches(_read_run(reader, run), _TOKENS)
+        rows = (_read_shard(uri, **shard) for batch in batches for shard in batch.to_pylist())
+        return in_batches(chain.from_iterable(rows), _TOKENS)
 
-    return map_batches(index, fetch, _TOKENS)
+    return map_batches(shards, fetch, _TOKENS)
 
 
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``start``, ``n_tokens`` and frame, from the ends of the shards alone."""
+    """Each document's ``start``, ``n_tokens``, ``file`` and ``frame_no``, from the seek tables."""
     uri = files.full_uri(spark, f"{folder}/shards")
 
-    def list_frames(batches: Batches) -> Batches:
+    def entries(batches: Batches) -> Iterator[tuple]:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
-            yield _shard_index(uri, shard["file"], shard["start"])
+            with _open_shard(uri, shard["file"]) as reader:
+                for frame_no, document in enumerate(_documents(reader, shard["start"])):
+                    yield *document, shard["file"], frame_no
 
+    return map_batches(_shards(spark, folder), lambda b: in_batches(entries(b), _INDEX), _INDEX)
+
+
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
-    return map_batches(manifest.repartition(shuffle_partitions(spark)), list_frames, _INDEX)
+    return manifest.repartition(shuffle_partitions(spark))
 
 
 def _write_shard(
@@ -147,43 +148,27 @@ def _write_shard(
     return name, len(doc_ids), n_tokens
 
 
-def _open_shard(uri: str, name: str) -> pa.NativeFile:
+@contextmanager
+def _open_shard(uri: str, name: str) -> Iterator[FrameReader]:
     file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(f"{path}/{name}")
-
-
-def _shard_index(uri: str, name: str, start: int) -> pa.RecordBatch:
-    with _open_shard(uri, name) as file:
-        frames, raw_notes = FrameReader(file, name).seek_table()
-    notes = json.loads(raw_notes)
-    n_tokens = frames["content_bytes"].astype(np.int64) // notes["id_bytes"]
-    columns = {
-        "doc_id": notes["doc_ids"],
-        "start": start + offsets_of(n_tokens)[:-1],
-        "n_tokens": n_tokens,
-        "file": [name] * len(frames),
-        "id_bytes": [notes["id_bytes"]] * len(frames),
-        "position": offsets_of(frames["stored_bytes"])[:-1],
-        "stored_bytes": frames["stored_bytes"].astype(np.int64),
-        "checksum": frames["checksum"].astype(np.int64),
-    }
-    return pa.record_batch(columns, schema=_INDEX)
-
-
-def _adjacent_runs(entries: Iterator[dict]) -> Iterator[list[dict]]:
-    """Index entries in runs of frames that touch, each small enough for one read."""
-    run, end, tokens = [], None, 0
-    for entry in entries:
-        if run and (entry["position"] != end or tokens >= _TOKENS_PER_READ):
-            yield run
-            run, tokens = [], 0
-        run.append(entry)
-        end, tokens = entry["position"] + entry["stored_bytes"], tokens + entry["n_tokens"]
-    yield run
-
-
-def _read_run(reader: FrameReader, run: list[dict]) -> Iterator[tuple]:
-    sizes, checksums = ([entry[name] for entry in run] for name in ("stored_bytes", "checksum"))
-    for entry, content in zip(run, reader.frames(run[0]["position"], sizes, checksums)):
-        ids = np.frombuffer(content, f"<u{entry['id_bytes']}").astype("<u4")
-        yield entry["doc_id"], entry["start"], len(ids), ids.tobytes()
+    with file_system.open_input_file(f"{path}/{name}") as file:
+        yield FrameReader(file, name)
+
+
+def _documents(reader: FrameReader, start: int) -> list[tuple[int | None, int, int]]:
+    """The id, start and number of tokens of each of a shard's documents."""
+    notes = json.loads(reader.notes)
+    n_tokens = (reader.content_sizes // notes["id_bytes"]).tolist()
+    return list(zip(notes["doc_ids"], accumulate(n_tokens, initial=start), n_tokens))
+
+
+def _read_shard(
+    uri: str, file: str, start: int, frame_nos: list[int] | None = None
+) -> Iterator[tuple]:
+    with _open_shard(uri, file) as reader:
+        documents = _documents(reader, start)
+        asked = range(len(documents)) if frame_nos is None else sorted(frame_nos)
+        for frame_no, content in zip(asked, reader.frames(asked)):
+            doc_id, first_token, n_tokens = documents[frame_no]
+            ids = np.frombuffer(content, f"<u{len(content) // n_tokens}")
+            yield doc_id, first_token, n_tokens, ids.astype("<u4").tobytes()
