@@ -3,35 +3,26 @@
 1. A document with too many shingles that no other has cannot reach the required overlap with any.
    A part of the hash range proves that for most of a corpus; whatever it leaves open goes on.
 2. Of documents with equal sets, one stands for all.
-3. Two similar sets share a shingle among the rarest few of each. Such a shingle sends a set to the
-   cell of the first document that holds it, so near copies meet in one cell or a few.
-4. Large cells are cut into blocks. A task indexes one block and searches it for each set of another
-   by DivideSkip. It reports link counts and a spanning forest, never the pairs.
+3. The remaining sets meet their possible partners in ``cells``, where a T-occurrence search keeps
+   those that reach the required overlap.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.components import connected_components
+from stayline.llm.cells import cell_visits, connecting_links, every_link
 from stayline.llm.corpus import id_and_text, one_row_per_id
-from stayline.llm.divide_skip import InvertedIndex
-from stayline.llm.ragged import Ragged
-from stayline.llm.shingles import shingled
-from stayline.operators.balance import shuffle_partitions, spread
+from stayline.llm.shingles import holders_of, shingled
+from stayline.operators.balance import spread
 from stayline.sources.workspace import Scratch, materialize
 
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 2**19
 
-
-def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Link the documents whose shingle sets have at least the threshold's Jaccard similarity.
 
     No link is missed, and the comparison is in integers, so a pair exactly at the threshold links.
@@ -47,12 +38,40 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
         One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links
         lead to, or its own) and ``n_links`` (the documents that it links with directly).
     """
+    return _self_join(docs, shingle_words, threshold, every_link)
+
+
+def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The result of ``jaccard_join`` without ``n_links``.
+
+    Counting the links in a crowd of different near copies takes a look at each. This skips those
+    between documents already known to be connected, and so stays linear on such a crowd.
+    """
+    return _self_join(docs, shingle_words, threshold, connecting_links).drop("n_links")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Of each of the ``jaccard_groups``, the document with the least id, with all its columns.
+
+    Rows that share an id count once, and rows without an id stay.
+    """
+    groups = jaccard_groups(docs, shingle_words, threshold)
+    later = groups.where("doc_id != component_id").select("doc_id")
+    docs = one_row_per_id(docs)
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+
+
+def _self_join(
+    docs: DataFrame, shingle_words: int, threshold: float, find_links: Callable[..., DataFrame]
+) -> DataFrame:
     least = Fraction(threshold).limit_denominator(10**6)
     if shingle_words < 1 or not 0 < least <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    docs = one_row_per_id(spread(id_and_text(docs)).where("doc_id IS NOT NULL"))
+    docs = one_row_per_id(id_and_text(docs).where("doc_id IS NOT NULL"))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        members = _screen(docs, shingle_words, least, scratch)
+        members = _screen(spread(docs), shingle_words, least, scratch)
         open_members = members.where("may_link")
         classes = scratch.store(
             open_members.groupBy("digest").agg(
@@ -60,31 +79,17 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
             )
         )
         sets = scratch.store(shingled(docs.join(classes, "doc_id", "left_semi"), shingle_words))
-        routes = _routes(sets, least, scratch).join(classes.drop("digest"), "doc_id")
-        found = scratch.store(_search(sets.drop("digest").join(routes, "doc_id"), least))
-        outcomes = scratch.store(_class_outcomes(classes, found, scratch))
+        weighted = sets.select("doc_id", "shingles").join(classes.drop("digest"), "doc_id")
+        found, labels = find_links(cell_visits(sets, least, scratch), weighted, least, scratch)
 
-        grouped = open_members.join(outcomes, "digest")
+        outcomes = scratch.store(_class_outcomes(classes, found, labels, scratch))
         alone = members.where("NOT may_link").withColumns(
             {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
         )
-        everyone = grouped.unionByName(alone)
+        everyone = open_members.join(outcomes, "digest").unionByName(alone)
         return materialize(everyone.select("doc_id", "n_shingles", "component_id", "n_links"))
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """Of each of the ``jaccard_groups``, the document with the least id, with all its columns.
-
-    Rows that share an id count once, and rows without an id stay.
-    """
-    groups = jaccard_groups(docs, shingle_words, threshold)
-    later = groups.where("doc_id != component_id").select("doc_id")
-    docs = one_row_per_id(docs)
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
-
-
 def _screen(docs: DataFrame, shingle_words: int, least: Fraction, scratch: Scratch) -> DataFrame:
     """Every document's set size and digest, and whether it ``may_link``.
 
@@ -93,108 +98,18 @@ def _screen(docs: DataFrame, shingle_words: int, least: Fraction, scratch: Scrat
     """
     with Scratch(docs.sparkSession, "screen") as passing:
         sets = passing.store(shingled(docs, shingle_words, 2 * (1 - least)))
-        holders = _holders(sets).where("frequency = 1")
-        own = holders.groupBy(F.col("cell").alias("doc_id")).agg(F.count("*").alias("own"))
+        holders = holders_of(sets, "doc_id").where("frequency = 1")
+        own = holders.groupBy("doc_id").agg(F.count("*").alias("own"))
         shareable = F.col("n_shingles") - F.coalesce("own", F.lit(0))
         enough = shareable * least.denominator >= F.col("n_shingles") * least.numerator
         screened = sets.join(own, "doc_id", "left").withColumn("may_link", enough & (shareable > 0))
         return scratch.store(screened.select("doc_id", "n_shingles", "digest", "may_link"))
 
 
-def _holders(sets: DataFrame) -> DataFrame:
-    """For each shingle, how many documents hold it, and the first of them."""
-    postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    return postings.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), F.min("doc_id").alias("cell")
-    )
-
-
-def _routes(sets: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
-    """For each set, the ascending ``cells`` where it may find a link, and its shared shingles."""
-    shared = scratch.store(_holders(sets).where("frequency > 1"))
-    postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    runs = postings.join(shared, "shingle").groupBy("doc_id", "n_shingles", "frequency", "cell")
-    # The rarest shingle that two sets share is followed, in both, by all the others that they do.
-    from_the_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("cell"))
-    reaches = runs.count().withColumn("reach", F.sum("count").over(from_the_commonest))
-    enough = F.col("reach") * least.denominator >= F.col("n_shingles") * least.numerator
-    visits = reaches.where(enough).groupBy("doc_id", "n_shingles", "cell")
-    visits = scratch.store(visits.agg(F.max("reach").alias("reach")))
-
-    load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    cells = visits.groupBy("cell").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-    cells = scratch.store(cells.where("size > 1").drop("size"))
-    return (
-        visits.join(cells, "cell")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("cells"),
-            F.max("reach").alias("reach"),
-        )
-    )
-
-
-def _search(routed: DataFrame, least: Fraction) -> DataFrame:
-    """For each set and task: the ``root`` of the set's tree there, and its ``links`` found."""
-    visits = routed.select("*", F.posexplode("cells").alias("visit_no", "visit")).withColumns(
-        {
-            "cell": F.col("visit.cell"),
-            "block": F.pmod(F.xxhash64("doc_id"), F.col("visit.blocks")),
-            "earlier_cells": F.slice("cells.cell", 1, F.col("visit_no")),
-        }
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("visit.blocks") - 1))
-    meetings = visits.withColumn("other", other).select(
-        F.struct("cell", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-        (F.col("block") <= F.col("other")).alias("is_indexed"),
-        (F.col("block") >= F.col("other")).alias("is_query"),
-        *("doc_id", "copies", "n_shingles", "reach", "earlier_cells", "shingles"),
-    )
-    # The work far exceeds the bytes, so the partitions must not be merged for being small.
-    dealt = meetings.repartition(shuffle_partitions(routed.sparkSession), "meeting")
-    return dealt.groupBy("meeting").applyInArrow(
-        lambda meeting: _search_meeting(least, meeting), "doc_id long, root long, links long"
-    )
-
-
-def _search_meeting(least: Fraction, meeting: pa.Table) -> pa.Table:
-    """Search one block for the sets of another, or for its own."""
-    doc_ids, copies, sizes, reaches, is_indexed, is_query = (
-        meeting[name].to_numpy()
-        for name in ("doc_id", "copies", "n_shingles", "reach", "is_indexed", "is_query")
-    )
-    sets = Ragged.from_arrow(meeting["shingles"].combine_chunks())
-    earlier_cells = meeting["earlier_cells"].to_pylist()
-    indexed = np.flatnonzero(is_indexed)
-    index = InvertedIndex(sets.take(indexed))
-    visitors = defaultdict(list)
-    for set_no, row in enumerate(indexed):
-        for cell in earlier_cells[row]:
-            visitors[cell].append(set_no)
-
-    roots, links = doc_ids.copy(), np.zeros(len(doc_ids), np.int64)
-    for row in np.flatnonzero(is_query):
-        both = (sizes[indexed] + sizes[row]) * least.numerator
-        required = -(-both // (least.numerator + least.denominator))
-        allowed = required <= np.minimum(reaches[indexed], reaches[row])
-        # A pair is looked at once: in the first cell that both visit, and from one side.
-        if is_indexed[row]:
-            allowed &= indexed < row
-        for cell in earlier_cells[row]:
-            allowed[visitors[cell]] = False
-        if allowed.any():
-            set_nos, overlaps = index.search(sets[row], required[allowed].min(), allowed)
-            partners = indexed[set_nos[overlaps >= required[set_nos]]]
-            links[row] += copies[partners].sum()
-            links[partners] += copies[row]
-            joined = roots[np.append(partners, row)]
-            roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"doc_id": doc_ids, "root": roots, "links": links}).filter(links > 0)
-
-
-def _class_outcomes(classes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+def _class_outcomes(
+    classes: DataFrame, found: DataFrame, labels: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the documents with each ``digest``."""
-    labels = connected_components(found.select("doc_id", "root"), scratch)
     firsts = scratch.store(labels.groupBy("component").agg(F.min("node").alias("first")))
     linked = labels.join(firsts, "component").select(F.col("node").alias("doc_id"), "first")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayline.llm.ragged import GOLDEN, Ragged, mix, offsets_of, ranges
 from stayline.llm.tasks import Batches, map_batches, text_chunks
@@ -39,6 +40,14 @@ def shingled(docs: DataFrame, size: int, hash_share: float = 1.0) -> DataFrame:
     return map_batches(docs, to_sets, _SETS)
 
 
+def holders_of(sets: DataFrame, first: str) -> DataFrame:
+    """Each ``shingle`` with its ``frequency`` among the sets and, as ``first``, their least id."""
+    postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    return postings.groupBy("shingle").agg(
+        F.count("*").alias("frequency"), F.min("doc_id").alias(first)
+    )
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Ragged:
     """The ascending 64-bit hashes of each text's distinct runs of ``size`` words.
 
