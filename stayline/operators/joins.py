@@ -28,11 +28,11 @@ class Lookup:
         self._table, self._key = materialize(table), list(key)
         as_text = F.octet_length(F.struct("*").cast("string"))
         row_bytes = as_text + _BYTES_PER_FIELD * len(table.columns)
-        self._is_small = self._table.agg(sum_or_zero(row_bytes)).first()[0] <= BROADCAST_BYTES
+        self.is_small = self._table.agg(sum_or_zero(row_bytes)).first()[0] <= BROADCAST_BYTES
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """The facts joined to the table; ``how`` is as for ``salted_join``."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self._table), self._key, how)
         return salted_join(facts, self._table, self._key, how)
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stayline.session import session_settings
 from stayline.sources import files
@@ -14,6 +18,7 @@ from stayline.sources import files
 _SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _setup = threading.Lock()
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master.partition("[")[0] != "local":
+    if not master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
     return tempfile.mkdtemp(prefix="stayline-")
 
@@ -43,7 +48,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, keeping its partitions and their row order."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _made_in_block.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+def measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """``materialize``, with some aggregates over all rows taken in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(f"_{no}") for no, aggregate in enumerate(aggregates))
+    stored = materialize(frame.observe(observation, *named))
+    return stored, [observation.get[f"_{no}"] for no in range(len(aggregates))]
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, what was materialized in it. No such frame may leave it."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)
 
 
 class Scratch:
@@ -60,8 +94,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, location = files.locate(self._spark, self._folder)
-        file_system.delete(location, True)
+        _remove_own(self._spark, self._folder)
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once, as a table whose size Spark knows and whose columns it can prune.

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from itertools import repeat
 from pathlib import Path
 from typing import Any
 
@@ -14,8 +15,13 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stayline.plans.catalog import all_queries, plain_sql
+from stayline.sources.files import list_names
+from stayline.sources.schemas import TABLE_SCHEMAS
+from stayline.sources.tables import small_table
+from stayline.sources.workspace import shared_folder
 
 Record = dict[str, Any]
 
@@ -47,6 +53,17 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shared_entries(spark: SparkSession) -> set[str]:
+    return set(list_names(spark, shared_folder(spark)))
+
+
+def table_of(spark: SparkSession, name: str, **columns: Sequence) -> DataFrame:
+    """A declared table with the given columns filled and the others null."""
+    names = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+    records = zip(*(columns.get(column, repeat(None)) for column in names))
+    return small_table(spark, records, TABLE_SCHEMAS[name])
+
+
 def table_rows(data_dir: str, name: str) -> list[Record]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
