@@ -17,8 +17,6 @@ from stayline.operators.reshape import by_name, stack
 from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources import files
 
-MAX_LEVELS = 10_000
-
 # The underscore hides the file from Spark, so it can lie among a table's Parquet files.
 _FILE_NAME = "_encoding.json"
 
@@ -76,10 +74,10 @@ class Encoding:
     @classmethod
     def fit(cls, customers: DataFrame, roles: ColumnRoles = TELECOM) -> Encoding:
         """Learn the levels in one scan. Fails rather than dropping any if there are too many."""
-        found = _level_counts(customers, roles).take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
+        found = _level_counts(customers, roles).take(roles.max_levels + 1)
+        if len(found) > roles.max_levels:
             widest = Counter(row.column_name for row in found).most_common(1)[0][0]
-            raise ValueError(f"over {MAX_LEVELS} levels to one-hot encode; is {widest} free text?")
+            raise ValueError(f"more levels than max_levels to encode; is {widest} free text?")
         levels = {
             column: sorted(row.level_value for row in found if row.column_name == column)
             for column in roles.encoded

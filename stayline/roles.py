@@ -29,6 +29,8 @@ class ColumnRoles:
         addons: Optional services; counted when ``Yes``, and one-hot encoded.
         segments: The (title, column) dimensions by which churn is reported.
         exported: The fields of a raw CSV export, in their order. Those without a role load as text.
+        max_levels: The most levels that the encoded attributes may have together. More are an
+            error, as they usually mean that free text was taken for a category.
     """
 
     customer_id: str = "customer_id"
@@ -63,6 +65,7 @@ class ColumnRoles:
         ("Internet Service", "internet_service"),
     )
     exported: tuple[str, ...] = CUSTOMER_COLUMNS
+    max_levels: int = 10_000
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> ColumnRoles:

@@ -87,6 +87,19 @@ def test_scores_too_crowded_for_the_histogram_are_ranked_exactly(spark):
     assert [row.roc_auc for row in auc.binned_auc(crowded, ["week"]).collect()] == [1.0, 1.0]
 
 
+def test_only_the_crowded_group_is_ranked_exactly(spark, monkeypatch):
+    outcomes = spark.range(200).selectExpr(
+        "nullif(id % 2, 0) AS week",
+        "if(id % 2 = 0, 0.5D + id / 1e9, id / 200) AS score",
+        "int(id >= 100) AS label",
+    )
+    exact, ranked = auc.roc_auc, []
+    monkeypatch.setattr(auc, "roc_auc", lambda some, by: ranked.append(some) or exact(some, by))
+    result = auc.binned_auc(outcomes, ["week"]).select("week", "roc_auc")
+    assert dict(result.collect()) == {None: 1.0, 1: 1.0}
+    assert ranked[0].groupBy("week").count().collect() == [(None, 100)]
+
+
 def test_bootstrap_interval_agrees_with_the_delong_error(spark, data_dir):
     labels, scores = outcomes(data_dir)
     wins = (np.sign(scores[labels == 1, None] - scores[None, labels == 0]) + 1) / 2
