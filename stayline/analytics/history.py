@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +38,14 @@ def record_versions(
     )
 
 
-def notices_after_changes(customers: DataFrame, updates: DataFrame, days: int = 30) -> DataFrame:
+def notices_after_changes(
+    customers: DataFrame, updates: DataFrame, days: int = 30, observed_until: datetime | None = None
+) -> DataFrame:
     """For each kind of account change, the share of customers who gave notice within ``days``.
 
     A customer counts once per kind, from its first such change, and only if it had neither left
-    nor given notice by then.
+    nor given notice by then. A change whose days have not all passed at ``observed_until``, by
+    default the feed's last instant, would bias the rate and is only counted in ``open_count``.
     """
     record = F.struct(
         "contract",
@@ -69,15 +73,20 @@ def notices_after_changes(customers: DataFrame, updates: DataFrame, days: int =
         .agg(F.min("changed_at").alias("changed_at"))
     )
     wait = F.unix_micros("notice_at") - F.unix_micros("changed_at")
-    noticed = F.count_if(wait <= days * MICROS_PER_DAY)
+    end = F.lit(observed_until) if observed_until else updates.agg(F.max("changed_at")).scalar()
+    watched_for = F.unix_micros(end) - F.unix_micros("changed_at")
+    is_open = F.col("watched_for") < days * MICROS_PER_DAY
+    observed, noticed = F.count_if(~is_open), F.count_if(~is_open & (wait <= days * MICROS_PER_DAY))
     return (
         firsts.join(_first_notices(updates), "customer_id", "left")
         .where(wait.isNull() | (wait > 0))
+        .withColumn("watched_for", watched_for)
         .groupBy("change_kind")
         .agg(
-            F.count("*").alias("customer_count"),
+            observed.alias("customer_count"),
             noticed.alias("noticed_count"),
-            (noticed / F.count("*")).alias("notice_rate"),
+            F.try_divide(noticed, observed).alias("notice_rate"),
+            F.count_if(is_open).alias("open_count"),
         )
     )
 

@@ -18,7 +18,9 @@ kinds AS (
     FROM records WHERE was.churn IS DISTINCT FROM 'Yes'
 ),
 firsts AS (
-    SELECT customer_id, change_kind, min(changed_at) AS changed_at
+    SELECT customer_id, change_kind, min(changed_at) AS changed_at,
+        min(changed_at) + INTERVAL 720 HOURS > (SELECT max(changed_at) FROM subscriber_updates)
+            AS is_open
     FROM (UNPIVOT kinds ON COLUMNS(* EXCLUDE (customer_id, changed_at))
         INTO NAME change_kind VALUE happened)
     WHERE happened GROUP BY ALL
@@ -27,9 +29,10 @@ notices AS (
     SELECT customer_id, min(changed_at) AS notice_at FROM subscriber_updates
     WHERE churn = 'Yes' AND change_type <> 'delete' GROUP BY customer_id
 )
-SELECT change_kind, count(*) AS customer_count,
-    count(*) FILTER (notice_at <= changed_at + INTERVAL 720 HOURS) AS noticed_count,
-    noticed_count / customer_count AS notice_rate
+SELECT change_kind, count(*) FILTER (NOT is_open) AS customer_count,
+    count(*) FILTER (NOT is_open AND notice_at <= changed_at + INTERVAL 720 HOURS) AS noticed_count,
+    noticed_count / nullif(customer_count, 0) AS notice_rate,
+    count(*) FILTER (is_open) AS open_count
 FROM firsts LEFT JOIN notices USING (customer_id)
 WHERE notice_at IS NULL OR notice_at > changed_at
 GROUP BY change_kind
