@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.customers import is_deletion
@@ -23,16 +23,21 @@ class CustomerTable:
         spark: The session.
         path: Where the table is kept.
         attributes: The attributes to keep, if not all are needed.
+        shelf: As for ``ChangeLog``, if single customers are to be looked up.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, attributes: Sequence[str] = ATTRIBUTES
+        self,
+        spark: SparkSession,
+        path: str,
+        attributes: Sequence[str] = ATTRIBUTES,
+        shelf: Column | None = None,
     ) -> None:
         self._columns = ["customer_id", *attributes]
         record = ", ".join(f"{name} {ATTRIBUTE_TYPES[name]}" for name in attributes)
         change = "changed_at timestamp, update_id bigint, is_deleted boolean"
         schema = f"customer_id string, {record}, {change}"
-        self.log = ChangeLog(spark, path, schema, ["customer_id"], UPDATE_ORDER)
+        self.log = ChangeLog(spark, path, schema, ["customer_id"], UPDATE_ORDER, shelf)
 
     def start_from(self, customers: DataFrame) -> None:
         """Store an extract as the records that every update is newer than; only the first time."""
@@ -54,14 +59,14 @@ class CustomerTable:
         self.log.upsert(self.entries_of(updates))
         self.log.compact_if_due()
 
-    def customers_in(self, entries: DataFrame) -> DataFrame:
-        """The customers who remain according to some entries, with their ``last_update_id``."""
-        remaining = self.log.resolve(entries).where(~F.col("is_deleted"))
+    def customers_in(self, resolved: DataFrame) -> DataFrame:
+        """The customers who remain by their deciding entries, with their ``last_update_id``."""
+        remaining = resolved.where(~F.col("is_deleted"))
         return remaining.select(*self._columns, F.col("update_id").alias("last_update_id"))
 
     def read(self) -> DataFrame:
         """The stored table."""
-        return self.customers_in(self.log.entries())
+        return self.customers_in(self.log.read())
 
 
 def merge_feed(customers: DataFrame, updates: DataFrame, path: str, batches: int = 3) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayline.operators.joins import Lookup
 from stayline.operators.reshape import latest
 from stayline.sources import files
 from stayline.sources.versions import FULL, Version, VersionedFolder
@@ -18,6 +19,9 @@ BATCHES_BEFORE_COMPACTION = 32
 _MOST_BATCHES = 1024
 _GROWTH_BEFORE_COMPACTION = 0.25
 _CHANGES = "changes"
+_SHELF = "shelf_no"
+_MOST_SHELVES_NAMED = 512
+_PAGE_ROWS = 1024
 
 
 class ChangeLog:
@@ -34,6 +38,9 @@ class ChangeLog:
         schema: Its columns.
         key: The columns that identify a row.
         order: The columns that decide between rows of one key. Without any, such rows are copies.
+        shelf: A whole number that rows which are read together have in common, such as their day
+            or a hash of their customer. Files are sorted by it, so that a reader who asks only for
+            the ``shelves_of`` a batch skips the other Parquet pages.
     """
 
     def __init__(
@@ -43,12 +50,14 @@ class ChangeLog:
         schema: StructType | str,
         key: Sequence[str],
         order: Sequence[str] = (),
+        shelf: Column | None = None,
     ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._order = list(order)
+        self._shelf = shelf
         self._size_of = cache(partial(files.size_of, spark))
 
     @property
@@ -74,24 +83,51 @@ class ChangeLog:
         return latest(rows, self._key, self._order) if self._order else rows.distinct()
 
     def read(self) -> DataFrame:
-        """The table: one row per key."""
-        return self.resolve(self.entries())
+        """The table: one row per key.
 
-    def entries(self) -> DataFrame:
-        """The stored rows before ``resolve``, so that a reader can pick its keys out first."""
-        return self._scan(self._live())
+        While the changed keys are few enough to broadcast, the snapshot's other rows pass straight
+        through, without a shuffle.
+        """
+        live = self._live()
+        if len(live) <= 1:
+            return self._scan(live)
+        if live[0].tag == FULL:
+            snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+            # Keys that share a hash are merely resolved as well, and a null key has a hash too.
+            hashed = F.xxhash64(*self._key).alias("key_hash")
+            changed = Lookup(changes.select(hashed).distinct(), ["key_hash"])
+            if changed.is_small:
+                untouched, touched = (
+                    changed.join_to(snapshot.select("*", hashed), how).drop("key_hash")
+                    for how in ("left_anti", "left_semi")
+                )
+                return untouched.unionByName(self.resolve(touched.unionByName(changes)))
+        return self.resolve(self._scan(live))
+
+    def entries(self, shelves: Column | None = None) -> DataFrame:
+        """The stored rows before ``resolve``: all, or those on some shelves."""
+        return self._scan(self._live(), shelves)
+
+    def shelves_of(self, rows: DataFrame) -> Column:
+        """A filter for the shelves on which these rows belong; for many, the span of them."""
+        numbers = rows.select(self._shelf.cast("long").alias(_SHELF))
+        named = sorted(no for (no,) in numbers.distinct().take(_MOST_SHELVES_NAMED + 1))
+        if len(named) > _MOST_SHELVES_NAMED:
+            return F.col(_SHELF).between(*numbers.agg(F.min(_SHELF), F.max(_SHELF)).first())
+        return F.expr(_one_of(named) if named else "false")
 
     def split_at(self, position: int) -> tuple[DataFrame, DataFrame]:
-        """``entries`` as they were at a position, and those upserted since.
+        """The entries up to a position that share a shelf with later ones, and the later ones.
 
         The table must not have been compacted with later batches in it.
         """
         live = self._live()
-        fresh = [part for part in live if part.tag == _CHANGES and part.number > position]
-        return self._scan([part for part in live if part not in fresh]), self._scan(fresh)
+        later = [part for part in live if part.tag == _CHANGES and part.number > position]
+        fresh = self._scan(later)
+        return self._scan(sorted(set(live) - set(later)), self.shelves_of(fresh)), fresh
 
     def compact_if_due(self) -> None:
-        """Fold the batches into a new snapshot, sorted by key so that scans can skip most of it.
+        """Fold the batches into a new snapshot, in which the rows of a shelf lie together.
 
         A large snapshot waits until the batches amount to a fair part of it, which keeps the cost
         of rewriting in proportion to what has been upserted.
@@ -101,7 +137,8 @@ class ChangeLog:
             return
         oldest, *later = (self._size_of(part.path) for part in live)
         if sum(later) >= oldest * _GROWTH_BEFORE_COMPACTION or len(live) > _MOST_BATCHES:
-            self._write(self.read().orderBy(*self._key), FULL)
+            table = self.read()
+            self._write(table if self._shelf is None else self._by_shelf(table), FULL)
             snapshots = [part.number for part in self._folder.versions() if part.tag == FULL]
             # What was live until now stays for readers that are still at it.
             self._folder.discard_own_before(max(snapshots[:-1], default=0))
@@ -111,19 +148,37 @@ class ChangeLog:
         snapshot = max((part.number for part in versions if part.tag == FULL), default=0)
         return [part for part in versions if part.number >= snapshot]
 
+    def _by_shelf(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self._shelf, *self._key)
+
     def _write(self, rows: DataFrame, tag: str) -> DataFrame:
+        rows = rows.select(*self._schema.names)
+        if self._shelf is None:
+            writer = rows.write
+        else:
+            shelved = rows.withColumn(_SHELF, self._shelf.cast("long")).sortWithinPartitions(_SHELF)
+            writer = shelved.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         with self._folder.publish(tag) as folder:
-            rows.select(*self._schema.names).write.parquet(folder)
+            writer.parquet(folder)
         return self._spark.read.schema(self._schema).parquet(folder)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(part.path for part in versions))
+    def _scan(self, versions: Sequence[Version], shelves: Column | None = None) -> DataFrame:
+        stored = StructType([*self._schema]).add(_SHELF, "long")
+        rows = self._spark.read.schema(stored).parquet(*(part.path for part in versions))
+        # Rows that were stored without a shelf could belong on any.
+        wanted = F.lit(True) if shelves is None else shelves | F.col(_SHELF).isNull()
+        return rows.where(wanted).drop(_SHELF)
 
 
-def within_range_of(entries: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The entries between a batch's least and greatest value of a column.
+def _one_of(numbers: Sequence[int]) -> str:
+    """A test for ascending shelf numbers, as a search tree.
 
-    For the first key column, this lets Parquet skip the rest of the history unread.
+    Of a long IN list, Parquet would compare only the two ends with its pages.
     """
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return entries.where(F.col(column).between(least, greatest))
+    if len(numbers) == 1:
+        return f"{_SHELF} = {numbers[0]}"
+    lower, upper = numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]
+    return (
+        f"({_SHELF} <= {lower[-1]} AND {_one_of(lower)}"
+        f" OR {_SHELF} >= {upper[0]} AND {_one_of(upper)})"
+    )

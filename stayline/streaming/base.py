@@ -3,7 +3,8 @@
 Rows of these feeds come weeks late and must still count, so no watermark could ever release them
 from Spark's state store. The jobs keep their state in ``ChangeLog`` tables instead, where it can be
 queried and is compacted. Spark's checkpoint says which files have been read. A micro-batch that is
-run again after a stop upserts the same keys again, which changes nothing.
+run again after a stop upserts the same keys again, which changes nothing. Of the stored state, a
+batch reads only the pages that hold its own customers or days.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayline.functions.numbers import sum_or_zero
+from stayline.functions.numbers import finite, sum_or_zero
 from stayline.operators.reshape import union_all
 from stayline.sources.changelog import ChangeLog
 from stayline.sources.versions import VersionedFolder
-from stayline.sources.workspace import materialize
+from stayline.sources.workspace import materialize, short_lived
+
+UNIT = "unit"
 
 _KEPT_VERSIONS = 10
 
@@ -44,10 +47,15 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on where the last run stopped: ``every`` so often, or until the feed is used up."""
+
+        def take_in(batch: DataFrame, _: int) -> None:
+            with short_lived(self.spark):
+                self.apply(batch)
+
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            feed.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+            feed.writeStream.foreachBatch(take_in)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -85,11 +93,11 @@ class TotalsJob(FeedJob):
 
     @abstractmethod
     def totals_of(self, entries: DataFrame) -> DataFrame:
-        """The group columns, then a count of rows, then other sums, over entries with repeats."""
+        """The group, the ``UNIT``, a count of rows, and other sums, over entries with repeats."""
 
     @abstractmethod
     def figures(self) -> list[Column]:
-        """The report's columns after the group, computed from the sums."""
+        """The report's columns after the group, as aggregates over the sums in each unit."""
 
     def apply(self, batch: DataFrame) -> None:
         self.log.upsert(self.entries_of(batch))
@@ -98,7 +106,7 @@ class TotalsJob(FeedJob):
 
     def read(self) -> DataFrame:
         if not self._totals.versions():
-            return self.totals_of(self.log.entries()).select(*self.group, *self.figures())
+            return self.totals_of(self.log.entries()).groupBy(*self.group).agg(*self.figures())
         return self.spark.read.parquet(self._totals.current().path).drop("sums")
 
     def refresh(self) -> None:
@@ -107,27 +115,43 @@ class TotalsJob(FeedJob):
         if not published:
             totals = self.totals_of(self.log.entries())
         elif int(published[-1].tag) < position:
-            stored = self.spark.read.parquet(published[-1].path).select(*self.group, "sums.*")
+            report = self.spark.read.parquet(published[-1].path)
+            stored = report.select(*self.group, F.inline("sums"))
             totals = self._corrected(stored, *self.log.split_at(int(published[-1].tag)))
         else:
             return
-        sums = F.struct(*totals.columns[len(self.group) :]).alias("sums")
+        sums = F.collect_list(F.struct(*totals.columns[len(self.group) :])).alias("sums")
         with self._totals.publish(str(position)) as folder:
-            totals.select(*self.group, *self.figures(), sums).write.parquet(folder)
+            totals.groupBy(*self.group).agg(*self.figures(), sums).write.parquet(folder)
         self._totals.discard_own_before(self._totals.current().number - _KEPT_VERSIONS)
 
     def _corrected(self, stored: DataFrame, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
         touched = materialize(self.related(earlier, fresh))
-        sums = stored.columns[len(self.group) :]
+        sums = stored.columns[len(self.group) + 1 :]
         withdrawn = self.totals_of(touched).withColumns({name: -F.col(name) for name in sums})
         return (
             union_all([stored, withdrawn, self.totals_of(touched.unionByName(fresh))])
-            .groupBy(*self.group)
+            .groupBy(*self.group, UNIT)
             .agg(*(F.sum(name).alias(name) for name in sums))
             .where(F.col(sums[0]) > 0)
         )
 
 
+def unit_of(amount: str) -> Column:
+    """The power of two in which an amount is summed: 1, unless it is too large for a decimal.
+
+    Sums are kept apart by unit, so a huge amount neither overflows them nor, once it is withdrawn
+    again, leaves a trace in them.
+    """
+    exponent = F.log2(F.greatest(F.abs(finite(F.col(amount))), F.lit(2.0**16))) - 16
+    return F.pow(2.0, 32 * F.floor(exponent / 32))
+
+
 def exact_sum(amount: Column) -> Column:
-    """A sum in decimals, which does not drift however often amounts are added and withdrawn."""
-    return sum_or_zero(amount.cast("decimal(38, 12)"))
+    """A sum of units in decimals, which does not drift as amounts are added and withdrawn."""
+    return sum_or_zero((amount / F.col(UNIT)).try_cast("decimal(38, 12)"))
+
+
+def total_of(exact_sums: str) -> Column:
+    """An aggregate: the amount that the sums in several units come to."""
+    return F.sum(F.col(exact_sums).cast("double") * F.col(UNIT))

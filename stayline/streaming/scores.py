@@ -13,10 +13,10 @@ from stayline.functions.risk import STANDARD_ECONOMICS, Economics
 from stayline.operators.joins import Lookup, salted_join, with_keys_of
 from stayline.operators.ordered import with_previous
 from stayline.operators.reshape import earliest
-from stayline.sources.changelog import ChangeLog, within_range_of
+from stayline.sources.changelog import ChangeLog
 from stayline.sources.schemas import SCORE_ORDER
 from stayline.sources.workspace import materialize
-from stayline.streaming.base import FeedJob, TotalsJob, exact_sum
+from stayline.streaming.base import UNIT, FeedJob, TotalsJob, exact_sum, total_of, unit_of
 
 _SCORE = "score_id bigint, customer_id string, scored_at timestamp, risk_score double"
 _HORIZON_MICROS = 30 * MICROS_PER_DAY
@@ -27,15 +27,16 @@ class HighRiskAlerts(FeedJob):
 
     A late score can add an alert, change its previous score or withdraw it. Every score is
     therefore stored with the one before it, and a batch links its customers' scores again from
-    their earliest new one on. History older than the batch's oldest score is not read.
+    their earliest new one on. Other customers' scores, and older ones, are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         linked = f"{_SCORE}, previous_score double, is_alert boolean, as_of bigint"
-        self.scores = ChangeLog(spark, f"{path}/scores", linked, SCORE_ORDER, ["as_of"])
+        key, shelf = ["customer_id"], F.hash("customer_id")
+        self.scores = ChangeLog(spark, f"{path}/scores", linked, SCORE_ORDER, ["as_of"], shelf)
         self.alerts = ChangeLog(spark, f"{path}/alerts", linked, ["score_id"], ["as_of"])
-        self.newest = ChangeLog(spark, f"{path}/newest", _SCORE, ["customer_id"], SCORE_ORDER)
+        self.newest = ChangeLog(spark, f"{path}/newest", _SCORE, key, SCORE_ORDER, shelf)
 
     def apply(self, batch: DataFrame) -> None:
         score, previous = F.col("risk_score"), F.col("previous_score")
@@ -63,12 +64,13 @@ class HighRiskAlerts(FeedJob):
         """Fresh scores and the stored ones that do not precede them, with ``previous_score``."""
         key, scored_at = ["customer_id"], F.col("scored_at")
         starts = Lookup(fresh.groupBy(*key).agg(F.min(scored_at).alias("since")), key)
-        recent = self.scores.entries().where(scored_at >= oldest)
+        shelves = self.scores.shelves_of(fresh)
+        recent = self.scores.entries(shelves).where(scored_at >= oldest)
         overtaken = starts.join_to(recent).where(scored_at >= F.col("since"))
         reopened = materialize(self.scores.resolve(overtaken))
         # What came before is noted on the first reopened score, or else is the newest score.
         noted = earliest(reopened, key, SCORE_ORDER).select(*key, "previous_score")
-        newest = self.newest.resolve(starts.join_to(self.newest.entries(), "left_semi"))
+        newest = self.newest.resolve(starts.join_to(self.newest.entries(shelves), "left_semi"))
         lead_in = newest.join(noted, key, "left_anti").select(*key, "risk_score").union(noted)
         stretch = fresh.unionByName(reopened.select(*fresh.columns)).distinct()
         # A lead-in has no time, which sorts it first.
@@ -81,7 +83,8 @@ class LiveTiers(TotalsJob):
     """Keeps customers, monthly revenue and mean lifetime value per risk tier current.
 
     A customer's latest usable score counts, or else its standing one; without either it is left
-    out. ``customers`` and ``standing_scores`` have one row per customer and do not change.
+    out. ``customers`` and ``standing_scores`` have one row per customer and do not change; they
+    are read once, at the first start, and every entry carries its customer's bill on.
     """
 
     def __init__(
@@ -92,8 +95,8 @@ class LiveTiers(TotalsJob):
         standing_scores: DataFrame,
         economics: Economics = STANDARD_ECONOMICS,
     ) -> None:
-        schema = f"{_SCORE}, monthly_charges double"
-        log = ChangeLog(spark, f"{path}/current_scores", schema, ["customer_id"], SCORE_ORDER)
+        schema, key = f"{_SCORE}, monthly_charges double", ["customer_id"]
+        log = ChangeLog(spark, f"{path}/current_scores", schema, key, SCORE_ORDER, F.hash(*key))
         super().__init__(spark, path, log, ["risk_tier"])
         self.bills = customers.select("customer_id", "monthly_charges")
         self.standing_scores = standing_scores
@@ -102,19 +105,24 @@ class LiveTiers(TotalsJob):
     def prepare(self) -> None:
         nothing = F.lit(None)
         undated = {"score_id": nothing.cast("bigint"), "scored_at": nothing.cast("timestamp")}
-        self.log.start_from(self.entries_of(self.standing_scores.withColumns(undated)))
+        usable = self.standing_scores.where(risk.has_tier(F.col("risk_score")))
+        scored = self.bills.join(usable.select("customer_id", "risk_score"), "customer_id", "left")
+        self.log.start_from(scored.withColumns(undated))
 
     def entries_of(self, batch: DataFrame) -> DataFrame:
-        usable = batch.where(risk.has_tier(F.col("risk_score")))
-        return self.log.resolve(usable).join(self.bills, "customer_id")
+        events = batch.select("customer_id", *SCORE_ORDER, "risk_score")
+        scores = materialize(self.log.resolve(events.where(risk.has_tier(F.col("risk_score")))))
+        known = self.related(self.log.entries(self.log.shelves_of(scores)), scores)
+        return scores.join(known.select(*self.bills.columns).distinct(), "customer_id")
 
     def related(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
         return with_keys_of(earlier, fresh, ["customer_id"])
 
     def totals_of(self, entries: DataFrame) -> DataFrame:
         score, monthly = F.col("risk_score"), F.col("monthly_charges")
-        tiers = self.log.resolve(entries).groupBy(risk.risk_tier(score).alias("risk_tier"))
-        return tiers.agg(
+        groups = {"risk_tier": risk.risk_tier(score), UNIT: unit_of("monthly_charges")}
+        scored = self.log.resolve(entries.where(score.isNotNull())).withColumns(groups)
+        return scored.groupBy(*groups).agg(
             F.count("*").alias("customers"),
             F.count(monthly).alias("billed"),
             exact_sum(monthly).alias("revenue"),
@@ -123,9 +131,9 @@ class LiveTiers(TotalsJob):
 
     def figures(self) -> list[Column]:
         return [
-            F.col("customers").alias("customer_count"),
-            F.col("revenue").cast("double").alias("monthly_revenue"),
-            F.try_divide(F.col("value").cast("double"), "billed").alias("avg_predicted_cltv"),
+            F.sum("customers").alias("customer_count"),
+            total_of("revenue").alias("monthly_revenue"),
+            F.try_divide(total_of("value"), F.sum("billed")).alias("avg_predicted_cltv"),
         ]
 
 
@@ -144,7 +152,7 @@ class ScoreOutcomes(TotalsJob):
             "period bigint, customer_id string, micros bigint, score_id bigint, risk_tier string"
         )
         key = ["period", "customer_id", "micros", "score_id"]
-        log = ChangeLog(spark, f"{path}/events", schema, key)
+        log = ChangeLog(spark, f"{path}/events", schema, key, shelf=F.col("period"))
         super().__init__(spark, path, log, ["score_day", "risk_tier"])
 
     @staticmethod
@@ -173,11 +181,10 @@ class ScoreOutcomes(TotalsJob):
             F.min(score_id).alias("first_id"),
             F.max(score_id).alias("last_id"),
         )
-        same_periods = within_range_of(earlier, fresh, "period")
         may_be_repeated = score_id.between(F.col("first_id"), F.col("last_id"))
         return (
             Lookup(touched, ["period", "customer_id"])
-            .join_to(same_periods)
+            .join_to(earlier)
             .where(score_id.isNull() | F.col("has_new_notice") | may_be_repeated)
             .select(*earlier.columns)
         )
@@ -201,15 +208,15 @@ class ScoreOutcomes(TotalsJob):
         return (
             scores.select("score_id", day, "risk_tier", is_followed.alias("is_followed"))
             .distinct()
-            .groupBy(*self.group)
+            .groupBy(*self.group, F.lit(1.0).alias(UNIT))
             .agg(F.count("*").alias("scores"), F.count_if("is_followed").alias("followed"))
         )
 
     def figures(self) -> list[Column]:
         return [
-            F.col("scores").alias("score_count"),
-            F.col("followed").alias("followed_count"),
-            (F.col("followed") / F.col("scores")).alias("followed_rate"),
+            F.sum("scores").alias("score_count"),
+            F.sum("followed").alias("followed_count"),
+            (F.sum("followed") / F.sum("scores")).alias("followed_rate"),
         ]
 
 

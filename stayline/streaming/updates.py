@@ -15,10 +15,10 @@ from stayline.modeling.model import ChurnModel
 from stayline.operators.balance import spread
 from stayline.operators.joins import with_keys_of
 from stayline.roles import TELECOM
-from stayline.sources.changelog import ChangeLog, within_range_of
+from stayline.sources.changelog import ChangeLog
 from stayline.sources.schemas import UPDATE_ORDER
 from stayline.sources.workspace import materialize
-from stayline.streaming.base import FeedJob, TotalsJob, exact_sum
+from stayline.streaming.base import UNIT, FeedJob, TotalsJob, exact_sum, total_of, unit_of
 
 
 class LiveFeatures(FeedJob):
@@ -60,12 +60,13 @@ class LiveScores(FeedJob):
             "update_id bigint, customer_id string, changed_at timestamp, churn_probability double, "
             "predicted_cltv double, risk_tier string"
         )
-        self.log = ChangeLog(spark, f"{path}/scores", schema, ["update_id"])
+        run_of_ids = F.shiftright("update_id", 12)
+        self.log = ChangeLog(spark, f"{path}/scores", schema, ["update_id"], shelf=run_of_ids)
 
     def apply(self, batch: DataFrame) -> None:
         changed = materialize(batch.where(~is_deletion()).dropDuplicates(["update_id"]))
         # An update keeps its first score, even if it comes again after the model was replaced.
-        known = within_range_of(self.log.entries(), changed, "update_id")
+        known = self.log.entries(self.log.shelves_of(changed))
         unscored = spread(changed).join(known, "update_id", "left_anti")
         score = F.col("score")
         valued = {
@@ -85,7 +86,7 @@ class LiveSegments(TotalsJob):
 
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame) -> None:
         needed = [*(column for _, column in TELECOM.segments), "monthly_charges", "churn"]
-        self.table = CustomerTable(spark, f"{path}/customers", needed)
+        self.table = CustomerTable(spark, f"{path}/customers", needed, F.hash("customer_id"))
         super().__init__(spark, path, self.table.log, ["segment_type", "segment_value"])
         self.customers = customers
 
@@ -99,8 +100,10 @@ class LiveSegments(TotalsJob):
         return with_keys_of(earlier, fresh, ["customer_id"])
 
     def totals_of(self, entries: DataFrame) -> DataFrame:
-        stacked = by_segment(self.table.customers_in(entries), ["churn", "monthly_charges"])
-        return stacked.groupBy(*self.group).agg(
+        customers = self.table.customers_in(self.log.resolve(entries))
+        stacked = by_segment(customers, ["churn", "monthly_charges"])
+        by_unit = stacked.withColumn(UNIT, unit_of("monthly_charges")).groupBy(*self.group, UNIT)
+        return by_unit.agg(
             F.count("*").alias("customers"),
             F.count_if(has_churned()).alias("churned"),
             F.count("monthly_charges").alias("billed"),
@@ -108,10 +111,10 @@ class LiveSegments(TotalsJob):
         )
 
     def figures(self) -> list[Column]:
-        mean_bill = F.try_divide(F.col("revenue").cast("double"), "billed")
+        mean_bill = F.try_divide(total_of("revenue"), F.sum("billed"))
         return [
-            F.col("customers").alias("customer_count"),
-            percent(F.col("churned"), F.col("customers")).alias("churn_rate_pct"),
+            F.sum("customers").alias("customer_count"),
+            percent(F.sum("churned"), F.sum("customers")).alias("churn_rate_pct"),
             F.round(mean_bill, 2).alias("avg_monthly_charges"),
         ]
 
@@ -128,7 +131,8 @@ class DailyNotices(TotalsJob):
             "change_day date, update_id bigint, contract string, "
             "noticer string, noticed_bill double"
         )
-        log = ChangeLog(spark, f"{path}/updates", schema, ["change_day", "update_id"])
+        key = ["change_day", "update_id"]
+        log = ChangeLog(spark, f"{path}/updates", schema, key, shelf=F.unix_date("change_day"))
         super().__init__(spark, path, log, ["change_day", "contract"])
 
     def entries_of(self, batch: DataFrame) -> DataFrame:
@@ -143,8 +147,7 @@ class DailyNotices(TotalsJob):
     def related(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
         # A notice bears on its customer's other notices of the day, any other update on its copies.
         subject = F.coalesce("noticer", F.col("update_id").cast("string"))
-        same_days = within_range_of(earlier, fresh, "change_day").withColumn("subject", subject)
-        touched = fresh.withColumn("subject", subject)
+        same_days, touched = (rows.withColumn("subject", subject) for rows in (earlier, fresh))
         return with_keys_of(same_days, touched, ["change_day", "subject"]).drop("subject")
 
     def totals_of(self, entries: DataFrame) -> DataFrame:
@@ -157,7 +160,8 @@ class DailyNotices(TotalsJob):
                 F.max("noticed_bill").alias("bill"),
             )
         )
-        return by_noticer.groupBy(*self.group).agg(
+        by_unit = by_noticer.withColumn(UNIT, unit_of("bill")).groupBy(*self.group, UNIT)
+        return by_unit.agg(
             F.sum("updates").alias("updates"),
             F.sum("notices").alias("notices"),
             F.count("noticer").alias("noticers"),
@@ -166,8 +170,8 @@ class DailyNotices(TotalsJob):
 
     def figures(self) -> list[Column]:
         return [
-            F.col("updates").alias("update_count"),
-            F.col("notices").alias("notice_count"),
-            F.col("noticers").alias("notice_customers"),
-            F.col("revenue").cast("double").alias("notice_revenue"),
+            F.sum("updates").alias("update_count"),
+            F.sum("notices").alias("notice_count"),
+            F.sum("noticers").alias("notice_customers"),
+            total_of("revenue").alias("notice_revenue"),
         ]

@@ -1,6 +1,7 @@
 """Streams fed in shuffled pieces, with restarts and failures, end where the batch SQL does."""
 
 import random
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from stayline.jobs.merging import CustomerTable
 from stayline.modeling.settings import ModelSettings
 from stayline.modeling.training import fit_final_model
+from stayline.session import session_settings
 from stayline.sources import changelog, files
 from stayline.sources.export import stream_export
 from stayline.sources.schemas import TABLE_SCHEMAS
@@ -17,7 +19,16 @@ from stayline.streaming.ingest import FileIngest, LineIngest
 from stayline.streaming.scores import HighRiskAlerts, LiveTiers, ScoreOutcomes
 from stayline.streaming.updates import DailyNotices, LiveFeatures, LiveScores, LiveSegments
 from tests import awkward
-from tests.support import assert_same_rows, expected_rows, rows, table_rows, write_export_files
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    physical_plan,
+    rows,
+    shared_entries,
+    table_of,
+    table_rows,
+    write_export_files,
+)
 
 UPDATES, SCORES = "subscriber_updates", "score_events"
 
@@ -171,3 +182,85 @@ def test_merging_batches_backwards_and_twice_changes_nothing(spark, awkward_dir,
         table.start_from(read_table(spark, awkward_dir, "subscribers"))
         table.merge(updates.where(F.col("update_id") % 3 == part))
     assert_same_rows(rows(table.read()), expected_rows(awkward_dir, "upsert_subscriber_updates"))
+
+
+def test_untouched_customers_cross_no_exchange_and_a_late_update_loses(spark, tmp_path):
+    table = CustomerTable(spark, str(tmp_path), ["contract"])
+    table.start_from(table_of(spark, "subscribers", customer_id=["A", "B"], contract=["a", "b"]))
+    table.merge(updates_of(spark, 1, day=[20], contract=["newer"]))
+    table.merge(updates_of(spark, 2, day=[10], contract=["older"]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tree = physical_plan(table.read()).split("\n\n")[0].splitlines()
+    first_branch = "".join(line for line in tree if line.startswith("   :"))
+    assert "LeftAnti" in first_branch and " Exchange" not in first_branch
+    assert sorted(table.read().collect()) == [("A", "newer", 1), ("B", "b", None)]
+
+
+def updates_of(spark, update_id, day, customer_id=("A",), **attributes):
+    changed_at = [datetime(2024, 7, no, tzinfo=UTC) for no in day]
+    ids = range(update_id, update_id + len(day))
+    return table_of(
+        spark, UPDATES, update_id=ids, customer_id=customer_id, changed_at=changed_at, **attributes
+    )
+
+
+def test_huge_bills_come_and_go_without_a_trace(spark, tmp_path):
+    bills = {"customer_id": ["A", "B", "C"], "monthly_charges": [1e27, -3e300, 20.25]}
+    customers = table_of(spark, "subscribers", **bills)
+    segments = LiveSegments(spark, str(tmp_path / "segments"), customers)
+    standing = table_of(spark, "risk_scores", customer_id=["A", "B", "C"], risk_score=[0.1] * 3)
+    tiers = LiveTiers(spark, str(tmp_path / "tiers"), customers, standing)
+    for job in (segments, tiers):
+        job.prepare()
+    for no, (customer, total) in enumerate([("unknown", -3e300), ("B", 1e27), ("A", 20.25)]):
+        segments.apply(updates_of(spark, no, [1], [customer], change_type=["delete"]))
+        event = {"score_id": [no], "scored_at": [datetime(2024, 7, 1)], "risk_score": [0.9]}
+        tiers.apply(table_of(spark, SCORES, customer_id=[customer], **event))
+        assert segments.read().first().avg_monthly_charges == pytest.approx(total / (3 - no))
+        low_risk = tiers.read().where("risk_tier = 'Low Risk'").first()
+        assert low_risk.monthly_revenue == pytest.approx(total)
+        assert low_risk.avg_predicted_cltv == pytest.approx(6 * total / (3 - no))
+
+    notices = DailyNotices(spark, str(tmp_path / "notices"))
+    for no, bill in enumerate([-1e27, 20.25, 1e27]):
+        notices.apply(updates_of(spark, no, [1], churn=["Yes"], monthly_charges=[bill]))
+        assert notices.read().first().notice_revenue == pytest.approx(bill)
+
+
+@pytest.mark.parametrize("kind", [LiveSegments, LiveTiers, HighRiskAlerts])
+def test_a_batch_of_three_customers_reads_little_of_the_state(spark, tmp_path, kind):
+    def records(ids, day):
+        return ids.selectExpr(
+            "md5(string(id)) AS customer_id",
+            *(f"id + 1000000 * {day} AS {name}" for name in ("update_id", "score_id")),
+            *(f"timestamp_seconds({day} * 86400) AS {at}" for at in ("changed_at", "scored_at")),
+            *(f"'Yes' AS {name}" for name in ("contract", "payment_method", "internet_service")),
+            *("'No' AS churn", "'upsert' AS change_type", "20D AS monthly_charges"),
+            "0.9D AS risk_score",
+        )
+
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return max(one.getBytesRead() for one in statistics)
+
+    everyone = records(spark.range(0, 600_000, 1, 2), 50)
+    given = {LiveSegments: [everyone], LiveTiers: [everyone, everyone], HighRiskAlerts: []}[kind]
+    job = kind(spark, str(tmp_path), *given)
+    settings = {"spark.sql.shuffle.partitions": "2"}
+    # Vectored reads would bypass the file system's counters.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    with session_settings(spark, settings):
+        job.prepare()
+        job.apply(everyone)
+        before = bytes_read()
+        job.apply(records(spark.range(1), 20).union(records(spark.range(1, 3), 51)))
+        # Each page that is looked up fills a read buffer, which makes a few megabytes at any size.
+        assert 0 < bytes_read() - before < files.size_of(spark, str(tmp_path)) / 6
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+def test_the_shared_folder_does_not_grow_with_the_batches(spark, awkward_dir, tmp_path):
+    inbox, before = Inbox(spark, tmp_path / "inbox", awkward_dir, [SCORES]), shared_entries(spark)
+    inbox.deliver(3)
+    HighRiskAlerts(spark, str(tmp_path / "job")).start(inbox.stream()).awaitTermination()
+    assert shared_entries(spark) <= before
