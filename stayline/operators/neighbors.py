@@ -13,6 +13,7 @@ only how much work is done, never the exact result.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +27,7 @@ from stayline.operators import point_blocks
 from stayline.operators.balance import shuffle_partitions
 from stayline.operators.joins import Lookup
 from stayline.operators.ordered import ranked
-from stayline.sources.workspace import materialize
+from stayline.sources.workspace import materialize, measured
 
 _LAYOUT_SAMPLE_ROWS = 2000
 _FEWEST_BLOCKS_PER_TASK = 8
@@ -56,9 +57,9 @@ def nearest_neighbors(
     on_curve = points.select("id", "point", _z_order(points).alias("curve"))
     # The rank limit is applied in every task before the shuffle, so a crowd of copies stays small.
     copy_no = F.row_number().over(Window.partitionBy("curve", "point").orderBy("id"))
-    distinct = materialize(on_curve.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     is_last_copy = F.col("copy_no") == k + 1
-    count, crowds = distinct.agg(F.count("*"), F.count_if(is_last_copy)).first()
+    first_copies = on_curve.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    distinct, (count, crowds) = measured(first_copies, F.count("*"), F.count_if(is_last_copy))
 
     blocks = _cut_into_blocks(distinct.drop("copy_no"), count, k, layout.block_rows)
     closeness = F.rint(F.col("squared") * 10**point_blocks.TIE_DECIMALS)
@@ -84,13 +85,14 @@ def _cut_into_blocks(points: DataFrame, count: int, k: int, block_rows: int) ->
         f"ids array<{points.schema['id'].dataType.simpleString()}>, points binary, "
         "reach array<double>, low array<double>, high array<double>",
     )
-    return materialize(blocks.withColumn("node", F.monotonically_increasing_id()))
+    return blocks.withColumn("node", F.monotonically_increasing_id())
 
 
 def _candidates(blocks: DataFrame, k: int, slack: float, fanout: int) -> DataFrame:
     """For each point, the best few of every block within its reach: id, neighbor_id, squared."""
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
-    root, lower_levels = _group_into_nodes(blocks, fanout)
+    blocks, [block_count] = measured(blocks, F.count("*"))
+    root, lower_levels = _group_into_nodes(blocks, block_count, fanout)
     route = partial(point_blocks.route, slack=slack)
     visit_schema = f"node long, ids array<{id_type}>, points binary, reach array<double>"
     searchers = blocks.select("ids", "points", "reach", root.alias("children"))
@@ -110,11 +112,12 @@ def _z_order(points: DataFrame) -> Column:
     return F.arrow_udf(lambda batch: curve.positions(batch), "binary")("point")
 
 
-def _group_into_nodes(blocks: DataFrame, fanout: int) -> tuple[Column, list[DataFrame]]:
+def _group_into_nodes(blocks: DataFrame, count: int, fanout: int) -> tuple[Column, list[DataFrame]]:
     """The root's children as one value, and the levels of nodes below it from the top down."""
     children = F.collect_list(F.struct("node", "low", "high")).alias("children")
     levels, level = [], blocks
-    while level.count() > fanout:
+    while count > fanout:
+        count = math.ceil(count / fanout)
         in_order = ranked(level.select("node", "low", "high"), [], ["node"])
         parent = quotient(F.col("rank") - 1, fanout).alias("parent")
         parents = in_order.groupBy(parent).agg(children)

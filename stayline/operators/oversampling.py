@@ -8,18 +8,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.draws import uniform
-from stayline.functions.numbers import sum_or_zero
-from stayline.operators.joins import BROADCAST_BYTES
 from stayline.operators.neighbors import nearest_neighbors
 from stayline.operators.ordered import shuffled
 from stayline.sources.workspace import materialize
 
 _DRAWS_PER_TASK = 250_000
-_LINK_BYTES = 64
+_DRAWS_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -55,38 +53,40 @@ def synthesize(minority: Minority, k: int, seed: int, slack: float = 0.0) -> Dat
     rows depend on the data and the seed alone.
     """
     members = materialize(minority.examples.select("id", "point"))
-    wanted, choices = minority.synthetic_count, min(k, minority.size - 1)
-    tasks = math.ceil((wanted + 1) / _DRAWS_PER_TASK)
-    draws = members.sparkSession.range(0, wanted, 1, tasks).select(
-        (F.col("id") % max(minority.size, 1) + 1).alias("rank"),
-        (F.floor(uniform("id", seed, "neighbor") * choices) + 1).cast("int").alias("place"),
-        uniform("id", seed, "gap").alias("gap"),
-    )
-    turns = shuffled(members.select("id"), "id", seed, "base")
+    wanted, size = minority.synthetic_count, max(minority.size, 1)
     # A crowd of copies all name the same few neighbours. Each stands in for its identical
     # neighbour itself, so that these do not become hot keys.
     end_id = F.when(F.col("distance") == 0, F.col("id")).otherwise(F.col("neighbor_id"))
-    links = nearest_neighbors(members, k, slack).withColumn("end_id", end_id)
-
-    # A small minority makes every row a hot key, and is then small enough to send to the draws.
-    strategy = "broadcast" if _joined_bytes(members, k) <= BROADCAST_BYTES else "merge"
-    return (
-        draws.join(turns.hint(strategy), "rank")
-        .join(links.hint(strategy), ["id", "place"])
-        .join(members.toDF("id", "start").hint(strategy), "id")
-        .join(members.toDF("end_id", "end").hint(strategy), "end_id")
-        .select(
-            F.col("id").alias("base_id"),
-            "neighbor_id",
-            "gap",
-            F.lit(minority.label).alias("label"),
-            F.zip_with("start", "end", lambda a, b: a + F.col("gap") * (b - a)).alias("point"),
-        )
+    ends = (
+        nearest_neighbors(members, k, slack)
+        .withColumn("end_id", end_id)
+        .join(members.toDF("end_id", "end"), "end_id")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbor_id", "end"))).alias("ends"))
+    )
+    turns = shuffled(members, "id", seed, "base").where(F.col("rank") <= wanted)
+    draws = _draws_of(turns.join(ends.hint("merge"), "id"), wanted, size)
+    choice = F.floor(uniform("draw", seed, "neighbor") * min(k, size - 1)).cast("int")
+    drawn = draws.withColumns({"to": F.get("ends", choice), "gap": uniform("draw", seed, "gap")})
+    return drawn.select(
+        F.col("id").alias("base_id"),
+        "to.neighbor_id",
+        "gap",
+        F.lit(minority.label).alias("label"),
+        F.zip_with("point", "to.end", lambda a, b: a + F.col("gap") * (b - a)).alias("point"),
     )
 
 
-def _joined_bytes(members: DataFrame, k: int) -> int:
-    """About the size of what the draws are joined to: two points and ``k`` links per member."""
-    id_bytes = F.octet_length(F.col("id").cast("string"))
-    per_member = 2 * 8 * F.size("point") + k * (3 * id_bytes + _LINK_BYTES)
-    return members.agg(sum_or_zero(per_member)).first()[0]
+def _draws_of(members: DataFrame, wanted: int, size: int) -> DataFrame:
+    """Each member once for every ``draw`` that falls to its rank: one in ``size``."""
+
+    def every(step: int, first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(first, last, F.lit(step)))
+
+    first, last = F.col("rank") - 1, F.lit(wanted - 1)
+    if wanted > (stride := size * _DRAWS_PER_ROW):
+        # The few members of a tiny minority would otherwise make all the rows in a few tasks.
+        runs = members.withColumn("first", every(stride, first, last))
+        members = runs.repartition(math.ceil(wanted / _DRAWS_PER_TASK), "first")
+        first, last = F.col("first"), F.least(F.col("first") + stride - 1, last)
+    return members.withColumn("draw", every(size, first, last))

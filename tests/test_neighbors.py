@@ -118,10 +118,10 @@ def test_draws_are_even(spark):
     assert np.abs(np.sort(synthetic.gap) - np.linspace(0, 1, 10000)).max() < 0.02
 
 
-def test_draws_depend_on_the_seed_and_not_on_layout_or_join_strategy(spark, monkeypatch):
+def test_draws_depend_on_the_seed_and_not_on_how_the_work_is_dealt(spark, monkeypatch):
     examples = labelled(spark, 60, 200)
     first = rows(synthesize(Minority.of(examples), 5, 42))
-    monkeypatch.setattr(oversampling, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(oversampling, "_DRAWS_PER_ROW", 1)
     reordered = Minority.of(examples.orderBy(F.desc("id")).repartition(3))
     assert_same_rows(rows(synthesize(reordered, 5, 42)), first)
     other_gaps = {row["gap"] for row in rows(synthesize(reordered, 5, 43))}
