@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions import risk
-from stayline.functions.customers import has_churned
+from stayline.functions.customers import has_churned, is_deletion
 from stayline.functions.dates import month_number, utc_day
 from stayline.functions.numbers import sum_or_zero
 from stayline.functions.risk import STANDARD_ECONOMICS, Economics
 from stayline.operators.joins import Lookup
 from stayline.operators.reshape import latest
 from stayline.roles import TELECOM, ColumnRoles
-from stayline.sources.schemas import SCORE_ORDER
+from stayline.sources.schemas import SCORE_ORDER, UPDATE_ORDER
 from stayline.sources.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, in 16 KB per sketch.
@@ -85,6 +85,49 @@ def survival_value(
     )
 
 
+def daily_tiers(
+    customers: DataFrame,
+    updates: DataFrame,
+    standing_scores: DataFrame,
+    events: DataFrame,
+    first_day: date,
+    last_day: date,
+) -> DataFrame:
+    """The remaining customers and their monthly revenue in each risk tier, for every UTC day.
+
+    Both feeds are first reduced to a row per customer and day, which bounds a customer's window.
+    Its spells of one record and one tier are then summed before they are spread over their days.
+    """
+
+    def by_day(start: DataFrame, feed: DataFrame, order: Sequence[str], state: Column) -> DataFrame:
+        day = F.greatest(utc_day(order[0]), F.lit(first_day)).alias("day")
+        dated = feed.unionByName(start, True).select("customer_id", day, *order, state)
+        return latest(dated.where(F.col("day") <= last_day), ["customer_id", "day"], order)
+
+    score, is_active = F.col("risk_score"), ~is_deletion() & ~has_churned()
+    record = F.struct(is_active.alias("is_active"), "monthly_charges").alias("record")
+    usable = (scores.where(risk.has_tier(score)) for scores in (standing_scores, events))
+    changes = by_day(customers, updates, UPDATE_ORDER, record).join(
+        by_day(*usable, SCORE_ORDER, score), ["customer_id", "day"], "full"
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("day")
+    tier = risk.risk_tier(F.last(score, ignorenulls=True).over(so_far))
+    spells = changes.select(
+        "day",
+        F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.lit(last_day)).alias("until"),
+        F.last("record", ignorenulls=True).over(so_far).alias("record"),
+        F.coalesce(tier, F.lit("Unscored")).alias("risk_tier"),
+    )
+    return (
+        spells.where("record.is_active")
+        .groupBy("day", "until", "risk_tier")
+        .agg(F.count("*").alias("size"), sum_or_zero("record.monthly_charges").alias("bills"))
+        .withColumn("report_day", F.explode(F.sequence("day", "until")))
+        .groupBy("report_day", "risk_tier")
+        .agg(F.sum("size").alias("customer_count"), F.sum("bills").alias("monthly_revenue"))
+    )
+
+
 def retention_triangle(signups: DataFrame, as_of: date) -> DataFrame:
     """The share of each signup month's customers still there at the end of each later month."""
     signed_up, cancelled = F.col("signed_up_on"), F.col("cancelled_on")

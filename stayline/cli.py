@@ -7,6 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser
 from collections.abc import Mapping, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -16,9 +17,12 @@ from stayline.analytics.quality import audit_export
 from stayline.analytics.value import tier_summary
 from stayline.functions.risk import Economics
 from stayline.jobs import features, full_run, loading, reporting, training, upkeep, valuation
+from stayline.jobs.backfill import store_snapshots
 from stayline.jobs.merging import merge_feed
 from stayline.jobs.outputs import Outputs
+from stayline.jobs.refresh import refresh_dashboard
 from stayline.modeling.settings import ModelSettings
+from stayline.modeling.uplift import offer_uplift
 from stayline.plans.catalog import all_queries
 from stayline.roles import ColumnRoles
 from stayline.session import build_session
@@ -44,7 +48,9 @@ _OPTION_HELP = {
     "every": "keep running, with this pause between batches, such as '5 minutes'",
     "name": "one of the names that 'queries' lists",
     "data": "folder that holds the tables as <name>.parquet",
-    "path": "a stored output, such as OUTPUT/dashboard/cltv_by_customer",
+    "path": "a stored output, such as OUTPUT/engineered_features",
+    "contacts": "Parquet table of assignments to an offer or a control group",
+    "dates": "days separated by commas, such as 2024-07-01,2024-08-01",
 }
 
 
@@ -79,12 +85,12 @@ class Commands:
     def reports(self, output: str, customers: str | None = None) -> DataFrame:
         """Write the reports of step 1 from a customer table, by default the loaded one."""
         table, roles = self._customers(customers, output)
-        return reporting.write_reports(table, Outputs(output), roles)
+        return reporting.write_reports(table, Outputs(output).dashboard, roles)
 
-    def features(self, output: str, customers: str | None = None) -> None:
-        """Step 2: store the feature matrix of a customer table, by default the loaded one."""
+    def features(self, output: str, customers: str | None = None) -> DataFrame:
+        """Step 2: store and preview the features of a table, by default the loaded customers."""
         table, roles = self._customers(customers, output)
-        features.store_features(table, Outputs(output), roles)
+        return features.store_features(table, Outputs(output), roles).preview()
 
     def train(self, output: str) -> None:
         """Step 3: cross-validate, fit and save the model, and print its metrics."""
@@ -98,7 +104,24 @@ class Commands:
 
     def overview(self, output: str) -> DataFrame:
         """Show the dashboard's headline figures from the export of step 4."""
-        return valuation.dashboard_overview(self._spark, Outputs(output), self._roles)
+        return valuation.dashboard_overview(self._spark, Outputs(output).dashboard, self._roles)
+
+    def dashboard(self, extract: str, standing: str, output: str) -> DataFrame:
+        """Refresh the dashboard's four files from an extract and given scores."""
+        tables = self._extract(extract), self._table(standing)
+        refresh_dashboard(*tables, Outputs(output).dashboard, self._economics, self._roles)
+        return self.overview(output)
+
+    def backfill(self, customers: str, updates: str, dates: str, output: str) -> DataFrame:
+        """Store the features as they were known on some dates, with the notices that followed."""
+        days = [date.fromisoformat(day) for day in dates.split(",")]
+        tables = self._table(customers), self._table(updates)
+        return store_snapshots(*tables, days, Outputs(output).snapshots)
+
+    def uplift(self, customers: str, contacts: str, extract: str, output: str) -> DataFrame:
+        """Store how much an offer would lower each remaining customer's churn."""
+        tables = self._table(customers), self._table(contacts), self._extract(extract)
+        return replace_table(offer_uplift(*tables, roles=self._roles), Outputs(output).uplift)
 
     def score(self, extract: str, output: str) -> DataFrame:
         """Score a later extract with the saved model."""

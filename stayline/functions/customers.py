@@ -58,16 +58,19 @@ def cohort_label(roles: ColumnRoles = TELECOM) -> Column:
 
 
 def numeric_features(roles: ColumnRoles = TELECOM) -> dict[str, Column]:
-    """The model's features other than one-hot indicators, by name.
+    """The model's features other than one-hot indicators, by name, in the order of the export.
 
     Four are engineered from what the segment reports show: churn falls with the number of
     add-ons, peaks in the first months, rises with the price, and is rare without internet.
     """
     tenure, billed = F.col(roles.tenure), billed_to_date(roles)
-    return {
+    given = {
         **{name: F.col(name) for name in (*roles.numbers, roles.tenure, roles.monthly)},
         **{name: is_yes(name).cast("int") for name in roles.flags},
         roles.total: billed,
+    }
+    return {
+        **{name: given[name] for name in (*roles.exported, *given) if name in given},
         "num_addon_services": addon_count(roles),
         "is_new_customer": F.when(tenure <= NEW_CUSTOMER_MONTHS, 1).otherwise(0),
         "charges_per_tenure_month": billed / F.when(tenure == 0, 1).otherwise(tenure),

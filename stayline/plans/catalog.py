@@ -43,6 +43,7 @@ def queries_with_sql() -> list[str]:
 
 
 def plain_sql(name: str) -> str:
-    """A query as one DuckDB statement; each ``{{part}}`` is filled from ``sql/parts``."""
-    text = _SQL.joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: plain_sql(f"parts/{part[1]}"), text)
+    """A query as DuckDB's SQL; each ``{{name}}`` is another query or in ``sql/parts``."""
+    folder = _SQL if name in queries_with_sql() else _SQL / "parts"
+    text = folder.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: plain_sql(part[1]), text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.analytics import lifecycle, value
@@ -74,6 +76,18 @@ def risk_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.tier_moves(read_table(spark, data_dir, "score_events"))
 
 
+def revenue_at_risk_trend(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 7, 1),
+    last_day: date = date(2024, 9, 30),
+) -> DataFrame:
+    """Day by day, the remaining customers and the monthly revenue in each risk tier."""
+    names = ("subscribers", "subscriber_updates", "risk_scores", "score_events")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return lifecycle.daily_tiers(*tables, first_day, last_day)
+
+
 def approx_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, about how many customers were scored and flagged in the last 30 days."""
     return lifecycle.rolling_flagged_customers(read_table(spark, data_dir, "score_events"))

@@ -65,3 +65,11 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     return read_bytes(spark, path).decode()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")

@@ -4,10 +4,10 @@ Overwriting a folder deletes the old result before the new one exists, so a stop
 nothing. Here each write goes to a new subfolder and counts only once an empty marker of the same
 name stands in ``_published``. Readers take the highest published number::
 
-    churn_by_segment/00000001_full_5f0c2a9d/
-    churn_by_segment/00000002_full_c41b77e0/
-    churn_by_segment/_published/00000001_full_5f0c2a9d
-    churn_by_segment/_published/00000002_full_c41b77e0
+    customers/00000001_full_5f0c2a9d/
+    customers/00000002_full_c41b77e0/
+    customers/_published/00000001_full_5f0c2a9d
+    customers/_published/00000002_full_c41b77e0
 
 An output has one writer at a time.
 """
@@ -25,14 +25,6 @@ from stayline.sources import files
 
 FULL = "full"
 
-# RFC 4180 with a header. Spaces are data: "Yes " must not come back as "Yes".
-_CSV_FORMAT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -100,16 +92,3 @@ def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table: its current version if it is published here, else the path as it is."""
     versions = VersionedFolder(spark, path).versions()
     return spark.read.parquet(versions[-1].path if versions else path)
-
-
-def replace_csv(frame: DataFrame, path: str) -> None:
-    """Replace a CSV export. A large one is written as many files, each with a header."""
-    with VersionedFolder(frame.sparkSession, path).publish() as folder:
-        frame.write.options(**_CSV_FORMAT).csv(folder)
-
-
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The current content of a CSV export, under a declared schema."""
-    # With a null token that never occurs, a bare empty field is null and a quoted one empty text.
-    reader = spark.read.options(**_CSV_FORMAT, multiLine=True, mode="FAILFAST", nullValue="\0\0")
-    return reader.schema(schema).csv(current_path(spark, path))

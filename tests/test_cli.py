@@ -13,6 +13,7 @@ TABLE_OF_OPTION = {
     "updates": "subscriber_updates",
     "scores": "score_events",
     "standing": "risk_scores",
+    "contacts": "retention_contacts",
 }
 
 
@@ -35,6 +36,8 @@ def run(spark, awkward_dir, tmp_path, capsys):
     ("command", "tables", "column"),
     [
         ("merge", ["customers", "updates"], "last_update_id"),
+        ("dashboard", ["extract", "standing"], "revenue_at_risk"),
+        ("uplift", ["customers", "contacts", "extract"], "probability_offer"),
         ("stream-features", ["updates"], "num_addon_services"),
         ("stream-segments", ["customers", "updates"], "churn_rate_pct"),
         ("stream-notices", ["updates"], "notice_revenue"),
@@ -49,6 +52,11 @@ def test_feed_commands_show_their_stored_result(run, tmp_path, command, tables,
     assert column in header and body
 
 
+def test_backfill_takes_its_dates(run, tmp_path):
+    shown = run("backfill", "customers", "updates", dates="2024-07-15,2024-07-15", output=tmp_path)
+    assert "2024-07-15" in shown
+
+
 def test_export_commands_read_csv_files(run, awkward_dir, tmp_path):
     export = write_export_files(tmp_path / "export", table_rows(awkward_dir, "export_lines"))
     assert "west.csv" in run("audit", export=export)

@@ -1,23 +1,22 @@
 import csv
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from stayline.operators.balance import together
 from stayline.roles import ColumnRoles
 from stayline.session import session_settings
 from stayline.sources import changelog, export, workspace
 from stayline.sources.changelog import ChangeLog
+from stayline.sources.dashboard import publish_csv, read_csv
 from stayline.sources.schemas import EXPORT_LINES
 from stayline.sources.versions import (
     VersionedFolder,
     current_path,
-    read_csv,
     read_stored_table,
-    replace_csv,
     replace_table,
 )
-from tests.support import assert_same_rows, rows, table_rows, write_export_files
+from tests.support import assert_same_rows, rows, shared_entries, table_rows, write_export_files
 
 # A made-up record, which the tests below corrupt on purpose.
 RECORD = "1-A,Male,0,No,No,5,Yes,No,DSL,No,No,No,No,No,No,One year,No,Card,20.5,102.5,No"
@@ -98,10 +97,10 @@ def test_only_a_writers_own_versions_are_discarded(spark, tmp_path):
 def test_csv_keeps_text_exactly(spark, tmp_path):
     texts = ["Yes ", " a", 'x, "y"', "two\nlines", "back\\slash", "é\U0001f600", "#1", "", None]
     frame = spark.createDataFrame(list(enumerate(texts)), "no int, text string").coalesce(1)
-    replace_csv(frame, str(tmp_path))
-    assert read_csv(spark, str(tmp_path), "no int, text string").collect() == frame.collect()
-    [file] = Path(current_path(spark, str(tmp_path))).glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as text:
+    folder = str(tmp_path / "dashboard")
+    publish_csv(frame, folder, "texts", one_file=True)
+    assert read_csv(spark, folder, "texts", "no int, text string").collect() == frame.collect()
+    with open(f"{folder}/texts.csv", newline="", encoding="utf-8") as text:
         assert [row["text"] for row in csv.DictReader(text)] == [*texts[:-1], ""]
 
 
@@ -138,6 +137,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "trial")
 
 
+def test_short_lived_frames_and_scratch_tables_are_removed_and_others_stay(spark):
+    kept, before = workspace.materialize(spark.range(3)), shared_entries(spark)
+    with workspace.short_lived(spark), workspace.Scratch(spark, "trial") as scratch:
+        together(spark, lambda: workspace.materialize(scratch.store(spark.range(5))))
+        assert len(shared_entries(spark) - before) == 2
+    assert shared_entries(spark) <= before and kept.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace._local_folder("yarn")
