@@ -33,15 +33,15 @@ def default_tokenizer() -> str:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return packing_report(read_table(spark, data_dir, "documents"))
+    return pieces_with_ids(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack documents, each ending in id 2, and list the pieces with a checksum of their ids."""
+def pieces_with_ids(docs: DataFrame) -> DataFrame:
+    """Pack documents, each ending in id 2, and list the pieces with their ids and a checksum."""
     pieces = unpack_pieces(pack_sequences(docs, default_tokenizer(), end_id=2))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 
