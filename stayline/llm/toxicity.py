@@ -21,6 +21,7 @@ from stayline.sources.workspace import Scratch
 TOXIC_FROM = 0.3
 
 _COUNTING_BYTES = 2**20
+_LEAST_LIFT = 2
 _COUNTS = pa.schema({"subword": pa.int64(), "clean": pa.int64(), "toxic": pa.int64()})
 _BAGS = pa.schema(
     {
@@ -40,6 +41,8 @@ class ToxicitySettings:
         max_training_rows: The most labelled documents that are learnt from, up to half of them
             toxic. Each is weighted by the number that it stands for.
         max_subwords: The most subwords that get a vector: those most clearly tied to toxic texts.
+        max_entries: The most (text, subword) pairs in the training bags, at 8 bytes each. The
+            least telling subwords go without a vector if there would be more.
         min_evidence: The least G statistic of such a tie; 3.84 is a chance of one in twenty.
         dimensions: The length of a vector.
         steps: Gradient steps.
@@ -49,6 +52,7 @@ class ToxicitySettings:
 
     max_training_rows: int = 20_000
     max_subwords: int = 4096
+    max_entries: int = 4_000_000
     min_evidence: float = 3.84
     dimensions: int = 16
     steps: int = 600
@@ -142,7 +146,7 @@ def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
 def _telling_subwords(
     examples: DataFrame, class_sizes: np.ndarray, settings: ToxicitySettings
 ) -> np.ndarray:
-    """The hashes of the subwords that toxic texts hold more often than chance would have it."""
+    """The hashes of the subwords that toxic texts hold at least twice as often, beyond chance."""
     if not class_sizes.all():
         return np.empty(0, np.int64)
     all_clean, all_toxic = (F.lit(float(size)) for size in class_sizes)
@@ -154,10 +158,11 @@ def _telling_subwords(
         + _log_likelihood(all_clean - clean, all_toxic - toxic)
         - _log_likelihood(all_clean, all_toxic)
     )
-    leaning = counts.where(toxic * all_clean > clean * all_toxic).withColumn("evidence", evidence)
-    telling = leaning.where(F.col("evidence") >= settings.min_evidence)
-    best = telling.orderBy(F.desc("evidence"), "subword").limit(settings.max_subwords)
-    return np.array([row.subword for row in best.collect()], np.int64)
+    leaning = counts.where(toxic * all_clean >= _LEAST_LIFT * clean * all_toxic)
+    telling = leaning.withColumn("evidence", evidence).where(evidence >= settings.min_evidence)
+    best = telling.orderBy(F.desc("evidence"), "subword").take(settings.max_subwords)
+    entries = np.cumsum([row.clean + row.toxic for row in best])
+    return np.array([row.subword for row in best], np.int64)[entries <= settings.max_entries]
 
 
 def _log_likelihood(first: Column, second: Column) -> Column:
