@@ -14,7 +14,8 @@ from stayline.llm.components import connected_components
 from stayline.llm.corpus import id_and_text, one_row_per_id
 from stayline.llm.simhash import BLOCKS, simhash_blocks, with_edit_verdict
 from stayline.operators.balance import shuffle_partitions
-from stayline.sources.workspace import Scratch, materialize
+from stayline.operators.joins import Lookup
+from stayline.sources.workspace import Scratch, short_lived
 
 LINES_PER_SALT = 1024
 
@@ -41,8 +42,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         raise ValueError("min_similarity must be from 0 to 1")
     docs = one_row_per_id(docs)
     repeats = _repeated_lines(id_and_text(docs).where("doc_id IS NOT NULL"), min_similarity)
-    whole = docs.select(F.struct("*").alias("document"))
-    marked = whole.join(repeats, F.col("document.doc_id") == F.col("doc_id"), "left").select(
+    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"))
+    marked = repeats.join_to(whole, "left").select(
         "document",
         F.split("document.text", "\n").alias("lines"),
         F.coalesce("line_nos", F.array()).alias("removed_lines"),
@@ -61,7 +62,7 @@ def _words(line: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _repeated_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_similarity: float) -> Lookup:
     """Each ``doc_id`` that loses lines, with their ``line_nos``."""
     with Scratch(docs.sparkSession, "lines") as scratch:
         lines = scratch.store(_hashed_lines(docs))
@@ -69,9 +70,10 @@ def _repeated_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
             F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("occurrences")
         )
         distinct = scratch.store(distinct.withColumn("line", F.monotonically_increasing_id()))
-        members = scratch.store(_bucket_members(distinct, scratch))
-        candidates = distinct.select("line", "first").join(members, "line", "left_semi")
-        texts = scratch.store(_with_text(candidates, docs))
+        with short_lived(docs.sparkSession):
+            members = scratch.store(_bucket_members(distinct))
+            candidates = distinct.select("line", "first").join(members, "line", "left_semi")
+            texts = scratch.store(_with_text(candidates, docs))
         groups = connected_components(_links(members, texts, min_similarity, scratch), scratch)
 
         placed = groups.toDF("line", "component").join(texts.select("line", "first"), "line")
@@ -80,7 +82,8 @@ def _repeated_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
         recurring = lines.join(distinct.where("occurrences > 1").select(*_DIGEST, "first"), _DIGEST)
         exact_repeats = recurring.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
         by_doc = exact_repeats.union(near_repeats).groupBy("doc_id")
-        return materialize(by_doc.agg(F.sort_array(F.collect_list("line_no")).alias("line_nos")))
+        line_nos = F.sort_array(F.collect_list("line_no")).alias("line_nos")
+        return Lookup(by_doc.agg(line_nos), ["doc_id"])
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
@@ -93,21 +96,21 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return simhash_blocks(worded, [*_PLACE, *_DIGEST], "words")
 
 
-def _bucket_members(distinct: DataFrame, scratch: Scratch) -> DataFrame:
+def _bucket_members(distinct: DataFrame) -> DataFrame:
     """Each ``line`` in each ``bucket`` that it shares, with the bucket's ``pivot`` and ``size``."""
     keys = [F.col(block).cast("long") * len(BLOCKS) + no for no, block in enumerate(BLOCKS)]
     entries = distinct.select("line", F.explode(F.array(*keys)).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.min("line").alias("pivot"), F.count("*").alias("size")
     )
-    return entries.join(scratch.store(buckets.where("size > 1")), "bucket")
+    return Lookup(buckets.where("size > 1"), ["bucket"]).join_to(entries)
 
 
 def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """The candidates with their normalised ``text``, splitting each document only once."""
     by_doc = candidates.groupBy(F.col("first.doc_id").alias("doc_id"))
     wanted = by_doc.agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
-    opened = docs.join(wanted, "doc_id").select("wanted", F.split("text", "\n").alias("lines"))
+    opened = Lookup(wanted, ["doc_id"]).join_to(docs).withColumn("lines", F.split("text", "\n"))
     picked = opened.select(F.inline("wanted"), "lines")
     words = _words(F.col("lines")[F.col("first.line_no")])
     return picked.select("line", "first", F.array_join(words, " ").alias("text"))
