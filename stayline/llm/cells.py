@@ -22,6 +22,7 @@ from stayline.llm.divide_skip import InvertedIndex
 from stayline.llm.ragged import Ragged
 from stayline.llm.shingles import holders_of
 from stayline.operators.balance import shuffle_partitions
+from stayline.operators.joins import with_keys_of
 from stayline.sources.workspace import Scratch
 
 BLOCK_SETS = 256
@@ -55,7 +56,7 @@ def cell_visits(sets: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame
     )
     stops = routes.select("*", F.posexplode("route").alias("stop_no", "stop"))
     earlier = F.slice("route.cell", 1, F.col("stop_no")).alias("earlier_cells")
-    return scratch.store(stops.select("doc_id", "n_shingles", "reach", "stop.*", earlier))
+    return stops.select("doc_id", "n_shingles", "reach", "stop.*", earlier)
 
 
 def every_link(
@@ -95,7 +96,8 @@ def connecting_links(
         "block": F.when(is_main, as_main).otherwise(_block_among("open_blocks")),
         "blocks": F.col("open_blocks") + F.col("main_blocks"),
     }
-    more = _search(sided.join(unsettled, "cell").withColumns(plan), sets, least)
+    again = sided.join(unsettled, "cell").withColumns(plan)
+    more = _search(again, with_keys_of(sets, again, ["doc_id"]), least)
     links = labels.union(more.select("doc_id", "root"))
     return found, connected_components(links, scratch)
 
@@ -119,7 +121,7 @@ def _search(visits: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     block = F.col("block")
     partners = F.when(block < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
     other = F.explode(F.sequence(F.lit(0), partners - 1))
-    paired = visits.join(sets, "doc_id").withColumn("other", other)
+    paired = visits.hint("merge").join(sets, "doc_id").withColumn("other", other)
     meetings = paired.select(
         F.struct("cell", F.least(block, "other"), F.greatest(block, "other")).alias("meeting"),
         (block <= F.col("other")).alias("is_indexed"),

@@ -78,9 +78,11 @@ def _self_join(
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
         )
-        sets = scratch.store(shingled(docs.join(classes, "doc_id", "left_semi"), shingle_words))
-        weighted = sets.select("doc_id", "shingles").join(classes.drop("digest"), "doc_id")
-        found, labels = find_links(cell_visits(sets, least, scratch), weighted, least, scratch)
+        # The classes grow with the corpus, so they are never broadcast.
+        standing_in = classes.drop("digest").hint("merge")
+        sets = scratch.store(shingled(docs.join(standing_in, "doc_id", "left_semi"), shingle_words))
+        visits = scratch.store(cell_visits(sets, least, scratch).join(standing_in, "doc_id"))
+        found, labels = find_links(visits, sets.select("doc_id", "shingles"), least, scratch)
 
         outcomes = scratch.store(_class_outcomes(classes, found, labels, scratch))
         alone = members.where("NOT may_link").withColumns(
