@@ -16,7 +16,7 @@ from stayline.llm.texts import chunk_bounds, positions_in, split_words
 ENCODE_BYTES = 4 * 2**20
 
 _REMEMBERED_BYTES = 64 * 2**20
-_BYTES_PER_CALL = 2**17
+_BYTES_PER_CALL = 2**14
 _SPACING_PROBE = " It's  a test,\tof 12 words.\r\n\nÜber 'll (x) 3 . 4 中 文 "
 
 
@@ -72,6 +72,8 @@ class Encoder:
         new_words = words.take(new)
         self._ids = Ragged.concat([self._ids, self._encode_each(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
+        # Arrow would hold on to every outgrown copy of the words.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(entries)
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
