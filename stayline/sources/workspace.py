@@ -8,9 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stayline.session import session_settings
 from stayline.sources import files
@@ -54,12 +53,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
-    """``materialize``, with some aggregates over all rows taken in the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(f"_{no}") for no, aggregate in enumerate(aggregates))
-    stored = materialize(frame.observe(observation, *named))
-    return stored, [observation.get[f"_{no}"] for no in range(len(aggregates))]
+def measured(frame: DataFrame, *counts: Column) -> tuple[DataFrame, list[int]]:
+    """``materialize``, with some counts over all rows taken in the same pass."""
+    # An Observation object would leave the session unserializable, and MLlib's models hold it.
+    observed = frame.observe("counts", *(count.alias(f"_{no}") for no, count in enumerate(counts)))
+    stored = materialize(observed)
+    row = observed._jdf.queryExecution().observedMetrics().apply("counts")
+    return stored, [row.getLong(no) for no in range(len(counts))]
 
 
 @contextmanager
