@@ -65,11 +65,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool = T
     blocks, shards = _parts(queries, BLOCK_POSTINGS), _parts(candidates, SHARD_POSTINGS)
     asking = _dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
     listed = _dealt(candidates, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
-    # The work far exceeds the bytes, so the partitions must not be merged for being small.
-    tasks = min(2 * blocks * shards, _MOST_TASKS)
-    meetings = asking.unionByName(listed).repartition(tasks, "block", "shard")
+    # The work far exceeds the bytes, so each meeting of a block and a shard gets a task.
+    tasks = min(blocks * shards, _MOST_TASKS)
+    task = ((F.col("block").cast("long") * shards + F.col("shard")) % tasks).cast("int")
+    meetings = asking.unionByName(listed).withColumn("task", task).repartitionById(tasks, "task")
     ship_library(queries.sparkSession)
-    hits = meetings.groupBy("block", "shard").applyInArrow(
+    hits = meetings.groupBy("task", "block", "shard").applyInArrow(
         lambda meeting: _search_shard(meeting, k, skip_self), _HITS
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
