@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayline.plans.catalog import all_queries, plain_sql
+from stayline.plans.catalog import Query, all_queries, plain_sql
 from stayline.sources.files import list_names
 from stayline.sources.schemas import TABLE_SCHEMAS
 from stayline.sources.tables import small_table
@@ -35,12 +35,15 @@ def rows(frame: DataFrame) -> list[Record]:
 
 @contextmanager
 def running(
-    spark: SparkSession, data_dir: str, names: Iterable[str]
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str],
+    queries: dict[str, Query] | None = None,
 ) -> Iterator[dict[str, Future[list[Record]]]]:
     """The coming rows of some queries. On small tables they mostly wait, so several run at once."""
 
     def run(name: str) -> list[Record]:
-        return rows(all_queries()[name](spark, data_dir))
+        return rows((queries or all_queries())[name](spark, data_dir))
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
