@@ -1,8 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No task runs Python.
 
 Equal lines are found by a digest and then count as one. Distinct lines are candidates if their
-SimHashes agree in a block, and are linked if their edit similarity confirms it. Only digests and
-hashes are shuffled for all lines; text is fetched for the candidates alone.
+SimHashes agree in a block, or if they agree but for one short gap, and are linked if their edit
+similarity confirms it. Only digests and hashes are joined for all lines; text is fetched for the
+candidates alone.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.components import connected_components
 from stayline.llm.corpus import id_and_text, one_row_per_id
+from stayline.llm.gap_keys import ENDS, end_keys, gap_keys
 from stayline.llm.simhash import BLOCKS, simhash_blocks, with_edit_verdict
 from stayline.operators.balance import shuffle_partitions
 from stayline.operators.joins import Lookup
@@ -28,8 +30,9 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
     Lines end at line feeds. They are compared lower-cased, as their runs of letters and digits with
     single spaces between; a line without any always stays, and kept lines are not changed. Two
-    lines link if their 192-bit SimHashes agree in one of six blocks, which is certain if they
-    differ in up to five bits, and their edit similarity is at least ``min_similarity``.
+    lines are compared if their 192-bit SimHashes agree in one of six blocks, which is certain if
+    they differ in up to five bits, or if they share one of their ``gap_keys``, as with one word
+    replaced, added or dropped. They link if their edit similarity is at least ``min_similarity``.
 
     A null text stays null. Rows that share an id count once, with the greatest text; rows without
     an id take no part and stay as they are.
@@ -66,14 +69,16 @@ def _repeated_lines(docs: DataFrame, min_similarity: float) -> Lookup:
     """Each ``doc_id`` that loses lines, with their ``line_nos``."""
     with Scratch(docs.sparkSession, "lines") as scratch:
         lines = scratch.store(_hashed_lines(docs))
-        distinct = lines.groupBy(*_DIGEST, *BLOCKS).agg(
+        distinct = lines.groupBy(*_DIGEST, *BLOCKS, *ENDS).agg(
             F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("occurrences")
         )
         distinct = scratch.store(distinct.withColumn("line", F.monotonically_increasing_id()))
         with short_lived(docs.sparkSession):
-            members = scratch.store(_bucket_members(distinct))
-            candidates = distinct.select("line", "first").join(members, "line", "left_semi")
+            sharing = scratch.store(_bucket_members(_blocks_and_ends(distinct)))
+            candidates = distinct.select("line", "first").join(sharing, "line", "left_semi")
             texts = scratch.store(_with_text(candidates, docs))
+            by_gap = scratch.store(_bucket_members(scratch.store(gap_keys(texts, min_similarity))))
+        members = sharing.where("is_block").drop("is_block").unionByName(by_gap)
         groups = connected_components(_links(members, texts, min_similarity, scratch), scratch)
 
         placed = groups.toDF("line", "component").join(texts.select("line", "first"), "line")
@@ -87,19 +92,25 @@ def _repeated_lines(docs: DataFrame, min_similarity: float) -> Lookup:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """The place, 128-bit digest and SimHash of every line that has a word."""
+    """The place, digest, end keys and SimHash of every line that has a word."""
     # Dealing the documents out by id costs less than shuffling each line's vote counts would.
     dealt = docs.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
     lines = dealt.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    digests = {name: F.xxhash64(F.lit(name), "words") for name in _DIGEST}
-    worded = lines.select(*_PLACE, _words("line").alias("words")).withColumns(digests)
-    return simhash_blocks(worded, [*_PLACE, *_DIGEST], "words")
+    keys = {name: F.xxhash64(F.lit(name), "words") for name in _DIGEST} | end_keys("words")
+    worded = lines.select(*_PLACE, _words("line").alias("words")).withColumns(keys)
+    return simhash_blocks(worded, [*_PLACE, *keys], "words")
 
 
-def _bucket_members(distinct: DataFrame) -> DataFrame:
+def _blocks_and_ends(distinct: DataFrame) -> DataFrame:
+    """Each ``line`` with a ``bucket`` for each block and end key, and whether it ``is_block``."""
+    blocks = [F.col(block).cast("long") * len(BLOCKS) + no for no, block in enumerate(BLOCKS)]
+    entries = distinct.select("line", F.posexplode(F.array(*blocks, *ENDS)).alias("no", "bucket"))
+    is_block = (F.col("no") < len(BLOCKS)).alias("is_block")
+    return entries.where("bucket IS NOT NULL").select("line", "bucket", is_block)
+
+
+def _bucket_members(entries: DataFrame) -> DataFrame:
     """Each ``line`` in each ``bucket`` that it shares, with the bucket's ``pivot`` and ``size``."""
-    keys = [F.col(block).cast("long") * len(BLOCKS) + no for no, block in enumerate(BLOCKS)]
-    entries = distinct.select("line", F.explode(F.array(*keys)).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.min("line").alias("pivot"), F.count("*").alias("size")
     )

@@ -63,6 +63,11 @@ def simhash_blocks(lines: DataFrame, keys: Sequence[str], words: str) -> DataFra
     return majorities.select(*keys, *(h.cast("int").alias(name) for h, name in zip(halves, BLOCKS)))
 
 
+def allowed_edits(length: Column, least: float) -> Column:
+    """The most edits that leave a text of this length a similarity of ``least``."""
+    return F.floor(length * (1 - least) + 1e-6).cast("int")
+
+
 def with_edit_verdict(pairs: DataFrame, first: str, second: str, least: float) -> DataFrame:
     """Add ``is_similar``: whether ``1 - Levenshtein distance / longer length`` reaches ``least``.
 
@@ -90,7 +95,7 @@ def with_edit_verdict(pairs: DataFrame, first: str, second: str, least: float) -
     pieces = (F.regexp_extract_all(text, piece, 0) for text in (first, second))
 
     longer = F.greatest(F.length(first), F.length(second))
-    allowed = F.floor(longer * (1 - least) + 1e-6).cast("int")
+    allowed = allowed_edits(longer, least)
     verdict = (
         F.when(F.abs(F.length(first) - F.length(second)) > allowed, False)
         .when(by_word <= allowed, True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm import fuzzy_lines
 from stayline.llm.fuzzy_lines import dedup_lines
+from stayline.llm.gap_keys import gap_keys
 from stayline.llm.simhash import simhash_blocks, with_edit_verdict
 from stayline.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_reachable, numbered, prose
@@ -34,17 +35,31 @@ def blocks_of(spark, lines):
     return [row[1:] for row in sorted(simhash_blocks(table, ["no"], "words").collect())]
 
 
+def surroundings_of_gaps(line, least):
+    words, found = tuple(line.split()), set()
+    for count in (len(words), len(words) + 1):
+        run = max(2**power for power in range(30) if power == 0 or 12 * 2**power <= count)
+        for before in range(0, count - run + 1, run):
+            end = len(words) - (count // run - 1) * run + before
+            if len(" ".join(words[before:end])) + 1 <= len(line) * (1 - least) + 1e-9:
+                found.add((words[:before], words[end:]))
+    return found
+
+
 def by_all_pairs(spark, docs, least):
     places = defaultdict(list)
     for doc_id, text in sorted(docs):
         for line_no, line in enumerate((text or "").split("\n")):
             places[" ".join(words_of(line))].append((doc_id, line_no))
     places.pop("", None)
-    hashed = zip(places, blocks_of(spark, places))
+    hashed = [
+        (line, set(enumerate(blocks)) | surroundings_of_gaps(line, least))
+        for line, blocks in zip(places, blocks_of(spark, places))
+    ]
     links = [
         (places[a][0], places[b][0])
         for (a, of_a), (b, of_b) in combinations(hashed, 2)
-        if any(x == y for x, y in zip(of_a, of_b)) and are_similar(a, b, least)
+        if of_a & of_b and are_similar(a, b, least)
     ]
     kept = set(least_reachable((found[0] for found in places.values()), links).values())
     return sorted(place for found in places.values() for place in found if place not in kept)
@@ -84,6 +99,7 @@ def test_pivots_and_strays_remove_the_same_lines_as_all_pairs(
         *(edited(base, seed, 1 + seed % 3) for seed in range(50)),
         *(" ".join(words[turn:] + words[:turn]) for turn in (0, 2, 4, 6, 8, 20, 22, 30)),
         *(prose(seed, 12) for seed in range(10, 90)),
+        *(edited(prose(3, 3 + seed // 3), seed, seed % 3) for seed in range(75)),
         *["Subscribe now!", "subscribe  NOW", "---", ""] * 15,
     ]
     random.Random(0).shuffle(lines)
@@ -97,10 +113,30 @@ def test_pivots_and_strays_remove_the_same_lines_as_all_pairs(
         assert (row["text"], row["n_lines"]) == ("\n".join(after), len(before))
 
 
-def test_most_paragraphs_with_one_changed_word_are_found(spark):
-    texts = [f"{prose(seed, 80)}\n{edited(prose(seed, 80), seed, 1)}" for seed in range(200)]
-    removed = [row["removed_lines"] for row in rows(dedup_lines(documents(spark, numbered(texts))))]
-    assert removed.count([1]) > 120 and removed.count([1]) + removed.count([]) == 200
+def test_a_changed_word_is_always_found_and_scattered_changes_mostly(spark):
+    def variants(count, at):
+        for kind, (new, dropped) in enumerate([(["x"], 1), (["x"], 0), ([], 1)]):
+            draw = random.Random(f"{count} {at} {kind}")
+            words = [f"{draw.getrandbits(20):05x}" for _ in range(count)]
+            yield "\n".join(map(" ".join, (words, words[:at] + new + words[at + dropped :])))
+
+    counts = [*range(6, 14), 22, 23, 24, 25, 47, 48, 80, 95, 96]
+    single = [text for count in counts for at in range(count) for text in variants(count, at)]
+    scattered = [f"{prose(seed, 300)}\n{edited(prose(seed, 300), seed, 2)}" for seed in range(200)]
+    result = rows(dedup_lines(documents(spark, numbered(single + scattered))).orderBy("doc_id"))
+    removed = [row["removed_lines"] for row in result]
+    assert removed[: len(single)] == [[1]] * len(single)
+    by_chance = removed[len(single) :]
+    assert by_chance.count([1]) > 140 and by_chance.count([1]) + by_chance.count([]) == 200
+
+
+def test_a_template_shares_a_gap_key_only_if_its_variable_part_is_short(spark):
+    def fullest_bucket(digits):
+        texts = [f"your order {no:0{digits}} has left our warehouse today" for no in range(100)]
+        lines = small_table(spark, enumerate(texts), "line long, text string")
+        return gap_keys(lines, 0.8).groupBy("bucket").count().agg(F.max("count")).first()[0]
+
+    assert (fullest_bucket(4), fullest_bucket(32)) == (100, 1)
 
 
 def test_odd_rows_have_their_stated_results(spark):
