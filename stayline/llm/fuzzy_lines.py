@@ -21,7 +21,8 @@ from stayline.sources.workspace import Scratch, short_lived
 
 LINES_PER_SALT = 1024
 
-_DIGEST = ["digest_high", "digest_low"]
+# 64 bits tell like lines apart. Among the far more unlike ones, two blocks add as many again.
+_DIGEST = ["digest", *BLOCKS[:2]]
 _PLACE = ["doc_id", "line_no"]
 
 
@@ -69,7 +70,7 @@ def _repeated_lines(docs: DataFrame, min_similarity: float) -> Lookup:
     """Each ``doc_id`` that loses lines, with their ``line_nos``."""
     with Scratch(docs.sparkSession, "lines") as scratch:
         lines = scratch.store(_hashed_lines(docs))
-        distinct = lines.groupBy(*_DIGEST, *BLOCKS, *ENDS).agg(
+        distinct = lines.groupBy("digest", *BLOCKS, *ENDS).agg(
             F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("occurrences")
         )
         distinct = scratch.store(distinct.withColumn("line", F.monotonically_increasing_id()))
@@ -96,7 +97,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     # Dealing the documents out by id costs less than shuffling each line's vote counts would.
     dealt = docs.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
     lines = dealt.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keys = {name: F.xxhash64(F.lit(name), "words") for name in _DIGEST} | end_keys("words")
+    keys = {"digest": F.xxhash64("words"), **end_keys("words")}
     worded = lines.select(*_PLACE, _words("line").alias("words")).withColumns(keys)
     return simhash_blocks(worded, [*_PLACE, *keys], "words")
 

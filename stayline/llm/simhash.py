@@ -15,10 +15,10 @@ from stayline.functions.numbers import sum_or_zero
 BLOCK_BITS = 32
 BLOCKS = [f"block_{number}" for number in range(6)]
 
-# Votes are counted in the lanes of a long. Six features vote together in lanes of 4 bits, and
+# Votes are counted in the lanes of a long. Seven features vote together in lanes of 4 bits, and
 # these tallies are summed in lanes of 16. Words are hashed to 2**15 features, about half of which
 # vote for any one bit, so no line is long enough to overflow a lane.
-_VOTERS_PER_ROW = 6
+_VOTERS_PER_ROW = 7
 _NARROW_ONES = 0x1111_1111_1111_1111
 _WIDE_ONES = 0x0001_0001_0001_0001
 _FEATURES = 2**15
@@ -107,13 +107,18 @@ def with_edit_verdict(pairs: DataFrame, first: str, second: str, least: float) -
 
 
 def _majority(tallies: str) -> Column:
-    """An aggregate: the long whose bits are those that more than half of the voters chose."""
+    """An aggregate: the long whose bits are those that more than half of the voters chose.
+
+    The steps after the sums are kept few: they become one Java method, and the JVM only interprets
+    a method of over 8,000 bytes.
+    """
     winners = []
     for bit in range(16):
         lanes = F.shiftrightunsigned(f"{tallies}_{bit % 4}", bit - bit % 4)
         votes = sum_or_zero(lanes.bitwiseAND(0xF * _WIDE_ONES) + F.col("head_start"))
-        has_won = F.shiftrightunsigned(votes, _MAJORITY_BIT).bitwiseAND(_WIDE_ONES)
-        winners.append(F.shiftleft(has_won, bit))
+        shift = F.shiftleft if bit > _MAJORITY_BIT else F.shiftrightunsigned
+        has_won = votes.bitwiseAND(_WIDE_ONES << _MAJORITY_BIT)
+        winners.append(shift(has_won, abs(bit - _MAJORITY_BIT)))
     return reduce(lambda bits, more: bits.bitwiseOR(more), winners)
 
 
