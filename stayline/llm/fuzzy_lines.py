@@ -1,9 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No task runs Python.
 
 Equal lines are found by a digest and then count as one. Distinct lines are candidates if their
-SimHashes agree in a block, or if they agree but for one short gap, and are linked if their edit
-similarity confirms it. Only digests and hashes are joined for all lines; text is fetched for the
-candidates alone.
+SimHashes agree in a block, if they agree but for one short gap, or if they share a piece key, and
+are linked if their edit similarity confirms it.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from pyspark.sql import functions as F
 from stayline.llm.components import connected_components
 from stayline.llm.corpus import id_and_text, one_row_per_id
 from stayline.llm.gap_keys import ENDS, end_keys, gap_keys
-from stayline.llm.simhash import BLOCKS, simhash_blocks, with_edit_verdict
+from stayline.llm.piece_keys import piece_keys
+from stayline.llm.simhash import BLOCKS, allowed_edits, simhash_blocks, with_edit_verdict
 from stayline.operators.balance import shuffle_partitions
-from stayline.operators.joins import Lookup
+from stayline.operators.joins import Lookup, with_keys_of
 from stayline.sources.workspace import Scratch, short_lived
 
 LINES_PER_SALT = 1024
@@ -31,9 +31,10 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
     Lines end at line feeds. They are compared lower-cased, as their runs of letters and digits with
     single spaces between; a line without any always stays, and kept lines are not changed. Two
-    lines are compared if their 192-bit SimHashes agree in one of six blocks, which is certain if
-    they differ in up to five bits, or if they share one of their ``gap_keys``, as with one word
-    replaced, added or dropped. They link if their edit similarity is at least ``min_similarity``.
+    lines link if they are compared and their edit similarity is at least ``min_similarity``. They
+    are compared if their 192-bit SimHashes agree in one of six blocks, or if they share one of
+    their ``gap_keys`` or ``piece_keys``. Changes so dense that they leave hardly any stretch of 10
+    to 20 characters whole can hide a pair.
 
     A null text stays null. Rows that share an id count once, with the greatest text; rows without
     an id take no part and stay as they are.
@@ -74,13 +75,11 @@ def _repeated_lines(docs: DataFrame, min_similarity: float) -> Lookup:
             F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("occurrences")
         )
         distinct = scratch.store(distinct.withColumn("line", F.monotonically_increasing_id()))
+        texts = scratch.store(_with_text(distinct, docs))
         with short_lived(docs.sparkSession):
-            sharing = scratch.store(_bucket_members(_blocks_and_ends(distinct)))
-            candidates = distinct.select("line", "first").join(sharing, "line", "left_semi")
-            texts = scratch.store(_with_text(candidates, docs))
-            by_gap = scratch.store(_bucket_members(scratch.store(gap_keys(texts, min_similarity))))
-        members = sharing.where("is_block").drop("is_block").unionByName(by_gap)
-        groups = connected_components(_links(members, texts, min_similarity, scratch), scratch)
+            members = _candidates(distinct, texts, min_similarity, scratch)
+            links = _links(members, texts, min_similarity, scratch)
+        groups = connected_components(links, scratch)
 
         placed = groups.toDF("line", "component").join(texts.select("line", "first"), "line")
         keepers = scratch.store(placed.groupBy("component").agg(F.min("first").alias("first")))
@@ -102,6 +101,18 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return simhash_blocks(worded, [*_PLACE, *keys], "words")
 
 
+def _candidates(distinct: DataFrame, texts: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """The members of the shared buckets of all kinds: blocks, gaps and pieces."""
+    sharing = scratch.store(_bucket_members(_blocks_and_ends(distinct)))
+    members = sharing.where("is_block").drop("is_block")
+    by_gap = gap_keys(with_keys_of(texts, sharing, ["line"]), least)
+    for keys in (by_gap, *piece_keys(texts, least)):
+        # Most keys are shared with no line, so only one lot of them is kept on disk at a time.
+        with Scratch(texts.sparkSession, "keys") as lot:
+            members = members.unionByName(scratch.store(_bucket_members(lot.store(keys))))
+    return members
+
+
 def _blocks_and_ends(distinct: DataFrame) -> DataFrame:
     """Each ``line`` with a ``bucket`` for each block and end key, and whether it ``is_block``."""
     blocks = [F.col(block).cast("long") * len(BLOCKS) + no for no, block in enumerate(BLOCKS)]
@@ -118,40 +129,65 @@ def _bucket_members(entries: DataFrame) -> DataFrame:
     return Lookup(buckets.where("size > 1"), ["bucket"]).join_to(entries)
 
 
-def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """The candidates with their normalised ``text``, splitting each document only once."""
-    by_doc = candidates.groupBy(F.col("first.doc_id").alias("doc_id"))
+def _with_text(distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines with their normalised ``text`` and its ``chars``, splitting each document once."""
+    by_doc = distinct.groupBy(F.col("first.doc_id").alias("doc_id"))
     wanted = by_doc.agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
-    opened = Lookup(wanted, ["doc_id"]).join_to(docs).withColumn("lines", F.split("text", "\n"))
-    picked = opened.select(F.inline("wanted"), "lines")
+    opened = docs.join(wanted.hint("shuffle_hash"), "doc_id")
+    picked = opened.withColumn("lines", F.split("text", "\n")).select(F.inline("wanted"), "lines")
     words = _words(F.col("lines")[F.col("first.line_no")])
-    return picked.select("line", "first", F.array_join(words, " ").alias("text"))
+    texts = picked.select("line", "first", F.array_join(words, " ").alias("text"))
+    return texts.withColumn("chars", F.length("text"))
+
+
+def _with_component(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each line's ``component``; a line that is in no group is its own."""
+    labelled = lines.join(groups.toDF("line", "component"), "line", "left")
+    return labelled.withColumn("component", F.coalesce("component", "line"))
 
 
 def _links(members: DataFrame, texts: DataFrame, least: float, scratch: Scratch) -> DataFrame:
     """Links that connect the same lines as verifying all pairs in every bucket would.
 
     Each member is compared with its bucket's pivot. Those that match are connected through it and
-    need not be compared with each other; only the strays are compared with the rest.
+    need not be compared with each other; only the strays are compared with the rest, unless the
+    pivots have connected them in other buckets or their lengths are too far apart.
     """
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(texts.select("line", "text"), "line")
-        both = both.join(texts.select("line", "text").toDF("other", "other_text"), "other")
+        pairs = scratch.store(pairs.distinct())
+        ends = pairs.select(F.explode(F.array("line", "other")).alias("line"))
+        needed = Lookup(with_keys_of(texts.select("line", "text"), ends, ["line"]), ["line"])
+        # Few bytes can be much work, which Spark would leave to a single task.
+        dealt = pairs.repartition(shuffle_partitions(texts.sparkSession), "line", "other")
+        turned = needed.join_to(dealt.toDF("other", "line")).select("other", "line", "text")
+        both = needed.join_to(turned.toDF("line", "other", "other_text"))
         judged = with_edit_verdict(both, "text", "other_text", least)
-        return scratch.store(judged.select("line", "other", "is_similar"))
+        verdicts = scratch.store(judged.select("line", "other", "is_similar"))
+        return verdicts.where("is_similar").drop("is_similar")
 
+    lengths = texts.select("line", "chars")
+    allowed = allowed_edits(F.greatest("chars", "other_chars"), least)
+    is_in_reach = F.abs(F.col("chars") - F.col("other_chars")) <= allowed
     followers = members.where("line != pivot")
-    with_pivots = verify(followers.select("line", F.col("pivot").alias("other")))
-    failed = with_pivots.where("NOT is_similar").select("line", F.col("other").alias("pivot"))
+    led = followers.select("line", F.col("pivot").alias("other")).distinct().join(lengths, "line")
+    led = led.join(lengths.toDF("other", "other_chars"), "other")
+    with_pivots = verify(led.where(is_in_reach).select("line", "other"))
+    groups = connected_components(with_pivots, scratch)
+
     salts = F.ceil(F.col("size") / LINES_PER_SALT)
     crowded = followers.where("size > 2").withColumn("salts", salts)
-    strays = crowded.join(failed, ["line", "pivot"], "left_semi").select(
+    crowded = scratch.store(crowded.join(_with_component(lengths, groups), "line"))
+    matched = with_pivots.toDF("line", "pivot")
+    strays = crowded.join(matched, ["line", "pivot"], "left_anti").select(
         "bucket",
         F.col("line").alias("other"),
+        F.col("chars").alias("other_chars"),
+        F.col("component").alias("other_component"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
     )
-    salted = crowded.select("bucket", "line", F.pmod(F.xxhash64("line"), "salts").alias("salt"))
-    met = salted.join(strays, ["bucket", "salt"]).where("line != other")
+    salted = crowded.withColumn("salt", F.pmod(F.xxhash64("line"), "salts"))
+    met = salted.join(strays, ["bucket", "salt"]).where("component != other_component")
+    met = met.where(is_in_reach)
     pairs = met.select(F.greatest("line", "other"), F.least("line", "other")).toDF("line", "other")
-    return with_pivots.union(verify(pairs)).where("is_similar").select("line", "other")
+    return verify(pairs).union(groups)

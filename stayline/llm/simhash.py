@@ -25,6 +25,9 @@ _FEATURES = 2**15
 _MAJORITY_BIT = 14
 
 _PIECE_CHARS = 256
+# Up to here the quadratic steps cost less than editing piece by piece.
+_LONG_CHARS = 1536
+_PART_CHARS = 4
 
 
 def simhash_blocks(lines: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
@@ -72,7 +75,8 @@ def with_edit_verdict(pairs: DataFrame, first: str, second: str, least: float) -
     """Add ``is_similar``: whether ``1 - Levenshtein distance / longer length`` reaches ``least``.
 
     The distance takes quadratic time. Editing word by word, or piece by piece, takes linear time
-    and can only overstate it, so the full distance is computed only where neither is good enough.
+    and can only overstate it, so the full distance is computed only where neither is good enough,
+    and where the ``_spoilt_parts``, which can only understate it, are not too many already.
     """
     one, other = F.split(first, " "), F.split(second, " ")
     is_wordier = F.array_size("_one") >= F.array_size("_other")
@@ -94,12 +98,20 @@ def with_edit_verdict(pairs: DataFrame, first: str, second: str, least: float) -
     piece = F.lit(f"(?s).{{1,{_PIECE_CHARS}}}")
     pieces = (F.regexp_extract_all(text, piece, 0) for text in (first, second))
 
-    longer = F.greatest(F.length(first), F.length(second))
-    allowed = allowed_edits(longer, least)
+    longer, allowed, surplus = F.col("_longer"), F.col("_allowed"), F.col("_surplus")
+    lengths = F.length(first), F.length(second)
+    steps += [
+        {"_longer": F.greatest(*lengths), "_surplus": lengths[0] - lengths[1]},
+        {"_allowed": allowed_edits(longer, least)},
+    ]
+    is_spoilt = _spoilt_parts(first, second, allowed, surplus) > allowed
+    is_long = longer > _LONG_CHARS
     verdict = (
-        F.when(F.abs(F.length(first) - F.length(second)) > allowed, False)
+        F.when(F.abs(surplus) > allowed, False)
+        .when(~is_long & is_spoilt, False)
         .when(by_word <= allowed, True)
-        .when((longer > _PIECE_CHARS) & (_distance_in_parts(*pieces, gap=0) <= allowed), True)
+        .when(is_long & (_distance_in_parts(*pieces, gap=0) <= allowed), True)
+        .when(is_long & is_spoilt, False)
         .otherwise(F.call_function("levenshtein", first, second, allowed) >= 0)
     )
     prepared = reduce(lambda frame, columns: frame.withColumns(columns), steps, pairs)
@@ -122,6 +134,17 @@ def _majority(tallies: str) -> Column:
     return reduce(lambda bits, more: bits.bitwiseOR(more), winners)
 
 
+def _spoilt_parts(first: str, second: str, allowed: Column, surplus: Column) -> Column:
+    """The parts of the first text that are nowhere in reach in the second. Each takes an edit."""
+
+    def is_missing(part: Column, no: Column) -> Column:
+        start = F.greatest(no * _PART_CHARS - F.shiftright(allowed + surplus, 1), F.lit(0))
+        return ~F.substring(second, start + 1, allowed + _PART_CHARS).contains(part)
+
+    parts = F.regexp_extract_all(first, F.lit(f"(?s).{{{_PART_CHARS}}}"), 0)
+    return F.array_size(F.filter(parts, is_missing))
+
+
 def _distance_in_parts(first: Column, second: Column, gap: int) -> Column:
     """The edits that turn each part into its counterpart; ``gap`` characters precede a part."""
 

@@ -130,6 +130,21 @@ def test_a_changed_word_is_always_found_and_scattered_changes_mostly(spark):
     assert by_chance.count([1]) > 140 and by_chance.count([1]) + by_chance.count([]) == 200
 
 
+def test_lines_changed_in_many_places_go_just_if_they_are_similar(spark):
+    def variants(seed, count):
+        first, second, third = (prose(3 * seed + kind, count) for kind in range(3))
+        yield first, edited(first, seed, max(2, count * (1 + seed % 4) // 20))
+        yield second, " ".join(word for at, word in enumerate(second.split()) if at % 7)
+        yield third, "".join("x" if at % 29 == 3 else letter for at, letter in enumerate(third))
+
+    counts = [12, 20, 30, 50, 80, 200] * 12
+    pairs = [pair for seed, count in enumerate(counts) for pair in variants(seed, count)]
+    expected = [[1] if are_similar(*pair, 0.8) else [] for pair in pairs]
+    docs = documents(spark, numbered(map("\n".join, pairs)))
+    assert [row["removed_lines"] for row in rows(dedup_lines(docs).orderBy("doc_id"))] == expected
+    assert 150 < expected.count([1]) < len(pairs)
+
+
 def test_a_template_shares_a_gap_key_only_if_its_variable_part_is_short(spark):
     def fullest_bucket(digits):
         texts = [f"your order {no:0{digits}} has left our warehouse today" for no in range(100)]
