@@ -2,7 +2,7 @@
 
 Equal lines are found by a digest and then count as one. Distinct lines are candidates if their
 SimHashes agree in a block, if they agree but for one short gap, or if they share a piece key, and
-are linked if their edit similarity confirms it.
+are linked if their edit similarity confirms it. Short lines are also joined exactly.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stayline.llm.components import connected_components
 from stayline.llm.corpus import id_and_text, one_row_per_id
 from stayline.llm.gap_keys import ENDS, end_keys, gap_keys
-from stayline.llm.piece_keys import piece_keys
+from stayline.llm.piece_keys import KEYED_FROM_CHARS, piece_keys
+from stayline.llm.short_lines import short_links
 from stayline.llm.simhash import BLOCKS, allowed_edits, simhash_blocks, with_edit_verdict
 from stayline.operators.balance import shuffle_partitions
 from stayline.operators.joins import Lookup, with_keys_of
@@ -34,7 +35,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     lines link if they are compared and their edit similarity is at least ``min_similarity``. They
     are compared if their 192-bit SimHashes agree in one of six blocks, or if they share one of
     their ``gap_keys`` or ``piece_keys``. Changes so dense that they leave hardly any stretch of 10
-    to 20 characters whole can hide a pair.
+    to 20 characters whole can hide a pair, unless both lines have under 40 characters.
 
     A null text stays null. Rows that share an id count once, with the greatest text; rows without
     an id take no part and stay as they are.
@@ -149,6 +150,7 @@ def _with_component(lines: DataFrame, groups: DataFrame) -> DataFrame:
 def _links(members: DataFrame, texts: DataFrame, least: float, scratch: Scratch) -> DataFrame:
     """Links that connect the same lines as verifying all pairs in every bucket would.
 
+    The lines that are too short for piece keys count as one more bucket, with a join of its own.
     Each member is compared with its bucket's pivot. Those that match are connected through it and
     need not be compared with each other; only the strays are compared with the rest, unless the
     pivots have connected them in other buckets or their lengths are too far apart.
@@ -190,4 +192,6 @@ def _links(members: DataFrame, texts: DataFrame, least: float, scratch: Scratch)
     met = salted.join(strays, ["bucket", "salt"]).where("component != other_component")
     met = met.where(is_in_reach)
     pairs = met.select(F.greatest("line", "other"), F.least("line", "other")).toDF("line", "other")
-    return verify(pairs).union(groups)
+    links = verify(pairs).union(groups)
+    short = texts.where(F.col("chars") < KEYED_FROM_CHARS).drop("first")
+    return links.union(scratch.store(short_links(_with_component(short, groups), least, scratch)))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from stayline.llm import fuzzy_lines
 from stayline.llm.fuzzy_lines import dedup_lines
 from stayline.llm.gap_keys import gap_keys
+from stayline.llm.short_lines import short_links
 from stayline.llm.simhash import simhash_blocks, with_edit_verdict
 from stayline.sources.tables import small_table
+from stayline.sources.workspace import Scratch
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_reachable, numbered, prose
 from tests.support import rows
 
@@ -35,31 +37,16 @@ def blocks_of(spark, lines):
     return [row[1:] for row in sorted(simhash_blocks(table, ["no"], "words").collect())]
 
 
-def surroundings_of_gaps(line, least):
-    words, found = tuple(line.split()), set()
-    for count in (len(words), len(words) + 1):
-        run = max(2**power for power in range(30) if power == 0 or 12 * 2**power <= count)
-        for before in range(0, count - run + 1, run):
-            end = len(words) - (count // run - 1) * run + before
-            if len(" ".join(words[before:end])) + 1 <= len(line) * (1 - least) + 1e-9:
-                found.add((words[:before], words[end:]))
-    return found
-
-
-def by_all_pairs(spark, docs, least):
+def by_all_pairs(docs, least):
     places = defaultdict(list)
     for doc_id, text in sorted(docs):
         for line_no, line in enumerate((text or "").split("\n")):
             places[" ".join(words_of(line))].append((doc_id, line_no))
     places.pop("", None)
-    hashed = [
-        (line, set(enumerate(blocks)) | surroundings_of_gaps(line, least))
-        for line, blocks in zip(places, blocks_of(spark, places))
-    ]
     links = [
         (places[a][0], places[b][0])
-        for (a, of_a), (b, of_b) in combinations(hashed, 2)
-        if of_a & of_b and are_similar(a, b, least)
+        for a, b in combinations(sorted(places, key=len), 2)
+        if len(a) >= len(b) * least - 1 and are_similar(a, b, least)
     ]
     kept = set(least_reachable((found[0] for found in places.values()), links).values())
     return sorted(place for found in places.values() for place in found if place not in kept)
@@ -106,7 +93,7 @@ def test_pivots_and_strays_remove_the_same_lines_as_all_pairs(
     docs = numbered("\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5))
     result = rows(dedup_lines(documents(spark, docs), least))
     removed = sorted((row["doc_id"], no) for row in result for no in row["removed_lines"])
-    assert removed == by_all_pairs(spark, docs, least)
+    assert removed == by_all_pairs(docs, least)
     for row in result:
         before = row["document"]["text"].split("\n")
         after = [line for no, line in enumerate(before) if no not in row["removed_lines"]]
@@ -145,6 +132,31 @@ def test_lines_changed_in_many_places_go_just_if_they_are_similar(spark):
     assert 150 < expected.count([1]) < len(pairs)
 
 
+def test_a_typing_error_in_a_long_word_of_a_short_line_is_found(spark):
+    # Lines and misspellings made up for the test.
+    texts = ["subscribe to our newsletter\nsubscribe to our newsleter", "Impressum\nImpresum"]
+    draw = random.Random(0)
+    for length in range(5, 70):
+        for new, dropped in [("0", 1), ("0", 0), ("", 1)]:
+            word, at = "".join(draw.choices("abcdefghijklmnopé漢", k=length)), draw.randrange(length)
+            texts.append(f"{word}\n{word[:at]}{new}{word[at + dropped :]}")
+    result = rows(dedup_lines(documents(spark, numbered(texts))))
+    assert [row["removed_lines"] for row in result] == [[1]] * len(texts)
+
+
+@pytest.mark.parametrize("least", [0, 0.6, 0.8])
+def test_short_lines_link_like_all_pairs_of_different_components(spark, least):
+    draw = random.Random(0)
+    drawn = {"".join(draw.choices("abé𠀀", [12, 3, 1, 1], k=1 + no % 39)) for no in range(120)}
+    texts = sorted(drawn)
+    table = [(no, text, len(text), no % 5) for no, text in enumerate(texts)]
+    lines = small_table(spark, table, "line long, text string, chars int, component long")
+    with Scratch(spark, "trial") as scratch:
+        found = {tuple(sorted(pair)) for pair in short_links(lines, least, scratch).collect()}
+    apart = [(a, b) for a, b in combinations(range(len(texts)), 2) if (a - b) % 5]
+    assert found and found == {(a, b) for a, b in apart if are_similar(texts[a], texts[b], least)}
+
+
 def test_a_template_shares_a_gap_key_only_if_its_variable_part_is_short(spark):
     def fullest_bucket(digits):
         texts = [f"your order {no:0{digits}} has left our warehouse today" for no in range(100)]
