@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stayline.llm import plain_sql, queries
 from stayline.sources.workspace import materialize
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, plain_ids, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, plain_ids, prose
 from tests.support import assert_same_rows, pairwise_auc, rows, sql_rows, table_rows
 
 
@@ -95,6 +95,15 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, medium_dir):
     assert all(frame.dtypes == docs.dtypes for frame in list(results.values())[:-1])
 
 
+def test_a_near_copy_with_scattered_changes_leaves_no_fragment(spark, small_dir):
+    lines = [prose(seed, words) for seed, words in enumerate([15, 25, 20, 30, 40, 60, 80])]
+    copy = [edited(line, 1, edits) for line, edits in zip(lines, [0, 1, 2, 3, 4, 6, 8])]
+    texts = ["\n".join(lines), "\n".join(copy), prose(99, 50)]
+    docs, stages = with_origin(documents(spark, numbered(texts))), dict(corpus_pipeline.STAGES)
+    kept = stages["line_dedup"](spark, docs, small_dir)
+    assert sorted(kept.select("doc_id", "text").collect()) == [(0, texts[0]), (2, texts[2])]
+
+
 @pytest.mark.parametrize(
     "texts", [[], [*numbered(ODD_TEXTS), *numbered(ODD_TEXTS), (None, prose(9, 30)), (None, None)]]
 )
