@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ TOXIC_FROM = 0.3
 
 _COUNTING_BYTES = 2**20
 _LEAST_LIFT = 2
+_MOST_REDRAWN = 0.9
 _COUNTS = pa.schema({"subword": pa.int64(), "clean": pa.int64(), "toxic": pa.int64()})
 _BAGS = pa.schema(
     {
@@ -41,8 +42,8 @@ class ToxicitySettings:
         max_training_rows: The most labelled documents that are learnt from, up to half of them
             toxic. Each is weighted by the number that it stands for.
         max_subwords: The most subwords that get a vector: those most clearly tied to toxic texts.
-        max_entries: The most (text, subword) pairs in the training bags, at 8 bytes each. The
-            least telling subwords go without a vector if there would be more.
+        max_entries: The most (text, subword) pairs in the training bags, at 8 bytes each. Fewer
+            documents are drawn if there would be more.
         min_evidence: The least G statistic of such a tie; 3.84 is a chance of one in twenty.
         dimensions: The length of a vector.
         steps: Gradient steps.
@@ -77,9 +78,7 @@ def train_toxicity(
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         labelled = scratch.store(_usable_labels(docs, labels))
         class_sizes = _class_sizes(labelled)
-        examples = scratch.store(_examples(docs, _draw(labelled, class_sizes, settings)))
-        sample_sizes = _class_sizes(examples)
-        vocabulary = _telling_subwords(examples, sample_sizes, settings)
+        examples, sample_sizes, vocabulary = _sample(docs, labelled, class_sizes, settings, scratch)
         bags, classes = _collect_bags(examples, vocabulary)
     importance = (class_sizes / np.maximum(sample_sizes, 1))[classes]
     return fit_classifier(
@@ -127,6 +126,28 @@ def _class_sizes(labelled: DataFrame) -> np.ndarray:
     return np.array([sizes.get(0, 0), sizes.get(1, 0)])
 
 
+def _sample(
+    docs: DataFrame,
+    labelled: DataFrame,
+    class_sizes: np.ndarray,
+    settings: ToxicitySettings,
+    scratch: Scratch,
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Examples whose bags fit ``max_entries``, with their class sizes and telling subwords."""
+    trial = settings
+    while True:
+        examples = scratch.store(_examples(docs, _draw(labelled, class_sizes, trial)))
+        sizes = _class_sizes(examples)
+        vocabulary, entries = _telling_subwords(examples, sizes, settings)
+        if trial is not settings and entries == 0:
+            raise ValueError("max_entries leaves too few documents to learn from")
+        if entries <= settings.max_entries:
+            return examples, sizes, vocabulary
+        # Fewer texts also have fewer telling subwords, so the entries fall faster than the rows.
+        share = min((settings.max_entries / entries) ** 0.5, _MOST_REDRAWN)
+        trial = replace(settings, max_training_rows=int(sizes.sum() * share))
+
+
 def _draw(labelled: DataFrame, class_sizes: np.ndarray, settings: ToxicitySettings) -> DataFrame:
     """Thin each class where it lies; the limit then only trims what chance added."""
     most, (clean, toxic) = settings.max_training_rows, class_sizes.tolist()
@@ -145,10 +166,13 @@ def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
 
 def _telling_subwords(
     examples: DataFrame, class_sizes: np.ndarray, settings: ToxicitySettings
-) -> np.ndarray:
-    """The hashes of the subwords that toxic texts hold at least twice as often, beyond chance."""
+) -> tuple[np.ndarray, int]:
+    """The hashes of the subwords that toxic texts hold at least twice as often, beyond chance.
+
+    They come with the number of entries that they make in the examples' bags.
+    """
     if not class_sizes.all():
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     all_clean, all_toxic = (F.lit(float(size)) for size in class_sizes)
     counts = map_batches(examples, _count_subwords, _COUNTS).groupBy("subword")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -161,8 +185,8 @@ def _telling_subwords(
     leaning = counts.where(toxic * all_clean >= _LEAST_LIFT * clean * all_toxic)
     telling = leaning.withColumn("evidence", evidence).where(evidence >= settings.min_evidence)
     best = telling.orderBy(F.desc("evidence"), "subword").take(settings.max_subwords)
-    entries = np.cumsum([row.clean + row.toxic for row in best])
-    return np.array([row.subword for row in best], np.int64)[entries <= settings.max_entries]
+    entries = sum(row.clean + row.toxic for row in best)
+    return np.array([row.subword for row in best], np.int64), entries
 
 
 def _log_likelihood(first: Column, second: Column) -> Column:

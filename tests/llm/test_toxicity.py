@@ -76,6 +76,13 @@ def test_the_sample_is_bounded_and_weighted_back_to_the_class_sizes(spark, monke
     assert np.bincount(classes, importance) == pytest.approx([400, 100])
 
 
+def test_a_tight_memory_bound_costs_rows_and_no_telling_subword(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_classifier", lambda *arguments: arguments[:3])
+    vocabulary, bags, classes = train(spark, max_entries=6000)
+    assert len(bags.shares) <= 6000 and len(classes) < len(DOCS)
+    assert set(subwords_of(pa.array(INSULTS))[1].values) <= set(vocabulary)
+
+
 @pytest.mark.parametrize(("docs", "labels"), [([], []), (DOCS, []), (DOCS, [(1, 0), (2, 0)])])
 def test_without_a_toxic_example_nothing_is_toxic(spark, docs, labels):
     untaught = train(spark, docs, labels)
