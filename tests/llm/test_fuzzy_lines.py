@@ -166,6 +166,36 @@ def test_a_template_shares_a_gap_key_only_if_its_variable_part_is_short(spark):
     assert (fullest_bucket(4), fullest_bucket(32)) == (100, 1)
 
 
+def test_a_stock_phrase_does_not_make_unlike_lines_meet(spark, monkeypatch):
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return with_edit_verdict(pairs, *rest)
+
+    compared = []
+    monkeypatch.setattr(fuzzy_lines, "with_edit_verdict", counting)
+    # A phrase made up for the test.
+    phrase = "as we have told our readers on many an earlier occasion"
+    lines = [f"{phrase} {prose(seed, 70)}" for seed in range(300)]
+    lines += [edited(line, seed, 6) for seed, line in enumerate(lines[:20])]
+    result = rows(dedup_lines(documents(spark, numbered(lines))).orderBy("doc_id"))
+    assert [row["removed_lines"] for row in result] == [[]] * 300 + [[0]] * 20
+    assert sum(compared) < len(lines)
+
+
+def test_dropped_and_moved_words_are_judged_like_the_full_edit_distance(spark):
+    def variant(seed):
+        draw = random.Random(seed)
+        words = [word for word in prose(seed, 24).split() if draw.random() > 0.12]
+        words.insert(draw.randrange(len(words)), words.pop(draw.randrange(len(words))))
+        return " ".join(words)
+
+    pairs = [(prose(seed, 24), variant(seed)) for seed in range(300)]
+    table = small_table(spark, pairs, "one string, other string")
+    found = [row.is_similar for row in with_edit_verdict(table, "one", "other", 0.8).collect()]
+    assert found == [are_similar(*pair, 0.8) for pair in pairs]
+    assert 50 < sum(found) < 250
+
+
 def test_odd_rows_have_their_stated_results(spark):
     repeats = [(20, "ONE!\r\n\n***\nfresh\nfresh"), (21, ODD_TEXTS[-1]), (3, "one"), (None, "one")]
     result = rows(dedup_lines(documents(spark, [*numbered(ODD_TEXTS), *repeats])))
