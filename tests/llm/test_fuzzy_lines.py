@@ -196,6 +196,21 @@ def test_dropped_and_moved_words_are_judged_like_the_full_edit_distance(spark):
     assert 50 < sum(found) < 250
 
 
+def test_many_keys_are_shuffled_in_parts_that_lose_no_bucket(spark, monkeypatch):
+    def counting(keys):
+        shuffled.append(keys.count())
+        return bucket_members(keys)
+
+    shuffled, bucket_members = [], fuzzy_lines._bucket_members
+    monkeypatch.setattr(fuzzy_lines, "_bucket_members", counting)
+    monkeypatch.setattr(fuzzy_lines, "KEYS_PER_PASS", 100)
+    keys = spark.range(1000).selectExpr("id AS line", "xxhash64(id % 700) AS bucket")
+    with Scratch(spark, "trial") as scratch:
+        members = fuzzy_lines._shared_keys(keys, scratch).select("line", "pivot", "size").collect()
+    assert sorted(members) == [(no, no % 700, 2) for no in range(1000) if no % 700 < 300]
+    assert sum(shuffled) == 1000 and max(shuffled) < 400
+
+
 def test_odd_rows_have_their_stated_results(spark):
     repeats = [(20, "ONE!\r\n\n***\nfresh\nfresh"), (21, ODD_TEXTS[-1]), (3, "one"), (None, "one")]
     result = rows(dedup_lines(documents(spark, [*numbered(ODD_TEXTS), *repeats])))
