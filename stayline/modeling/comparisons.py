@@ -18,7 +18,7 @@ from stayline.modeling.training import hold_out, score_unseen
 from stayline.modeling.training_set import TrainingSet
 from stayline.operators.balance import side_by_side, spread
 from stayline.operators.reshape import union_all
-from stayline.sources.workspace import materialize
+from stayline.sources.workspace import materialize, short_lived
 
 # Shallow trees with a moderate step: each level of each tree is a pass over the data.
 _BOOSTING = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.2}
@@ -36,9 +36,10 @@ def compare_rebalancing(examples: DataFrame, settings: ModelSettings = STANDARD_
     train, test = hold_out(examples, settings)
 
     def trial(strategy: str) -> tuple[int, DataFrame]:
-        training = TrainingSet.build(train, replace(settings, rebalancing=strategy))
-        outcomes = score_unseen(Forest.grow(training, settings), test)
-        return training.size, outcomes.withColumn("strategy", F.lit(strategy))
+        with short_lived(examples.sparkSession):
+            training = TrainingSet.build(train, replace(settings, rebalancing=strategy))
+            forest = Forest.grow(training, settings)
+        return training.size, score_unseen(forest, test).withColumn("strategy", F.lit(strategy))
 
     trials = side_by_side(examples.sparkSession, trial, REBALANCINGS, settings.fits_at_once)
     sizes, outcomes = zip(*trials)
