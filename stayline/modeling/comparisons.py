@@ -67,7 +67,7 @@ def compare_with_boosting(
             seed=settings.seed,
             weightCol="weight",
         )
-        model = booster.fit(training.rows).setPredictionCol("").setRawPredictionCol("")
+        model = training.fit(booster).setPredictionCol("").setRawPredictionCol("")
         return materialize(with_score(spread(test), [model], [1]))
 
     contenders = {"random_forest": forest, "gradient_boosting": boosting}
