@@ -14,6 +14,8 @@ from stayline.operators.reshape import earliest
 from stayline.roles import TELECOM, ColumnRoles
 from stayline.sources.workspace import materialize
 
+CUSTOMERS_PER_TASK = 100_000
+
 _ARMS = ("control", "offer")
 
 
@@ -43,6 +45,9 @@ def offer_uplift(
     point = Encoding.fit(customers, roles).point().alias("point")
     remaining = customers.where(~has_churned(roles)).select(key, point)
     arms = earliest(assigned, [key], order).drop(*order)
+    # Spark sizes tasks by compressed bytes, and points, mostly 0 and 1, unpack to many times that.
+    tasks = 1 + customers.count() // CUSTOMERS_PER_TASK
+    remaining, arms, later = (side.repartition(tasks, key) for side in (remaining, arms, later))
     rows = materialize(remaining.join(arms, key, "left").join(later, key, "left"))
 
     trials = rows.dropna(subset=["arm", "later_churn"])
