@@ -182,6 +182,34 @@ def test_a_stock_phrase_does_not_make_unlike_lines_meet(spark, monkeypatch):
     assert sum(compared) < len(lines)
 
 
+def stray_pairs(spark, members):
+    schema = "line long, bucket long, at int, chars int, component long, size long, pivot long"
+    matched = small_table(spark, [], "line long, pivot long")
+    with Scratch(spark, "trial") as scratch:
+        pairs = fuzzy_lines._stray_pairs(small_table(spark, members, schema), matched, 0.8, scratch)
+        return sorted((other, line) for line, other in pairs.collect())
+
+
+def test_lines_with_a_common_passage_meet_once_however_many_keys_it_has(spark):
+    members = [(no, key, no + key, 500, no, 30, -1) for no in range(30) for key in range(20)]
+    assert stray_pairs(spark, members) == list(combinations(range(30), 2))
+
+
+def test_clans_and_sides_lose_no_pair_of_a_bucket(spark):
+    def may_link(one, other):
+        shift = 0 if None in (one[2], other[2]) else one[2] - other[2]
+        return one[1] == other[1] and one[4] != other[4] and 2 * abs(shift) <= 20
+
+    draw = random.Random(0)
+    members = [
+        (no, key, draw.choice([None, *[0, 8, 40, 80] * 3]), 100, max(no, 30), 50 + key // 2, -1)
+        for no in range(120)
+        for key in draw.sample(range(6), 3)
+    ]
+    expected = {(a[0], b[0]) for a, b in combinations(members, 2) if may_link(a, b)}
+    assert set(stray_pairs(spark, members)) == expected
+
+
 def test_dropped_and_moved_words_are_judged_like_the_full_edit_distance(spark):
     def variant(seed):
         draw = random.Random(seed)
