@@ -224,6 +224,18 @@ def test_dropped_and_moved_words_are_judged_like_the_full_edit_distance(spark):
     assert 50 < sum(found) < 250
 
 
+def test_long_lines_cut_at_shared_words_are_judged_like_the_full_edit_distance(spark):
+    def variant(seed):
+        draw = random.Random(seed)
+        return " ".join(word for word in prose(seed, 200).split() if draw.random() > 0.19)
+
+    pairs = [(prose(seed, 200), edited(variant(seed), seed, 3)) for seed in range(30)]
+    table = small_table(spark, pairs, "one string, other string")
+    found = [row.is_similar for row in with_edit_verdict(table, "one", "other", 0.8).collect()]
+    assert found == [are_similar(*pair, 0.8) for pair in pairs]
+    assert 0 < sum(found) < 30 and min(len(one) for one, _ in pairs) > 768
+
+
 def test_many_keys_are_shuffled_in_parts_that_lose_no_bucket(spark, monkeypatch):
     def counting(keys):
         shuffled.append(keys.count())
