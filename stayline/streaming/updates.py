@@ -64,17 +64,20 @@ class LiveScores(FeedJob):
         self.log = ChangeLog(spark, f"{path}/scores", schema, ["update_id"], shelf=run_of_ids)
 
     def apply(self, batch: DataFrame) -> None:
-        changed = materialize(batch.where(~is_deletion()).dropDuplicates(["update_id"]))
+        # Scored where they are read, the records leave their attributes behind before the shuffle.
+        scored = self.model.score(spread(batch).where(~is_deletion()))
+        slim = scored.select("update_id", "customer_id", "changed_at", "monthly_charges", "score")
+        changed = materialize(slim.dropDuplicates(["update_id"]))
         # An update keeps its first score, even if it comes again after the model was replaced.
         known = self.log.entries(self.log.shelves_of(changed))
-        unscored = spread(changed).join(known, "update_id", "left_anti")
+        fresh = changed.join(known, "update_id", "left_anti")
         score = F.col("score")
         valued = {
             "churn_probability": score,
             "predicted_cltv": self.economics.lifetime_value(F.col("monthly_charges"), score),
             "risk_tier": risk_tier(score),
         }
-        self.log.upsert_unique(self.model.score(unscored).withColumns(valued))
+        self.log.upsert_unique(fresh.withColumns(valued))
         self.log.compact_if_due()
 
     def read(self) -> DataFrame:
