@@ -236,6 +236,36 @@ def test_long_lines_cut_at_shared_words_are_judged_like_the_full_edit_distance(s
     assert 0 < sum(found) < 30 and min(len(one) for one, _ in pairs) > 768
 
 
+def test_lines_that_share_a_passage_are_judged_without_the_full_distance(spark, monkeypatch):
+    def around(seed, before):
+        return f"{prose(seed, 99)[:before]} {passage} {prose(seed + 1, 99)[: 400 - before]}"
+
+    passage = prose(0, 99)[:400]
+    unlike = [(around(4 * at + 1, at), around(4 * at + 3, at)) for at in (10, 50, 350, 390)]
+    like = [(line, f"{line[30:500]}{line[530:]}") for line, _ in unlike]
+    monkeypatch.setattr(F, "call_function", lambda *_: F.lit(None).cast("int"))
+    table = small_table(spark, unlike + like, "one string, other string")
+    found = [row.is_similar for row in with_edit_verdict(table, "one", "other", 0.8).collect()]
+    assert found == [are_similar(*pair, 0.8) for pair in unlike + like] == [False] * 4 + [True] * 4
+
+
+@pytest.mark.parametrize("least", [0, 0.6, 0.8, 1])
+def test_replaced_stretches_are_judged_like_the_full_edit_distance(spark, least):
+    def pair(seed):
+        draw = random.Random(seed)
+        recurring = "".join(draw.choices("aé𠀀 ", [9, 1, 1, 2], k=draw.randrange(1, 40))) * 12
+        one = other = recurring if seed % 3 == 0 else prose(seed, 320 if seed < 20 else seed // 5)
+        for no in range(seed % 4):
+            at, old, new = (draw.randrange(1 + len(other) // share) for share in (1, 3, 3))
+            other = other[:at] + prose(1000 + seed + no, 200)[:new] + other[at + old :]
+        return one, other
+
+    pairs = [*map(pair, range(400)), ("", ""), ("", prose(0, 30)), (prose(0, 30), "")]
+    table = small_table(spark, pairs, "one string, other string")
+    found = [row.is_similar for row in with_edit_verdict(table, "one", "other", least).collect()]
+    assert found == [are_similar(*pair, least) for pair in pairs]
+
+
 def test_many_keys_are_shuffled_in_parts_that_lose_no_bucket(spark, monkeypatch):
     def counting(keys):
         shuffled.append(keys.count())
