@@ -95,7 +95,7 @@ def _candidates(blocks: DataFrame, k: int, slack: float, fanout: int) -> DataFra
     root, lower_levels = _group_into_nodes(blocks, block_count, fanout)
     route = partial(point_blocks.route, slack=slack)
     visit_schema = f"node long, ids array<{id_type}>, points binary, reach array<double>"
-    searchers = blocks.select("ids", "points", "reach", root.alias("children"))
+    searchers = blocks.select("node", "ids", "points", "reach", root.alias("children"))
     visits = searchers.mapInArrow(route, visit_schema)
     for nodes in lower_levels:
         visits = _meet(visits, nodes.select("node", "children")).mapInArrow(route, visit_schema)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ _TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 _RELATIVE_ERROR = 1e-12
 _CODEC = "lz4"
 _PAIRS_AT_ONCE = 4096
+_VISITORS_AT_ONCE = 512
 _CURVE_BITS, _DEEPEST_HALVING = 128, 30
 
 # Tasks get these functions by value, so executors need not have the package installed.
@@ -76,40 +78,56 @@ def pack(batches: Iterable[pa.RecordBatch], k: int, block_rows: int) -> Iterator
 def route(batches: Iterable[pa.RecordBatch], slack: float) -> Iterator[pa.RecordBatch]:
     """Send each searching point on to those of a node's children whose box it can reach."""
     for batch in batches:
-        for row in range(batch.num_rows):
-            ids, points = _unpack(batch, row, "ids", "points")
-            reach = batch["reach"][row].values.to_numpy()
+        for row, ids, points, reach in _visitors(batch):
             needed = reach / (1 + slack) ** 2
             children = batch["children"][row].values
             low, high = _matrix(children.field("low")), _matrix(children.field("high"))
             least, most = points.min(axis=0), points.max(axis=0)
+            parties = {}
             for child in np.flatnonzero(_squared_gaps(least, most, low, high) <= needed.max()):
                 # Only the axes on which some point lies outside the box can add to a gap.
                 axes = (least < low[child]) | (most > high[child])
                 part = points[:, axes]
                 going = _squared_gaps(part, part, low[child, axes], high[child, axes]) <= needed
                 if going.any():
-                    yield _row(
-                        node=children.field("node")[child].as_py(),
-                        ids=ids.filter(going),
-                        points=_compress(points[going]),
-                        reach=pa.array(reach[going]),
-                    )
+                    parties[child] = np.flatnonzero(going)
+            if parties:
+                sent = np.concatenate(list(parties.values()))
+                offsets = np.cumsum([0, *map(len, parties.values())])
+                visits = {
+                    "node": children.field("node").take(list(parties)),
+                    "ids": pa.ListArray.from_arrays(offsets, ids.take(sent)),
+                    "points": [_compress(points[party]) for party in parties.values()],
+                    "reach": pa.ListArray.from_arrays(offsets, reach[sent]),
+                }
+                yield pa.record_batch(visits)
 
 
 def search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """For each searching point, its k + 1 closest members of the block that it was sent to."""
     for batch in batches:
-        for row in range(batch.num_rows):
-            ids, points = _unpack(batch, row, "ids", "points")
+        for row, ids, points, reach in _visitors(batch):
             member_ids, members = _unpack(batch, row, "member_ids", "members")
-            reach = batch["reach"][row].values.to_numpy()
             rows, columns, squared = _closest(points, members, reach, k + 1)
             yield pa.record_batch(
                 {"id": ids.take(rows), "neighbor_id": member_ids.take(columns), "squared": squared}
             )
 
 
+def _visitors(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """Rows in a run that visit one node, as the first of them with all ids, points and reaches.
+
+    The more blocks there are, the more of them send just a few points each to a node.
+    """
+    nodes = batch["node"].to_numpy()
+    lots = batch["ids"].value_lengths().to_numpy().cumsum() // _VISITORS_AT_ONCE
+    for _, run in groupby(range(batch.num_rows), lambda row: (nodes[row], lots[row])):
+        rows = list(run)
+        visits = batch.slice(rows[0], len(rows))
+        points = np.concatenate([_unpack(batch, row, "ids", "points")[1] for row in rows])
+        yield rows[0], visits["ids"].flatten(), points, visits["reach"].flatten().to_numpy()
+
+
 def _closest(
     points: np.ndarray, members: np.ndarray, reach: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
